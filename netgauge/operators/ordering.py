@@ -43,8 +43,12 @@ def gap_sessions(
     """
     bucket_ns = bucket_ns or gap_ns
     ts = F.col(ts_col)
+    d = df
+    if not keys:
+        d = d.withColumn("_gs_all", F.lit(0))
+        keys = ["_gs_all"]
     part = [F.col(k) for k in keys]
-    d = df.withColumn("_gs_b", floor_div(ts, bucket_ns))
+    d = d.withColumn("_gs_b", floor_div(ts, bucket_ns))
     w = Window.partitionBy(*part, F.col("_gs_b")).orderBy(ts)
     d = d.withColumn("_gs_prev", F.lag(ts).over(w))
     d = d.withColumn("_gs_inner", F.when(ts - F.col("_gs_prev") > F.lit(gap_ns), ts))
@@ -74,7 +78,7 @@ def gap_sessions(
 
     out = d.join(summary, ["_gs_key", "_gs_b"])
     out = out.withColumn(out_col, F.coalesce("_gs_run", "_gs_head"))
-    return out.drop("_gs_b", "_gs_prev", "_gs_inner", "_gs_run", "_gs_key", "_gs_head")
+    return out.drop("_gs_b", "_gs_prev", "_gs_inner", "_gs_run", "_gs_key", "_gs_head", "_gs_all")
 
 
 def running_number(
