@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -28,24 +29,29 @@ def build_session(master: str | None = None, app_name: str = "netgauge", conf: d
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared checkpoint folder of the session (``spark.checkpoint.dir``).
 
-    On a cluster this must be set to a folder every executor can reach. Only a
+    On a cluster this must name a folder every executor can reach. Only a
     local-mode session without the setting gets a fresh folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return local_path(current)
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
-        return root
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    root = tempfile.mkdtemp(prefix="netgauge-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        root = tempfile.mkdtemp(prefix="netgauge-")
+    sc.setCheckpointDir(root)
+    return local_path(sc.getCheckpointDir())
+
+
+def local_path(path: str) -> str:
+    """A ``file:`` URI as a plain path; other paths (``hdfs://``, ``s3a://``, plain) unchanged."""
+    if path.startswith("file:"):
+        return urlparse(path).path
+    return path
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
