@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netgauge.functions.timebins import floor_div, window_start
-from netgauge.operators.joins import broadcast_if_small, flow_endpoints
+from netgauge.operators.joins import attach_flows, broadcast_if_small, flow_endpoints
 from netgauge.operators.ordering import running_number
 from netgauge.operators.quantiles import approx_percentiles, nearest_rank_percentiles
 from netgauge.schema import DATA_STACK, NS_PER_SECOND, PACKET_KEY, PROBE_STACK
@@ -215,3 +215,14 @@ def stored_delay_summary(stored: DataFrame) -> DataFrame:
         *[F.col(c).cast("bigint").alias(c) for c in ("rows", "usable", "zero", "negative", "repeated")],
         F.when(F.col("usable") > 0, F.col("_usable_sum") / F.col("usable")).cast("double").alias("mean_usable_ns"),
     )
+
+
+def flow_capture_counts(captures: DataFrame, flows: DataFrame) -> DataFrame:
+    """Sent and received captures per catalogued flow and exact protocol stack."""
+    matched = attach_flows(
+        captures.where(F.col("ts_ns").isNotNull()).select("ip_src", "ip_dst", "protocols", "eth_src", "eth_dst"), flows
+    )
+    counts = matched.groupBy(*FLOW, "protocols").agg(
+        F.count_if(F.col("is_sent")).alias("sent"), F.count_if(F.col("is_received")).alias("received")
+    )
+    return counts.where((F.col("sent") > 0) | (F.col("received") > 0))

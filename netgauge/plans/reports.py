@@ -176,3 +176,18 @@ FROM (SELECT *, row_number() OVER (PARTITION BY star_port, end_port, ip_id, tcp_
       FROM delay_history)
 GROUP BY star_port, end_port
 """
+
+
+def flow_capture_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sent and received captures per catalogued flow and protocol stack."""
+    return reports.flow_capture_counts(captures(spark, data_dir), flows(spark, data_dir))
+
+
+FLOW_CAPTURE_COUNTS_SQL = TYPED_CAPTURES_SQL + """
+SELECT * FROM (
+  SELECT c.ip_src, c.ip_dst, c.protocols, count(*) FILTER (WHERE c.eth_src = lower(f.src_mac)) AS sent,
+         count(*) FILTER (WHERE c.eth_dst = lower(f.dst_mac)) AS received
+  FROM captures c JOIN flow_catalog f ON c.ip_src = f.ip_src AND c.ip_dst = f.ip_dst
+  GROUP BY c.ip_src, c.ip_dst, c.protocols)
+WHERE sent > 0 OR received > 0
+"""
