@@ -125,3 +125,9 @@ def running_number(
     drop = ["_rn_b", "_rn_key", "_rn_local", "_rn_off"]
     drop += [f"_rn_lprev_{c}" for c in carry] + [f"_rn_pprev_{c}" for c in carry]
     return out.drop(*drop)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``cols`` where NULL matches NULL, keeping one copy of the join columns."""
+    r = right.withColumn("_nsk", null_safe_key(cols)).drop(*cols)
+    return left.withColumn("_nsk", null_safe_key(cols)).join(r, "_nsk", how).drop("_nsk")

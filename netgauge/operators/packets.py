@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from netgauge.functions.timebins import floor_div
 from netgauge.operators.joins import attach_flows
-from netgauge.operators.ordering import gap_sessions, running_number
+from netgauge.operators.ordering import gap_sessions, join_null_safe, running_number
 from netgauge.schema import DEFAULT_PACKET_GAP_NS, NS_PER_SECOND, PACKET_KEY, PROBE_STACK
 
 PACKET_ID = (*PACKET_KEY, "first_ns")
@@ -89,7 +89,7 @@ def flow_route_changes(path_trace: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("packets"), F.min("first_ns").alias("first_ns"), F.max("first_ns").alias("last_ns")
     )
     per_pair = routes.groupBy("ip_src", "ip_dst").agg(F.count(F.lit(1)).alias("routes"))
-    return routes.join(per_pair, ["ip_src", "ip_dst"]).select(
+    return join_null_safe(routes, per_pair, ["ip_src", "ip_dst"]).select(
         "ip_src", "ip_dst", "path", "packets", "first_ns", "last_ns", "routes"
     )
 
@@ -98,7 +98,7 @@ def hop_count_distribution(hops: DataFrame) -> DataFrame:
     """Packets per IP pair and hop count, with the share of the pair's packets."""
     counts = hops.groupBy("ip_src", "ip_dst", "hops").agg(F.count(F.lit(1)).alias("packets"))
     totals = counts.groupBy("ip_src", "ip_dst").agg(F.sum("packets").alias("_total"))
-    return counts.join(totals, ["ip_src", "ip_dst"]).select(
+    return join_null_safe(counts, totals, ["ip_src", "ip_dst"]).select(
         "ip_src", "ip_dst", "hops", "packets", (F.col("packets") / F.col("_total")).cast("double").alias("share")
     )
 
