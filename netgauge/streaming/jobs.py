@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from netgauge.operators.ingest import capture_columns, quarantined_captures, typed_captures, with_capture_date
 from netgauge.operators.jitter import jitter_cursors
 from netgauge.operators.selection import first_n
-from netgauge.sinks.tables import Target, insert_if_absent
+from netgauge.sinks.tables import Target, append, insert_if_absent, read_target
 from netgauge.sources.captures import stream_source_path
 from netgauge.streaming import metrics
 from netgauge.streaming.jitter import stored_jitter_stream
@@ -171,10 +171,18 @@ def start_stored_jitter(
     spark: SparkSession, delays_source: str, stored_jitter: DataFrame, output: Target, checkpoint: str,
     trigger: Trigger | None = None,
 ) -> StreamingQuery:
-    """Jitter over the stored delay series as it grows, from each flow's stored cursor (every 2 s)."""
+    """Jitter over the stored delay series as it grows, from each flow's stored cursor (every 2 s).
+
+    The starting cursors are resolved once, at the first start, and kept beside
+    the checkpoint; a restart reuses them, so it neither re-emits nor skips a pair.
+    """
     static = spark.read.parquet(delays_source)
+    cursor_target = Target(checkpoint.rstrip("/") + "-cursors")
+    cursors = read_target(spark, cursor_target)
+    if cursors is None:
+        append(jitter_cursors(static, stored_jitter), cursor_target)
+        cursors = read_target(spark, cursor_target)
     delays = spark.readStream.schema(static.schema).parquet(stream_source_path(delays_source))
-    cursors = jitter_cursors(static, stored_jitter)
     out = stored_jitter_stream(delays, cursors)
     return _start(out, keyed_writer(output, ["handle_id"]), checkpoint, trigger or {"processingTime": "2 seconds"})
 
