@@ -9,6 +9,8 @@ hundred and carries junk times. ``typed_captures`` gives every field its type
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,19 +43,24 @@ def type_captures(raw: DataFrame) -> DataFrame:
     )
 
 
-def typed_captures(raw: DataFrame) -> DataFrame:
+def typed_captures(raw: DataFrame, stacks: Sequence[str] | None = None) -> DataFrame:
     """Typed captures, one row per ``doc_id``, including rows whose time is unusable (``ts_ns`` NULL).
 
     Repeated documents are copies, so any one of them stands for the document.
     The de-duplication is one hash-partitioned aggregation on ``doc_id`` with a
     map-side pre-aggregation; Catalyst prunes it to the columns a query uses.
+    ``stacks`` keeps only those exact protocol stacks, filtered before the
+    de-duplication: copies are equal, so the same documents remain and the
+    shuffle carries only the rows the metric reads.
     """
+    if stacks is not None:
+        raw = raw.where(F.col("protocols").isin(*stacks))
     return type_captures(raw.dropDuplicates(["doc_id"]))
 
 
-def canonical_captures(raw: DataFrame) -> DataFrame:
+def canonical_captures(raw: DataFrame, stacks: Sequence[str] | None = None) -> DataFrame:
     """The canonical capture table: typed, one row per ``doc_id``, usable capture time only."""
-    return typed_captures(raw).where(F.col("ts_ns").isNotNull())
+    return typed_captures(raw, stacks).where(F.col("ts_ns").isNotNull())
 
 
 def quarantined_captures(raw: DataFrame) -> DataFrame:

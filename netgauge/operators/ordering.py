@@ -47,15 +47,14 @@ def gap_sessions(
     if not keys:
         d = d.withColumn("_gs_all", F.lit(0))
         keys = ["_gs_all"]
-    part = [F.col(k) for k in keys]
-    d = d.withColumn("_gs_b", floor_div(ts, bucket_ns))
-    w = Window.partitionBy(*part, F.col("_gs_b")).orderBy(ts)
+    # Partition on the struct key itself, so the join back to the summary reuses this partitioning.
+    d = d.withColumn("_gs_b", floor_div(ts, bucket_ns)).withColumn("_gs_key", null_safe_key(keys))
+    w = Window.partitionBy("_gs_key", "_gs_b").orderBy(ts)
     d = d.withColumn("_gs_prev", F.lag(ts).over(w))
     d = d.withColumn("_gs_inner", F.when(ts - F.col("_gs_prev") > F.lit(gap_ns), ts))
     d = d.withColumn(
         "_gs_run", F.max("_gs_inner").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    d = d.withColumn("_gs_key", null_safe_key(keys))
 
     summary = d.groupBy("_gs_key", "_gs_b").agg(
         F.min(ts).alias("_gs_bmin"), F.max(ts).alias("_gs_bmax"), F.max("_gs_inner").alias("_gs_blast")

@@ -7,6 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from netgauge.operators.ingest import canonical_captures, typed_captures
+from netgauge.schema import DATA_STACK, OSPF_STACK, PROBE_STACK
+
+# Stack selections of the metrics that read only some protocols.
+PROBES = (PROBE_STACK,)
+PROBES_AND_DATA = (PROBE_STACK, DATA_STACK)
+OSPF = (OSPF_STACK,)
 from netgauge.sources.captures import read_raw_captures
 from netgauge.sources.tables import read_flows, read_table
 
@@ -21,9 +27,12 @@ def raw_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_captures(spark, table_path(data_dir, "capture_log"))
 
 
-def captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed captures with a usable time, one per document (the canonical table's rows)."""
-    return canonical_captures(raw_captures(spark, data_dir))
+def captures(spark: SparkSession, data_dir: str, stacks: tuple[str, ...] | None = None) -> DataFrame:
+    """Typed captures with a usable time, one per document (the canonical table's rows).
+
+    ``stacks`` restricts them to those exact protocol stacks, for metrics that read only those.
+    """
+    return canonical_captures(raw_captures(spark, data_dir), stacks)
 
 
 def all_captures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from netgauge.operators import delay as delay_ops
-from netgauge.plans.common import PROBE_DELAYS_SQL, captures, flows
+from netgauge.plans.common import PROBE_DELAYS_SQL, PROBES, captures, flows
 
 
 def probe_delay_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-to-end delay of every sent probe packet of every catalogued flow."""
-    return delay_ops.probe_delays(captures(spark, data_dir), flows(spark, data_dir))
+    return delay_ops.probe_delays(captures(spark, data_dir, PROBES), flows(spark, data_dir))
 
 
 PROBE_DELAY_SERIES_SQL = PROBE_DELAYS_SQL + "SELECT * FROM delays"
@@ -29,7 +29,7 @@ QUALIFY row_number() OVER (PARTITION BY ip_src, ip_dst ORDER BY sent_ns, ip_id,
 
 def send_receive_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sent probe capture of a catalogued flow paired with its packet's received captures."""
-    return delay_ops.send_receive_pairs(captures(spark, data_dir), flows(spark, data_dir))
+    return delay_ops.send_receive_pairs(captures(spark, data_dir, PROBES), flows(spark, data_dir))
 
 
 SEND_RECEIVE_PAIRS_SQL = PROBE_DELAYS_SQL + """,

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from netgauge.operators import delay as delay_ops
 from netgauge.operators import jitter
-from netgauge.plans.common import PROBE_DELAYS_SQL, captures, flows, table
+from netgauge.plans.common import PROBE_DELAYS_SQL, PROBES, captures, flows, table
 
 
 def _delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delay_ops.probe_delays(captures(spark, data_dir), flows(spark, data_dir))
+    return delay_ops.probe_delays(captures(spark, data_dir, PROBES), flows(spark, data_dir))
 
 
 def jitter_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

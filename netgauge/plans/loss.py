@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from netgauge.operators import delay as delay_ops
 from netgauge.operators import loss as loss_ops
 from netgauge.operators import reports
-from netgauge.plans.common import PROBE_DELAYS_SQL, captures, flows
+from netgauge.plans.common import PROBE_DELAYS_SQL, PROBES_AND_DATA, captures, flows
 
 # Alert thresholds of the loss report: enough data sent and a high loss rate.
 HOTSPOT_MIN_SENT = 10
@@ -16,7 +16,7 @@ HOTSPOT_MIN_RATE = 0.2
 
 def packet_loss_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per flow and second, loss with the receive window shifted by the window's first measured delay."""
-    c, f = captures(spark, data_dir), flows(spark, data_dir)
+    c, f = captures(spark, data_dir, PROBES_AND_DATA), flows(spark, data_dir)
     return loss_ops.packet_loss_windows(c, f, delay_ops.probe_delays(c, f))
 
 
@@ -60,7 +60,7 @@ PACKET_LOSS_WINDOWS_SQL = _WINDOW_SHIFTS_SQL + _LOSS_TAIL_SQL
 
 def packet_loss_first_probe_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per flow and second, loss with every window shifted by the delay of the flow's first probe."""
-    c, f = captures(spark, data_dir), flows(spark, data_dir)
+    c, f = captures(spark, data_dir, PROBES_AND_DATA), flows(spark, data_dir)
     first = delay_ops.first_probe_delay(delay_ops.probe_delays(c, f))
     return loss_ops.packet_loss_flow_shift(c, f, first)
 

@@ -8,11 +8,11 @@ from netgauge.operators import delay as delay_ops
 from netgauge.operators import jitter
 from netgauge.operators import loss as loss_ops
 from netgauge.operators import reports
-from netgauge.plans.common import PROBE_DELAYS_SQL, TYPED_CAPTURES_SQL, captures, flows, table
+from netgauge.plans.common import PROBE_DELAYS_SQL, PROBES, PROBES_AND_DATA, TYPED_CAPTURES_SQL, captures, flows, table
 
 
 def _delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delay_ops.probe_delays(captures(spark, data_dir), flows(spark, data_dir))
+    return delay_ops.probe_delays(captures(spark, data_dir, PROBES), flows(spark, data_dir))
 
 
 def flow_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def flow_delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 def flow_hourly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per flow and UTC hour: probes, mean delay, data sent and received, unshifted loss."""
-    c, f = captures(spark, data_dir), flows(spark, data_dir)
+    c, f = captures(spark, data_dir, PROBES_AND_DATA), flows(spark, data_dir)
     return reports.flow_hourly_scorecard(delay_ops.probe_delays(c, f), loss_ops.flow_data_captures(c, f))
 
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from netgauge.operators import routing
-from netgauge.plans.common import TYPED_CAPTURES_SQL, captures
+from netgauge.plans.common import OSPF, TYPED_CAPTURES_SQL, captures
 
 
 def route_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last link-state acknowledgment minus first database description, over the whole capture."""
-    return routing.route_convergence(captures(spark, data_dir))
+    return routing.route_convergence(captures(spark, data_dir, OSPF))
 
 
 ROUTE_CONVERGENCE_SQL = TYPED_CAPTURES_SQL + """
@@ -23,7 +23,7 @@ WHERE start_ns IS NOT NULL AND end_ns IS NOT NULL
 
 def convergence_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convergence time per burst of link-state activity."""
-    return routing.convergence_episodes(captures(spark, data_dir))
+    return routing.convergence_episodes(captures(spark, data_dir, OSPF))
 
 
 CONVERGENCE_EPISODES_SQL = TYPED_CAPTURES_SQL + """,
@@ -42,7 +42,7 @@ FROM g WHERE start_ns IS NOT NULL AND end_ns IS NOT NULL
 
 def ospf_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """OSPF messages per sending interface and type."""
-    return routing.ospf_message_counts(captures(spark, data_dir))
+    return routing.ospf_message_counts(captures(spark, data_dir, OSPF))
 
 
 OSPF_MESSAGE_COUNTS_SQL = TYPED_CAPTURES_SQL + """
