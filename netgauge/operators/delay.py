@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netgauge.operators.joins import attach_flows
-from netgauge.operators.packets import label_packets, probe_captures
+from netgauge.operators.packets import label_packets, packet_rollup, probe_captures
 from netgauge.schema import DEFAULT_PACKET_GAP_NS, PACKET_KEY
 
 DELAY_COLUMNS = ("ip_src", "ip_dst", "ip_id", "tcp_seq", "sent_ns", "received_ns", "delay_ns")
@@ -26,10 +26,16 @@ def flow_probe_packets(captures: DataFrame, flows: DataFrame, gap_ns: int = DEFA
 
 def probe_delays(captures: DataFrame, flows: DataFrame, gap_ns: int = DEFAULT_PACKET_GAP_NS) -> DataFrame:
     """One row per sent probe packet of a catalogued flow: send, receive and delay in nanoseconds."""
-    labelled = flow_probe_packets(captures, flows, gap_ns)
-    per_packet = labelled.groupBy(*PACKET_KEY, "first_ns").agg(
-        F.min(F.when(F.col("is_sent"), F.col("ts_ns"))).alias("sent_ns"),
-        F.max(F.when(F.col("is_received"), F.col("ts_ns"))).alias("received_ns"),
+    probes = probe_captures(captures).select(*PACKET_KEY, "ts_ns", "eth_src", "eth_dst")
+    matched = attach_flows(probes, flows).select(*PACKET_KEY, "ts_ns", "is_sent", "is_received")
+    per_packet = packet_rollup(
+        matched,
+        [
+            F.min(F.when(F.col("is_sent"), F.col("ts_ns"))).alias("_sent"),
+            F.max(F.when(F.col("is_received"), F.col("ts_ns"))).alias("_received"),
+        ],
+        [F.min("_sent").alias("sent_ns"), F.max("_received").alias("received_ns")],
+        gap_ns=gap_ns,
     )
     return per_packet.where(F.col("sent_ns").isNotNull()).select(
         "ip_src",

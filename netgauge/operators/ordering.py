@@ -2,10 +2,12 @@
 
 A plain ``Window.partitionBy(key).orderBy(t)`` sorts all rows of a key in one
 task, so one hot key (a reused packet key, a flow with a tenth of the traffic)
-ends up on one executor. These operators split each key into time buckets:
-the per-row window runs per ``(key, bucket)``, and only one summary row per
-bucket travels through a per-key window to carry state across buckets. Task
-size is then bounded by the bucket width, not by the key's share of the data.
+ends up on one executor. These operators split each key into time buckets.
+Gap sessions need no row-level sort at all: a bucket no wider than the gap
+cannot contain a break, so one pre-aggregated row per ``(key, bucket)`` is
+chained per key. Running numbers sort rows per ``(key, bucket)`` and carry
+counts across buckets through one summary row per bucket. Task size is then
+bounded by the bucket, not by the key's share of the data.
 """
 
 from __future__ import annotations
@@ -23,12 +25,35 @@ def null_safe_key(cols: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in cols])
 
 
+def chain_buckets(buckets: DataFrame, key_col: str, bucket_col: str, gap_ns: int, out_col: str) -> DataFrame:
+    """Label per-bucket summaries with the start of their gap-separated run.
+
+    ``buckets`` has one row per ``(key_col, bucket_col)`` with ``_bmin`` and
+    ``_bmax``, the first and last time in the bucket. With buckets no wider than
+    the gap no run breaks inside a bucket, so a run breaks before a bucket
+    exactly when its first time is more than ``gap_ns`` after the previous
+    bucket's last time. The window orders one row per non-empty bucket.
+    """
+    w = Window.partitionBy(key_col).orderBy(bucket_col)
+    prev = F.lag("_bmax").over(w)
+    starts = buckets.withColumn(
+        "_cb_start", F.when(prev.isNull() | (F.col("_bmin") - prev > F.lit(gap_ns)), F.col("_bmin"))
+    )
+    return starts.withColumn(
+        out_col, F.last("_cb_start", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ).drop("_cb_start")
+
+
+def gap_bucket(ts_col: str, gap_ns: int) -> Column:
+    """Epoch-aligned bucket of width ``gap_ns``: no gap-separated run breaks inside one."""
+    return floor_div(F.col(ts_col), gap_ns)
+
+
 def gap_sessions(
     df: DataFrame,
     keys: Sequence[str],
     ts_col: str,
     gap_ns: int,
-    bucket_ns: int | None = None,
     out_col: str = "session_start_ns",
 ) -> DataFrame:
     """Label each row with the start time of its gap-separated run within ``keys``.
@@ -39,45 +64,22 @@ def gap_sessions(
     which with the key identifies the run. Rows with NULL ``ts_col`` must be
     filtered out beforehand.
 
-    ``bucket_ns`` (default ``gap_ns``) bounds the rows one task sorts at a time.
+    Rows are never sorted per key: they are pre-aggregated to one row per
+    ``(key, bucket)``, the buckets are chained per key, and the labels are
+    joined back on ``(key, bucket)``. A key holding most of the data costs one
+    summary row per bucket, not one task holding all its rows.
     """
-    bucket_ns = bucket_ns or gap_ns
-    ts = F.col(ts_col)
-    d = df
-    if not keys:
-        d = d.withColumn("_gs_all", F.lit(0))
-        keys = ["_gs_all"]
-    # Partition on the struct key itself, so the join back to the summary reuses this partitioning.
-    d = d.withColumn("_gs_b", floor_div(ts, bucket_ns)).withColumn("_gs_key", null_safe_key(keys))
-    w = Window.partitionBy("_gs_key", "_gs_b").orderBy(ts)
-    d = d.withColumn("_gs_prev", F.lag(ts).over(w))
-    d = d.withColumn("_gs_inner", F.when(ts - F.col("_gs_prev") > F.lit(gap_ns), ts))
-    d = d.withColumn(
-        "_gs_run", F.max("_gs_inner").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    d = df.withColumn("_gs_key", null_safe_key(keys) if keys else F.lit(0)).withColumn(
+        "_gs_b", gap_bucket(ts_col, gap_ns)
     )
+    buckets = d.groupBy("_gs_key", "_gs_b").agg(F.min(ts_col).alias("_bmin"), F.max(ts_col).alias("_bmax"))
+    labels = chain_buckets(buckets, "_gs_key", "_gs_b", gap_ns, out_col).select("_gs_key", "_gs_b", out_col)
+    return d.join(labels, ["_gs_key", "_gs_b"]).drop("_gs_key", "_gs_b")
 
-    summary = d.groupBy("_gs_key", "_gs_b").agg(
-        F.min(ts).alias("_gs_bmin"), F.max(ts).alias("_gs_bmax"), F.max("_gs_inner").alias("_gs_blast")
-    )
-    ws = Window.partitionBy("_gs_key").orderBy("_gs_b")
-    summary = summary.withColumn("_gs_pmax", F.lag("_gs_bmax").over(ws))
-    summary = summary.withColumn(
-        "_gs_first",
-        F.when(
-            F.col("_gs_pmax").isNull() | (F.col("_gs_bmin") - F.col("_gs_pmax") > F.lit(gap_ns)), F.col("_gs_bmin")
-        ),
-    )
-    summary = summary.withColumn(
-        "_gs_carry",
-        F.last(F.coalesce("_gs_blast", "_gs_first"), ignorenulls=True).over(
-            ws.rowsBetween(Window.unboundedPreceding, -1)
-        ),
-    )
-    summary = summary.select("_gs_key", "_gs_b", F.coalesce("_gs_first", "_gs_carry").alias("_gs_head"))
 
-    out = d.join(summary, ["_gs_key", "_gs_b"])
-    out = out.withColumn(out_col, F.coalesce("_gs_run", "_gs_head"))
-    return out.drop("_gs_b", "_gs_prev", "_gs_inner", "_gs_run", "_gs_key", "_gs_head", "_gs_all")
+def bucket_key(keys: Sequence[str]) -> Column:
+    """The grouping key of ``chain_buckets``: a NULL-safe struct of ``keys`` (a constant when there are none)."""
+    return null_safe_key(keys) if keys else F.lit(0)
 
 
 def running_number(

@@ -8,12 +8,21 @@ split where consecutive captures are more than ``gap_ns`` apart, because the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netgauge.functions.timebins import floor_div
 from netgauge.operators.joins import attach_flows
-from netgauge.operators.ordering import gap_sessions, join_null_safe, running_number
+from netgauge.operators.ordering import (
+    bucket_key,
+    chain_buckets,
+    gap_bucket,
+    gap_sessions,
+    join_null_safe,
+    running_number,
+)
 from netgauge.schema import DEFAULT_PACKET_GAP_NS, NS_PER_SECOND, PACKET_KEY, PROBE_STACK
 
 PACKET_ID = (*PACKET_KEY, "first_ns")
@@ -29,16 +38,48 @@ def label_packets(captures: DataFrame, gap_ns: int = DEFAULT_PACKET_GAP_NS) -> D
     return gap_sessions(captures, PACKET_KEY, "ts_ns", gap_ns, out_col="first_ns")
 
 
-def hop_counts(packet_captures: DataFrame) -> DataFrame:
+def packet_rollup(
+    captures: DataFrame,
+    partial: Sequence[Column],
+    final: Sequence[Column],
+    by: Sequence[str] = (),
+    gap_ns: int = DEFAULT_PACKET_GAP_NS,
+) -> DataFrame:
+    """Aggregate captures per packet (and per ``by`` columns) without labelling single rows.
+
+    ``partial`` aggregates run per ``(packet key, gap bucket, by)`` with a
+    map-side pre-aggregation; ``final`` aggregates combine them per
+    ``(packet, by)``. Buckets are chained into packets on one row per bucket,
+    so a packet key reused all day costs one row per second, not a sort of all
+    its captures. Returns the packet key columns, ``first_ns``, ``by`` and the
+    final aggregates.
+    """
+    d = captures.withColumn("_pk", bucket_key(PACKET_KEY)).withColumn("_b", gap_bucket("ts_ns", gap_ns))
+    parts = d.groupBy("_pk", "_b", *by).agg(F.min("ts_ns").alias("_bmin"), F.max("ts_ns").alias("_bmax"), *partial)
+    if by:
+        spans = parts.groupBy("_pk", "_b").agg(F.min("_bmin").alias("_bmin"), F.max("_bmax").alias("_bmax"))
+        labels = chain_buckets(spans, "_pk", "_b", gap_ns, "first_ns").select("_pk", "_b", "first_ns")
+        labelled = parts.join(labels, ["_pk", "_b"])
+    else:
+        labelled = chain_buckets(parts, "_pk", "_b", gap_ns, "first_ns")
+    out = labelled.groupBy("_pk", "first_ns", *by).agg(*final)
+    return out.select(*[F.col("_pk")[k].alias(k) for k in PACKET_KEY], "first_ns", *[c for c in out.columns if c not in ("_pk", "first_ns")])
+
+
+def hop_counts(packet_captures: DataFrame, gap_ns: int = DEFAULT_PACKET_GAP_NS) -> DataFrame:
     """One row per packet: ``hops`` is its capture count halved and rounded down."""
-    return packet_captures.groupBy(*PACKET_ID).agg(
-        F.call_function("div", F.count(F.lit(1)), F.lit(2)).alias("hops")
-    ).select("ip_src", "ip_dst", "ip_id", "tcp_seq", "first_ns", "hops")
+    counted = packet_rollup(
+        packet_captures, [F.count(F.lit(1)).alias("_n")], [F.sum("_n").alias("_n")], gap_ns=gap_ns
+    )
+    return counted.select(
+        "ip_src", "ip_dst", "ip_id", "tcp_seq", "first_ns",
+        F.call_function("div", F.col("_n"), F.lit(2)).cast("bigint").alias("hops"),
+    )
 
 
 def probe_hop_count(captures: DataFrame, gap_ns: int = DEFAULT_PACKET_GAP_NS) -> DataFrame:
     """Hop count of every probe packet, catalogued flow or not."""
-    return hop_counts(label_packets(probe_captures(captures), gap_ns))
+    return hop_counts(probe_captures(captures).select(*PACKET_KEY, "ts_ns"), gap_ns)
 
 
 def hop_count_endpoint_macs(captures: DataFrame, flows: DataFrame, gap_ns: int = DEFAULT_PACKET_GAP_NS) -> DataFrame:
@@ -48,15 +89,22 @@ def hop_count_endpoint_macs(captures: DataFrame, flows: DataFrame, gap_ns: int =
     both the sender's and the receiver's MAC, so such flows give no rows.
     """
     fp = attach_flows(probe_captures(captures), flows).where(F.col("is_sent") & F.col("is_received"))
-    return hop_counts(label_packets(fp.select(*PACKET_KEY, "ts_ns"), gap_ns))
-
-
-def packet_links(packet_captures: DataFrame) -> DataFrame:
-    """Per packet and link ``(eth_src, eth_dst)``: captures and first and last capture time."""
-    return packet_captures.groupBy(*PACKET_ID, "eth_src", "eth_dst").agg(
-        F.count(F.lit(1)).alias("captures"),
-        F.min("ts_ns").alias("link_first_ns"),
-        F.max("ts_ns").alias("link_last_ns"),
+    return hop_counts(fp.select(*PACKET_KEY, "ts_ns"), gap_ns)
+
+
+def packet_links(captures: DataFrame, gap_ns: int = DEFAULT_PACKET_GAP_NS) -> DataFrame:
+    """Per probe packet and link ``(eth_src, eth_dst)``: captures and first and last capture time."""
+    probes = probe_captures(captures).select(*PACKET_KEY, "ts_ns", "eth_src", "eth_dst")
+    return packet_rollup(
+        probes,
+        [F.count(F.lit(1)).alias("_n")],
+        [
+            F.sum("_n").alias("captures"),
+            F.min("_bmin").alias("link_first_ns"),
+            F.max("_bmax").alias("link_last_ns"),
+        ],
+        by=("eth_src", "eth_dst"),
+        gap_ns=gap_ns,
     )
 
 
@@ -66,7 +114,7 @@ def packet_path_trace(captures: DataFrame, gap_ns: int = DEFAULT_PACKET_GAP_NS)
     Links are ordered by the first time each was seen, ties in code-point order.
     A packet's list holds its distinct links, which the network's size bounds.
     """
-    links = packet_links(label_packets(probe_captures(captures), gap_ns)).withColumn(
+    links = packet_links(captures, gap_ns).withColumn(
         "link", F.concat_ws(">", "eth_src", "eth_dst")
     )
     paths = links.groupBy(*PACKET_ID).agg(
@@ -108,7 +156,7 @@ def per_link_delay(captures: DataFrame, gap_ns: int = DEFAULT_PACKET_GAP_NS) ->
 
     Only links seen exactly twice in a packet give a sample.
     """
-    links = packet_links(label_packets(probe_captures(captures), gap_ns)).where(F.col("captures") == 2)
+    links = packet_links(captures, gap_ns).where(F.col("captures") == 2)
     sample = F.col("link_last_ns") - F.col("link_first_ns")
     return links.groupBy("eth_src", "eth_dst").agg(
         F.count(F.lit(1)).alias("samples"),

@@ -40,7 +40,7 @@ def test_gap_sessions_match_a_sequential_scan(spark):
     # one key whose run crosses many buckets without a break
     rows += [("hot", 50_000 + 900 * i) for i in range(200)]
     df = spark.createDataFrame(rows, "k string, t long")
-    got = gap_sessions(df, ["k"], "t", GAP, bucket_ns=700).collect()
+    got = gap_sessions(df, ["k"], "t", GAP).collect()
     expected = _sessions_brute(rows)
     assert len(got) == len(rows)
     for r in got:
