@@ -100,13 +100,11 @@ def running_number(
     """
     order_cols = [F.col(c) for c in order]
     d = df.withColumn("_rn_b", bucket).withColumn("_rn_key", null_safe_key(part))
-    w = Window.partitionBy("_rn_key", "_rn_b").orderBy(*order_cols)
-    d = d.withColumn("_rn_local", F.row_number().over(w))
-    for c in carry:
-        d = d.withColumn(f"_rn_lprev_{c}", F.lag(c).over(w))
 
+    # Per-bucket counts and last values come from the input itself (a map-side
+    # pre-aggregated groupBy), not from the sorted rows.
     aggs = [F.count(F.lit(1)).alias("_rn_n")]
-    aggs += [F.max_by(c, "_rn_local").alias(f"_rn_last_{c}") for c in carry]
+    aggs += [F.max_by(c, F.struct(*order_cols)).alias(f"_rn_last_{c}") for c in carry]
     summary = d.groupBy("_rn_key", "_rn_b").agg(*aggs)
     ws = Window.partitionBy("_rn_key").orderBy("_rn_b")
     summary = summary.withColumn(
@@ -116,6 +114,11 @@ def running_number(
         summary = summary.withColumn(f"_rn_pprev_{c}", F.lag(f"_rn_last_{c}").over(ws))
     summary = summary.select("_rn_key", "_rn_b", "_rn_off", *[f"_rn_pprev_{c}" for c in carry])
 
+    w = Window.partitionBy("_rn_key", "_rn_b").orderBy(*order_cols)
+    d = d.withColumn("_rn_local", F.row_number().over(w))
+    for c in carry:
+        d = d.withColumn(f"_rn_lprev_{c}", F.lag(c).over(w))
+
     out = d.join(summary, ["_rn_key", "_rn_b"])
     out = out.withColumn(seq_col, (F.col("_rn_off") + F.col("_rn_local")).cast("bigint"))
     for c in carry:
