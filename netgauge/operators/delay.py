@@ -79,3 +79,16 @@ def send_receive_pairs(captures: DataFrame, flows: DataFrame, gap_ns: int = DEFA
     return sent.join(received, "_pk", "left").select(
         "ip_src", "ip_dst", "ip_id", "tcp_seq", "sent_doc_id", "sent_ns", "received_doc_id", "received_ns"
     )
+
+
+def first_packet_per_flow(captures: DataFrame, flows: DataFrame) -> DataFrame:
+    """Per catalogued flow, its earliest sent probe capture (ties by ``doc_id``).
+
+    A grouped ``min_by`` keyed on ``(ts_ns, doc_id)``, so a busy flow costs one
+    candidate row per task rather than a sort of all its probes.
+    """
+    sent = attach_flows(probe_captures(captures), flows).where(F.col("is_sent"))
+    first = sent.groupBy("ip_src", "ip_dst").agg(
+        F.min_by(F.struct("doc_id", "ts_ns", "ip_id", "tcp_seq", "eth_dst", "length"), F.struct("ts_ns", "doc_id")).alias("_c")
+    )
+    return first.select("ip_src", "ip_dst", "_c.*")

@@ -52,3 +52,8 @@ def first_n(df: DataFrame, n: int, order: Sequence[str], rank_col: str = "rank")
 def latest_row(df: DataFrame, order_by: str) -> DataFrame:
     """The row with the largest ``order_by``; no row when ``df`` is empty."""
     return df.orderBy(F.col(order_by).desc()).limit(1)
+
+
+def sort_documents(df: DataFrame, *cols: str) -> DataFrame:
+    """Rows in ascending order of ``cols`` (a total sort, range-partitioned by Spark)."""
+    return df.orderBy(*[F.col(c).asc() for c in cols])

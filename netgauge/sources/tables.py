@@ -55,3 +55,12 @@ def read_stored_jitter(spark: SparkSession, path: str, fmt: str = "parquet", **o
 def read_keyed_writes(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
     """Keyed document writes: ``write_id, batch_no, name, sex, age``."""
     return read_table(spark, path, fmt, **options)
+
+
+def scan_documents(spark: SparkSession, path: str, where: str | None = None, fmt: str = "json", **options) -> DataFrame:
+    """Documents read with an inferred schema, optionally filtered by a SQL predicate.
+
+    Filters on plain columns reach the source where it supports pushdown.
+    """
+    df = spark.read.format(fmt).options(**options).load(path)
+    return df.where(where) if where else df
