@@ -67,8 +67,18 @@ def absent_rows(df: DataFrame, stored: DataFrame | None, keys: Sequence[str]) ->
 
 
 def insert_if_absent(df: DataFrame, target: Target, keys: Sequence[str]) -> None:
-    """Insert rows whose key is not yet in the target; the first write of a key wins."""
+    """Insert rows whose key is not yet in the target; the first write of a key wins.
+
+    When the target is partitioned and a partition column is part of the key,
+    only the partitions the batch touches are read back: their values (a
+    handful per batch) become a partition filter on the stored table.
+    """
     stored = read_target(df.sparkSession, target)
+    if stored is not None:
+        for col in target.partition_by:
+            if col in keys:
+                touched = [r[0] for r in df.select(col).distinct().collect()]
+                stored = stored.where(F.col(col).isin(touched))
     append(absent_rows(df, stored, keys), target)
 
 
