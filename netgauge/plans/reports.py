@@ -9,6 +9,7 @@ from netgauge.operators import jitter
 from netgauge.operators import loss as loss_ops
 from netgauge.operators import reports
 from netgauge.plans.common import PROBE_DELAYS_SQL, PROBES, PROBES_AND_DATA, TYPED_CAPTURES_SQL, captures, flows, table
+from netgauge.session import materialize
 
 
 def _delays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,7 @@ WHERE coalesce(probes, 0) > 0 OR coalesce(data_sent, 0) > 0
 
 def delay_outlier_probes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probe packets whose delay stands far above their flow's median."""
-    return reports.delay_outlier_probes(_delays(spark, data_dir))
+    return reports.delay_outlier_probes(materialize(_delays(spark, data_dir)))
 
 
 DELAY_OUTLIER_PROBES_SQL = PROBE_DELAYS_SQL + """,
@@ -138,8 +139,8 @@ WHERE NOT EXISTS (SELECT 1 FROM captures c WHERE c.ip_src = f.ip_src AND c.ip_ds
 
 def flow_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per catalogued flow combining delay, jitter, loss and volume."""
-    c, f = captures(spark, data_dir), flows(spark, data_dir)
-    delays = delay_ops.probe_delays(c, f)
+    c, f = captures(spark, data_dir, None), flows(spark, data_dir)
+    delays = materialize(delay_ops.probe_delays(captures(spark, data_dir, PROBES), f))
     return reports.flow_health_summary(f, delays, jitter.jitter_adjacent(delays), loss_ops.flow_data_captures(c, f), c)
 
 

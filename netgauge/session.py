@@ -63,3 +63,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back from there.
+
+    Used where one intermediate result feeds several branches of a job: the
+    branches read the stored rows instead of recomputing them, and the lineage
+    is cut, so a lost executor costs a re-read, not a recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
