@@ -38,13 +38,29 @@ Trigger = dict
 def _start(
     df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, trigger: Trigger, mode: str = "append"
 ) -> StreamingQuery:
-    return (
-        df.writeStream.outputMode(mode)
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
+    """Start the query; its state partitions are fixed now, for the life of the checkpoint.
+
+    The count is the cluster's default parallelism (every core holds a slice of
+    the state) unless ``spark.netgauge.statePartitions`` says
+    otherwise. The query runs in its own copy of the session settings, so the
+    session's shuffle setting is restored right after the start.
+    """
+    spark = df.sparkSession
+    wanted = spark.conf.get("spark.netgauge.statePartitions", None) or str(
+        spark.sparkContext.defaultParallelism
     )
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", wanted)
+    try:
+        return (
+            df.writeStream.outputMode(mode)
+            .foreachBatch(write)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**trigger)
+            .start()
+        )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def keyed_writer(target: Target, keys: list[str]) -> Callable[[DataFrame, int], None]:
