@@ -23,7 +23,7 @@ from netgauge.operators.ordering import (
     join_null_safe,
     running_number,
 )
-from netgauge.schema import DEFAULT_PACKET_GAP_NS, NS_PER_SECOND, PACKET_KEY, PROBE_STACK
+from netgauge.schema import DATA_STACK, DEFAULT_PACKET_GAP_NS, NS_PER_SECOND, PACKET_KEY, PROBE_STACK
 
 PACKET_ID = (*PACKET_KEY, "first_ns")
 
@@ -92,9 +92,16 @@ def hop_count_endpoint_macs(captures: DataFrame, flows: DataFrame, gap_ns: int =
     return hop_counts(fp.select(*PACKET_KEY, "ts_ns"), gap_ns)
 
 
-def packet_links(captures: DataFrame, gap_ns: int = DEFAULT_PACKET_GAP_NS) -> DataFrame:
-    """Per probe packet and link ``(eth_src, eth_dst)``: captures and first and last capture time."""
-    probes = probe_captures(captures).select(*PACKET_KEY, "ts_ns", "eth_src", "eth_dst")
+def packet_links(
+    captures: DataFrame, gap_ns: int = DEFAULT_PACKET_GAP_NS, stacks: Sequence[str] = (PROBE_STACK,)
+) -> DataFrame:
+    """Per packet and link ``(eth_src, eth_dst)``: captures and first and last capture time.
+
+    Packets are those of the given exact protocol stacks (probes by default).
+    """
+    probes = captures.where(F.col("protocols").isin(*stacks) & F.col("ts_ns").isNotNull()).select(
+        *PACKET_KEY, "ts_ns", "eth_src", "eth_dst"
+    )
     return packet_rollup(
         probes,
         [F.count(F.lit(1)).alias("_n")],
@@ -182,3 +189,17 @@ def packet_key_reuse(hops: DataFrame) -> DataFrame:
         )
         .where(F.col("packets") >= 2)
     )
+
+
+def per_hop_loss(captures: DataFrame, gap_ns: int = DEFAULT_PACKET_GAP_NS) -> DataFrame:
+    """Per link, TCP packets (probes and data) seen at only one of its two ends.
+
+    Every link of a packet's path is captured at both ends, so a link with a
+    single capture of a packet lost it on that hop (or lost the capture). The
+    rate shows where along paths packets disappear.
+    """
+    links = packet_links(captures, gap_ns, (PROBE_STACK, DATA_STACK))
+    return links.groupBy("eth_src", "eth_dst").agg(
+        F.count(F.lit(1)).alias("packets"),
+        F.count_if(F.col("captures") == 1).alias("one_ended"),
+    ).withColumn("one_ended_rate", (F.col("one_ended") / F.col("packets")).cast("double"))

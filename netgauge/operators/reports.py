@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from netgauge.functions.timebins import floor_div, window_start
 from netgauge.operators.joins import attach_flows, broadcast_if_small, flow_endpoints
 from netgauge.operators.ordering import running_number
-from netgauge.operators.quantiles import approx_percentiles, nearest_rank_percentiles
+from netgauge.operators.quantiles import approx_percentiles, log_bucket, nearest_rank_percentiles
 from netgauge.schema import DATA_STACK, NS_PER_SECOND, PACKET_KEY, PROBE_STACK
 
 FLOW = ["ip_src", "ip_dst"]
@@ -226,3 +226,21 @@ def flow_capture_counts(captures: DataFrame, flows: DataFrame) -> DataFrame:
         F.count_if(F.col("is_sent")).alias("sent"), F.count_if(F.col("is_received")).alias("received")
     )
     return counts.where((F.col("sent") > 0) | (F.col("received") > 0))
+
+
+def flow_delay_histogram(delays: DataFrame, per_octave: int = 8) -> DataFrame:
+    """Per flow, measured delays counted in log-scale buckets (``per_octave`` buckets per doubling).
+
+    A fixed, data-independent bucketing, so histograms of different flows,
+    hours or runs add up bucket by bucket; negative delays get negative buckets.
+    Each row carries the bucket's smallest and largest delay and its share of
+    the flow's measured delays.
+    """
+    measured = delays.where(F.col("delay_ns").isNotNull()).withColumn("bucket", log_bucket(F.col("delay_ns"), per_octave))
+    counts = measured.groupBy(*FLOW, "bucket").agg(
+        F.count(F.lit(1)).alias("delays"), F.min("delay_ns").alias("min_ns"), F.max("delay_ns").alias("max_ns")
+    )
+    totals = counts.groupBy(*FLOW).agg(F.sum("delays").alias("_n"))
+    return counts.join(totals, FLOW).select(
+        *FLOW, "bucket", "delays", "min_ns", "max_ns", (F.col("delays") / F.col("_n")).cast("double").alias("share")
+    )

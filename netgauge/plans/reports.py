@@ -192,3 +192,8 @@ SELECT * FROM (
   GROUP BY c.ip_src, c.ip_dst, c.protocols)
 WHERE sent > 0 OR received > 0
 """
+
+
+def flow_delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per flow, measured probe delays counted in log-scale buckets."""
+    return reports.flow_delay_histogram(_delays(spark, data_dir))

@@ -109,3 +109,24 @@ def test_approx_quantiles_stay_within_rank_tolerance(spark):
         assert got[name] in allowed
     assert got["n"] == n
     assert df.where(F.col("delay_ns").isNull()).count() == 0
+
+
+def test_delay_histogram_partitions_each_flow(spark):
+    rnd = random.Random(9)
+    rows = [("10.0.0.1", "10.0.0.2", v) for v in [rnd.randint(1, 50_000_000) for _ in range(2000)]]
+    rows += [("10.0.0.1", "10.0.0.2", v) for v in (0, 0, -5, -1_700_000_000_000_000_000)]
+    rows += [("10.0.0.3", "10.0.0.4", None), ("10.0.0.3", "10.0.0.4", 7)]
+    df = spark.createDataFrame(rows, "ip_src string, ip_dst string, delay_ns long")
+    hist = reports.flow_delay_histogram(df).collect()
+    for flow in [("10.0.0.1", "10.0.0.2"), ("10.0.0.3", "10.0.0.4")]:
+        mine = sorted((r["bucket"], r["delays"], r["min_ns"], r["max_ns"], r["share"]) for r in hist if (r["ip_src"], r["ip_dst"]) == flow)
+        values = sorted(v for s, d, v in rows if (s, d) == flow and v is not None)
+        assert sum(m[1] for m in mine) == len(values)
+        assert abs(sum(m[4] for m in mine) - 1.0) < 1e-9
+        # buckets cover disjoint, increasing value ranges
+        for (_, _, _, hi), (_, _, lo, _) in zip([m[:4] for m in mine], [m[:4] for m in mine[1:]]):
+            assert hi < lo
+        for b, n, lo, hi, _ in mine:
+            if lo > 100:
+                assert hi / lo < 2 ** (1 / 8) * 1.0001
+    assert reports.flow_delay_histogram(df.where("delay_ns IS NULL")).count() == 0
