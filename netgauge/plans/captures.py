@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from netgauge.operators import ingest, quality, selection, topology
 from netgauge.operators.joins import broadcast_if_small, flow_endpoints
 from netgauge.plans.common import TYPED_CAPTURES_SQL, all_captures, captures, flows, raw_captures
-from netgauge.schema import CAPTURE_COLUMNS, PROBE_STACK
+from netgauge.schema import PROBE_STACK
 
 # The monitored flow and source address the selection reports look at.
 WATCHED_SOURCE = "172.16.0.11"
@@ -131,8 +131,3 @@ FROM l GROUP BY h
 def topology_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAC addresses grouped into connected network segments."""
     return topology.topology_segments(all_captures(spark, data_dir))
-
-
-def canonical_columns() -> tuple[str, ...]:
-    """Column order of the canonical capture table."""
-    return CAPTURE_COLUMNS

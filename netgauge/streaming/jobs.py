@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from netgauge.operators.ingest import capture_columns, quarantined_captures, typed_captures, with_capture_date
+from netgauge.operators.ingest import quarantined_captures, type_captures, typed_captures, with_capture_date
 from netgauge.operators.jitter import jitter_cursors
 from netgauge.operators.selection import first_n
 from netgauge.sinks.tables import Target, append, insert_if_absent, read_target
@@ -158,8 +158,6 @@ def start_route_convergence(
     spark: SparkSession, source: str, output: Target, checkpoint: str, trigger: Trigger | None = None,
 ) -> StreamingQuery:
     """Running convergence figure, appended with its batch id at every trigger that has one (every 2 s)."""
-    from netgauge.operators.ingest import type_captures
-
     running = metrics.convergence_stream(type_captures(raw_capture_stream(spark, source)))
 
     def shape(batch: DataFrame) -> DataFrame:
