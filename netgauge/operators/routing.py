@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netgauge.operators.ordering import gap_sessions
-from netgauge.schema import NS_PER_SECOND, OSPF_DATABASE_DESCRIPTION, OSPF_LINK_STATE_ACK, OSPF_STACK
+from netgauge.schema import (
+    BROADCAST_MAC,
+    IPV4_MULTICAST_MAC_PREFIX,
+    NS_PER_SECOND,
+    OSPF_DATABASE_DESCRIPTION,
+    OSPF_LINK_STATE_ACK,
+    OSPF_STACK,
+)
 
 
 def ospf_captures(captures: DataFrame) -> DataFrame:
@@ -51,3 +58,25 @@ def ospf_message_counts(captures: DataFrame) -> DataFrame:
     return ospf_captures(captures).groupBy("eth_src", "ospf_type").agg(
         F.count(F.lit(1)).alias("captures"), F.min("ts_ns").alias("first_ns"), F.max("ts_ns").alias("last_ns")
     )
+
+
+def ospf_adjacencies(captures: DataFrame) -> DataFrame:
+    """Router interface pairs that exchange unicast OSPF messages (database exchange and flooding).
+
+    Hellos and most flooding go to multicast addresses; the unicast messages
+    between two interfaces show an adjacency being formed or kept. One row per
+    unordered MAC pair with message counts per type and first and last sighting.
+    """
+    unicast = ospf_captures(captures).where(
+        (F.col("eth_dst") != F.lit(BROADCAST_MAC)) & ~F.col("eth_dst").startswith(IPV4_MULTICAST_MAC_PREFIX)
+    )
+    pairs = unicast.select(
+        F.least("eth_src", "eth_dst").alias("mac_a"), F.greatest("eth_src", "eth_dst").alias("mac_b"), "ospf_type", "ts_ns"
+    )
+    per_type = {2: "database_descriptions", 3: "link_state_requests", 4: "link_state_updates", 5: "link_state_acks"}
+    return pairs.groupBy("mac_a", "mac_b").agg(
+        F.count(F.lit(1)).alias("messages"),
+        *[F.count_if(F.col("ospf_type") == t).alias(name) for t, name in per_type.items()],
+        F.min("ts_ns").alias("first_ns"),
+        F.max("ts_ns").alias("last_ns"),
+    )

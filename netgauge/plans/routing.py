@@ -49,3 +49,21 @@ OSPF_MESSAGE_COUNTS_SQL = TYPED_CAPTURES_SQL + """
 SELECT eth_src, ospf_type, count(*) AS captures, min(ts_ns) AS first_ns, max(ts_ns) AS last_ns
 FROM captures WHERE protocols = 'eth:ethertype:ip:ospf' GROUP BY eth_src, ospf_type
 """
+
+
+def ospf_adjacencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Router interface pairs exchanging unicast OSPF messages, with counts per message type."""
+    return routing.ospf_adjacencies(captures(spark, data_dir, OSPF))
+
+
+OSPF_ADJACENCIES_SQL = TYPED_CAPTURES_SQL + """
+SELECT least(eth_src, eth_dst) AS mac_a, greatest(eth_src, eth_dst) AS mac_b, count(*) AS messages,
+       count(*) FILTER (WHERE ospf_type = 2) AS database_descriptions,
+       count(*) FILTER (WHERE ospf_type = 3) AS link_state_requests,
+       count(*) FILTER (WHERE ospf_type = 4) AS link_state_updates,
+       count(*) FILTER (WHERE ospf_type = 5) AS link_state_acks,
+       min(ts_ns) AS first_ns, max(ts_ns) AS last_ns
+FROM captures
+WHERE protocols = 'eth:ethertype:ip:ospf' AND eth_dst <> 'ff:ff:ff:ff:ff:ff' AND NOT starts_with(eth_dst, '01:00:5e:')
+GROUP BY 1, 2
+"""
