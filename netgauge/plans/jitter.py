@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from netgauge.operators import delay as delay_ops
 from netgauge.operators import jitter
 from netgauge.plans.common import PROBE_DELAYS_SQL, PROBES, captures, flows, table
+from netgauge.session import materialize
 
 
 def _delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delay_ops.probe_delays(captures(spark, data_dir, PROBES), flows(spark, data_dir))
+    # The numbering reads the delay series twice (bucket counts and rows): store it once.
+    return materialize(delay_ops.probe_delays(captures(spark, data_dir, PROBES), flows(spark, data_dir)))
 
 
 def jitter_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ FROM delays GROUP BY ip_src, ip_dst
 
 def flow_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact nearest-rank median, 90th and 99th percentile of delay per flow."""
-    return reports.flow_delay_percentiles(_delays(spark, data_dir))
+    return reports.flow_delay_percentiles(materialize(_delays(spark, data_dir)))
 
 
 _RANKED_DELAYS_SQL = PROBE_DELAYS_SQL + """,
