@@ -15,6 +15,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpointed intermediates are deleted once nothing references them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (open packets and windows within the watermark, seen doc_ids) lives in RocksDB,
     # off the JVM heap, so a long watermark over a large feed does not exhaust executor memory.
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
