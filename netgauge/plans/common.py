@@ -51,7 +51,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 # Typed captures in DuckDB SQL, one row per doc_id, NULL ts_ns kept: the common
-# start of the reference queries that check the Spark jobs.
+# start of the SQL statements that check the Spark jobs.
 TYPED_CAPTURES_SQL = r"""
 WITH raw_one AS (
   SELECT * FROM capture_log QUALIFY row_number() OVER (PARTITION BY doc_id) = 1

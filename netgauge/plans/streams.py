@@ -157,7 +157,7 @@ def stream_loss_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Once a stream has consumed its whole input, its stored output equals the batch
-# result, so the batch reference SQL states what each stream returns.
+# result, so the batch SQL states what each stream returns.
 STREAM_CAPTURE_INGEST_SQL = CAPTURE_INGEST_SQL
 STREAM_PROBE_DELAY_SQL = PROBE_DELAY_SERIES_SQL
 STREAM_STORED_JITTER_SQL = STORED_JITTER_RESUME_SQL

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every job that has a SQL statement of its result returns the same rows as DuckDB running it."""
 
 import importlib
 import math
