@@ -1,4 +1,4 @@
-"""Loading the input tables of a data folder, and the typed-capture SQL shared by the reference queries."""
+"""Loading the input tables of a data folder, and the typed-capture SQL shared by the SQL checks."""
 
 from __future__ import annotations
 

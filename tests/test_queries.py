@@ -54,7 +54,7 @@ def duck(folder):
 
 
 @pytest.mark.parametrize("job,sql", _jobs_with_sql())
-def test_job_matches_reference_sql(spark, folder, duck, job, sql):
+def test_job_matches_its_sql(spark, folder, duck, job, sql):
     df = job(spark, folder)
     cur = duck.execute(sql)
     assert df.columns == [d[0] for d in cur.description]
