@@ -51,7 +51,7 @@ def stream_probe_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     out = Target(os.path.join(work, "delays"))
     source, fl = table_path(data_dir, "capture_log"), flows(spark, data_dir)
     jobs.run_to_end(lambda trig, c: jobs.start_probe_delay(spark, source, fl, out, ck, trig, c), ctl)
-    return spark.read.parquet(out.path)
+    return spark.read.parquet(out.path).drop("day")
 
 
 def stream_hop_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def stream_hop_count(spark: SparkSession, data_dir: str) -> DataFrame:
     out = Target(os.path.join(work, "hops"))
     source = table_path(data_dir, "capture_log")
     jobs.run_to_end(lambda trig, c: jobs.start_hop_count(spark, source, out, ck, trig, c), ctl)
-    return spark.read.parquet(out.path)
+    return spark.read.parquet(out.path).drop("day")
 
 
 def stream_port_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def stream_port_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     out = Target(os.path.join(work, "ports"))
     source = table_path(data_dir, "capture_log")
     jobs.run_to_end(lambda trig, c: jobs.start_port_throughput(spark, source, out, ck, trig, c), ctl)
-    return spark.read.parquet(out.path)
+    return spark.read.parquet(out.path).drop("day")
 
 
 def stream_link_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def stream_link_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     out = Target(os.path.join(work, "links"))
     source = table_path(data_dir, "capture_log")
     jobs.run_to_end(lambda trig, c: jobs.start_link_throughput(spark, source, out, ck, trig, c), ctl)
-    return spark.read.parquet(out.path)
+    return spark.read.parquet(out.path).drop("day")
 
 
 def stream_capture_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def stream_capture_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     out = Target(os.path.join(work, "rates"))
     source = table_path(data_dir, "capture_log")
     jobs.run_to_end(lambda trig, c: jobs.start_capture_rate(spark, source, out, ck, trig, c), ctl)
-    return spark.read.parquet(out.path)
+    return spark.read.parquet(out.path).drop("day")
 
 
 def _latest_batch(df: DataFrame) -> DataFrame:
@@ -135,7 +135,7 @@ def stream_packet_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     out = Target(os.path.join(work, "loss"))
     source, fl = table_path(data_dir, "capture_log"), flows(spark, data_dir)
     jobs.run_to_end(lambda trig, c: jobs.start_packet_loss(spark, source, fl, work, out, ck, trig, c), ctl)
-    return spark.read.parquet(out.path)
+    return spark.read.parquet(out.path).drop("day")
 
 
 def _alerts(loss: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ def stream_loss_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame(
             [], "ip_src string, ip_dst string, start_ns bigint, end_ns bigint, shift_ns bigint, sent bigint, received bigint, loss_rate double"
         )
-    return stored
+    return stored.drop("day")
 
 
 # Once a stream has consumed its whole input, its stored output equals the batch

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from netgauge.operators.ingest import quarantined_captures, type_captures, typed_captures, with_capture_date
 from netgauge.operators.jitter import jitter_cursors
 from netgauge.operators.selection import first_n
+from netgauge.functions.timebins import window_start
 from netgauge.sinks.tables import Target, append, insert_if_absent, read_target
 from netgauge.sources.captures import stream_source_path
 from netgauge.streaming import metrics
@@ -63,11 +64,23 @@ def _start(
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
-def keyed_writer(target: Target, keys: list[str]) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` writer inserting rows whose key is not stored yet."""
+DAY_NS = 86_400 * 1_000_000_000
+
+
+def keyed_writer(target: Target, keys: list[str], day_of: str | None = None) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` writer inserting rows whose key is not stored yet.
+
+    With ``day_of`` (a nanosecond time column of the key) rows carry its UTC
+    ``day`` and the target is partitioned by it, so each micro-batch reads back
+    only the days it touches instead of the whole stored history.
+    """
+    if day_of is not None:
+        target = Target(target.path, target.fmt, target.options, ("day",))
+        keys = ["day", *keys]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        insert_if_absent(batch, target, keys)
+        rows = batch.withColumn("day", window_start(day_of, DAY_NS)) if day_of is not None else batch
+        insert_if_absent(rows, target, keys)
 
     return write
 
@@ -109,7 +122,7 @@ def start_probe_delay(
     timed = timed_captures(raw_capture_stream(spark, source, control_dir), watermark_ns)
     out = metrics.probe_delay_stream(timed, flows)
     keys = ["ip_src", "ip_dst", "ip_id", "tcp_seq", "sent_ns"]
-    return _start(out, keyed_writer(output, keys), checkpoint, trigger or {"processingTime": "1 second"})
+    return _start(out, keyed_writer(output, keys, "sent_ns"), checkpoint, trigger or {"processingTime": "1 second"})
 
 
 def start_hop_count(
@@ -120,7 +133,7 @@ def start_hop_count(
     timed = timed_captures(raw_capture_stream(spark, source, control_dir), watermark_ns)
     out = metrics.hop_count_stream(timed)
     keys = ["ip_src", "ip_dst", "ip_id", "tcp_seq", "first_ns"]
-    return _start(out, keyed_writer(output, keys), checkpoint, trigger or {"processingTime": "2 seconds"})
+    return _start(out, keyed_writer(output, keys, "first_ns"), checkpoint, trigger or {"processingTime": "2 seconds"})
 
 
 def start_port_throughput(
@@ -130,7 +143,7 @@ def start_port_throughput(
     """500 ms port throughput, each window once (every 3 s)."""
     timed = timed_captures(raw_capture_stream(spark, source, control_dir), watermark_ns)
     out = metrics.port_throughput_stream(timed)
-    return _start(out, keyed_writer(output, ["eth_src", "start_ns"]), checkpoint, trigger or {"processingTime": "3 seconds"})
+    return _start(out, keyed_writer(output, ["eth_src", "start_ns"], "start_ns"), checkpoint, trigger or {"processingTime": "3 seconds"})
 
 
 def start_link_throughput(
@@ -141,7 +154,7 @@ def start_link_throughput(
     timed = timed_captures(raw_capture_stream(spark, source, control_dir), watermark_ns)
     out = metrics.link_throughput_stream(timed)
     keys = ["eth_src", "eth_dst", "ip_src", "ip_dst", "start_ns"]
-    return _start(out, keyed_writer(output, keys), checkpoint, trigger or {"processingTime": "3 seconds"})
+    return _start(out, keyed_writer(output, keys, "start_ns"), checkpoint, trigger or {"processingTime": "3 seconds"})
 
 
 def start_capture_rate(
@@ -151,7 +164,10 @@ def start_capture_rate(
     """Captures and bytes per minute and protocol stack, each minute once it is final."""
     timed = timed_captures(raw_capture_stream(spark, source, control_dir), watermark_ns)
     out = metrics.capture_rate_stream(timed)
-    return _start(out, keyed_writer(output, ["minute_start_ns", "protocols"]), checkpoint, trigger or {"processingTime": "10 seconds"})
+    return _start(
+        out, keyed_writer(output, ["minute_start_ns", "protocols"], "minute_start_ns"), checkpoint,
+        trigger or {"processingTime": "10 seconds"},
+    )
 
 
 def start_route_convergence(

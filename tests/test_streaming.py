@@ -59,7 +59,7 @@ def test_probe_delay_and_hop_streams_equal_batch(spark, small, scratch):
 
     hops, ck2 = Target(os.path.join(scratch, "hops")), os.path.join(scratch, "ck2")
     _feed(os.path.join(scratch, "b"), small, lambda trig, src, ctl: jobs.start_hop_count(spark, src, hops, ck2, trig, ctl))
-    assert _rows(spark.read.parquet(hops.path)) == _rows(packets.probe_hop_count(captures))
+    assert _rows(spark.read.parquet(hops.path).drop("day")) == _rows(packets.probe_hop_count(captures))
 
 
 def test_throughput_and_loss_streams_equal_batch(spark, small, scratch):
@@ -67,7 +67,7 @@ def test_throughput_and_loss_streams_equal_batch(spark, small, scratch):
     captures = canonical_captures(read_raw_captures(spark, os.path.join(small, "capture_log.parquet")))
     ports, ck = Target(os.path.join(scratch, "ports")), os.path.join(scratch, "ck")
     _feed(os.path.join(scratch, "a"), small, lambda trig, src, ctl: jobs.start_port_throughput(spark, src, ports, ck, trig, ctl))
-    assert _rows(spark.read.parquet(ports.path)) == _rows(throughput.port_throughput_windows(captures))
+    assert _rows(spark.read.parquet(ports.path).drop("day")) == _rows(throughput.port_throughput_windows(captures))
 
     lost, ck2, work = Target(os.path.join(scratch, "loss")), os.path.join(scratch, "ck2"), os.path.join(scratch, "work")
     _feed(os.path.join(scratch, "b"), small,
