@@ -3,6 +3,7 @@
 Each takes its inputs as DataFrames or paths and a ``Target`` for the output
 (Parquet folder or JDBC table). Inserts are keyed, so re-running a job over the
 same input changes nothing; appends are used only where the table has no key.
+File tables keyed by a time are partitioned by its UTC ``day``.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from netgauge.operators import packets, routing, throughput
 from netgauge.operators.ingest import capture_columns, quarantined_captures, typed_captures, with_capture_date
 from netgauge.sinks.render import created_at, render_link_results
 from netgauge.sinks.snapshots import upsert_documents
-from netgauge.sinks.tables import Target, append, insert_if_absent, read_target
+from netgauge.sinks.tables import Target, append, insert_by_day, insert_if_absent, read_target
 from netgauge.sources.captures import read_raw_captures
 
 DELAY_KEY = ["ip_src", "ip_dst", "ip_id", "tcp_seq", "sent_ns"]
@@ -43,7 +44,7 @@ def ingest_captures(
 
 def store_probe_delays(captures: DataFrame, flows: DataFrame, target: Target) -> None:
     """Insert each probe packet's delay once, keyed by flow, packet key and send time."""
-    insert_if_absent(delay_ops.probe_delays(captures, flows), target, DELAY_KEY)
+    insert_by_day(delay_ops.probe_delays(captures, flows), target, DELAY_KEY, "sent_ns")
 
 
 def store_first_probe_delay(captures: DataFrame, flows: DataFrame, target: Target) -> None:
@@ -71,12 +72,12 @@ def store_jitter(stored_delays: DataFrame, jitter_target: Target, clock: dt.date
 def store_packet_loss(captures: DataFrame, flows: DataFrame, target: Target) -> None:
     """Insert each flow's shifted one-second loss windows once."""
     loss = loss_ops.packet_loss_windows(captures, flows, delay_ops.probe_delays(captures, flows))
-    insert_if_absent(loss, target, ["ip_src", "ip_dst", "start_ns"])
+    insert_by_day(loss, target, ["ip_src", "ip_dst", "start_ns"], "start_ns")
 
 
 def store_port_throughput(captures: DataFrame, target: Target) -> None:
     """Insert each MAC's 500 ms windows once."""
-    insert_if_absent(throughput.port_throughput_windows(captures), target, ["eth_src", "start_ns"])
+    insert_by_day(throughput.port_throughput_windows(captures), target, ["eth_src", "start_ns"], "start_ns")
 
 
 def store_link_throughput(captures: DataFrame, target: Target, clock: dt.datetime) -> None:
@@ -87,7 +88,7 @@ def store_link_throughput(captures: DataFrame, target: Target, clock: dt.datetim
 
 def store_hop_counts(captures: DataFrame, target: Target) -> None:
     """Append each probe packet's hop count once."""
-    insert_if_absent(packets.probe_hop_count(captures), target, ["ip_src", "ip_dst", "ip_id", "tcp_seq", "first_ns"])
+    insert_by_day(packets.probe_hop_count(captures), target, ["ip_src", "ip_dst", "ip_id", "tcp_seq", "first_ns"], "first_ns")
 
 
 def store_route_convergence(captures: DataFrame, target: Target, clock: dt.datetime) -> None:

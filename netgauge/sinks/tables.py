@@ -87,3 +87,21 @@ def insert_if_absent(df: DataFrame, target: Target, keys: Sequence[str]) -> None
 def with_created_at(df: DataFrame, created_at: str) -> DataFrame:
     """Add the ``create_at`` text of the stored layout (``yyyy-MM-dd HH:mm:ss``), from a given clock."""
     return df.withColumn("create_at", F.lit(created_at))
+
+
+DAY_NS = 86_400 * 1_000_000_000
+
+
+def insert_by_day(df: DataFrame, target: Target, keys: Sequence[str], time_col: str) -> None:
+    """``insert_if_absent`` for metric tables keyed by a nanosecond time.
+
+    On file targets the rows carry the UTC ``day`` of ``time_col`` and the
+    table is partitioned by it, so checking which keys are stored reads only
+    the days the new rows fall on, however long the table's history.
+    """
+    if target.fmt == "jdbc":
+        insert_if_absent(df, target, keys)
+        return
+    day = F.col(time_col) - F.pmod(F.col(time_col), F.lit(DAY_NS))
+    by_day = Target(target.path, target.fmt, target.options, ("day",))
+    insert_if_absent(df.withColumn("day", day), by_day, ["day", *keys])

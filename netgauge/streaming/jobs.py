@@ -19,8 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from netgauge.operators.ingest import quarantined_captures, type_captures, typed_captures, with_capture_date
 from netgauge.operators.jitter import jitter_cursors
 from netgauge.operators.selection import first_n
-from netgauge.functions.timebins import window_start
-from netgauge.sinks.tables import Target, append, insert_if_absent, read_target
+from netgauge.sinks.tables import Target, append, insert_by_day, insert_if_absent, read_target
 from netgauge.sources.captures import stream_source_path
 from netgauge.streaming import metrics
 from netgauge.streaming.jitter import stored_jitter_stream
@@ -64,23 +63,19 @@ def _start(
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
-DAY_NS = 86_400 * 1_000_000_000
-
-
 def keyed_writer(target: Target, keys: list[str], day_of: str | None = None) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` writer inserting rows whose key is not stored yet.
 
-    With ``day_of`` (a nanosecond time column of the key) rows carry its UTC
-    ``day`` and the target is partitioned by it, so each micro-batch reads back
-    only the days it touches instead of the whole stored history.
+    With ``day_of`` (a nanosecond time column of the key) the table is
+    partitioned by that time's UTC day, so each micro-batch reads back only
+    the days it touches instead of the whole stored history.
     """
-    if day_of is not None:
-        target = Target(target.path, target.fmt, target.options, ("day",))
-        keys = ["day", *keys]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("day", window_start(day_of, DAY_NS)) if day_of is not None else batch
-        insert_if_absent(rows, target, keys)
+        if day_of is None:
+            insert_if_absent(batch, target, keys)
+        else:
+            insert_by_day(batch, target, keys, day_of)
 
     return write
 

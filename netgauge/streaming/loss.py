@@ -21,11 +21,10 @@ from netgauge.operators.delay import probe_delays
 from netgauge.operators.ingest import type_captures
 from netgauge.operators.loss import packet_loss_windows
 from netgauge.schema import DATA_STACK, LOSS_WINDOW_NS, PROBE_STACK
-from netgauge.sinks.tables import Target, append, insert_if_absent, read_target
+from netgauge.sinks.tables import Target, append, insert_by_day, insert_if_absent, read_target
 from netgauge.streaming.source import DEFAULT_WATERMARK_NS, is_end_marker
 
 HOUR_NS = 3600 * 1_000_000_000
-DAY_NS = 24 * HOUR_NS
 # How far a probe packet's captures may reach beyond the windows being settled.
 DEFAULT_MARGIN_NS = 10 * 60 * 1_000_000_000
 LOSS_KEY = ("ip_src", "ip_dst", "start_ns")
@@ -84,9 +83,7 @@ def loss_batch_writer(
                 settled = settled.where(F.col("start_ns") >= F.lit(lo))
             if alert_filter is not None:
                 settled = alert_filter(settled)
-            # Partitioned by day, so the read-back of stored keys covers only the days settled now.
-            by_day = Target(losses.path, losses.fmt, losses.options, ("day",))
-            insert_if_absent(settled.withColumn("day", window_start("start_ns", DAY_NS)), by_day, ["day", *LOSS_KEY])
+            insert_by_day(settled, losses, list(LOSS_KEY), "start_ns")
         else:
             done_ns = prev_done
         row = spark.createDataFrame([(batch_id, max_ns, done_ns)], "batch_id long, max_ns long, done_ns long")

@@ -86,3 +86,18 @@ def test_jitter_store_resumes_from_its_own_cursor(spark, scratch):
     stored = sorted((r["handle_id"], r["jitter_ns"]) for r in spark.read.parquet(target.path).collect())
     # past cursor 4 the pair (5, 6) gives 8 - 9; row 7 waits for a partner
     assert stored == [(2, 5), (4, 7), (6, -1)]
+
+
+def test_time_keyed_stores_partition_by_day_and_replay_safely(spark, scratch):
+    from netgauge.operators.ingest import canonical_captures
+    from netgauge.operators.throughput import port_throughput_windows
+
+    rows = [dict(doc_id=f"p{i}", time_epoch=f"{1772409600 + i * 43200}.25", protocols="eth:ethertype:arp",
+                 eth_src="aa:00:00:00:00:01", eth_dst="ff:ff:ff:ff:ff:ff", length="42") for i in range(5)]
+    captures = canonical_captures(raw_frame(spark, rows))
+    target = Target(os.path.join(scratch, "ports"))
+    storing.store_port_throughput(captures, target)
+    storing.store_port_throughput(captures, target)
+    stored = spark.read.parquet(target.path)
+    assert stored.select("day").distinct().count() == 3
+    assert sorted(map(tuple, stored.drop("day").collect())) == sorted(map(tuple, port_throughput_windows(captures).collect()))
