@@ -21,6 +21,7 @@ from netgauge.functions.parsing import (
     epoch_time_problem,
     iso_instant,
 )
+from netgauge.functions.timebins import floor_div
 from netgauge.schema import CAPTURE_COLUMNS, RAW_CAPTURE_FIELDS
 
 
@@ -74,10 +75,8 @@ def quarantined_captures(raw: DataFrame) -> DataFrame:
 
 
 def with_capture_date(captures: DataFrame) -> DataFrame:
-    """Add the UTC capture date used to partition the canonical table."""
-    return captures.withColumn(
-        "capture_date", F.to_date(F.timestamp_micros(F.call_function("div", F.col("ts_ns"), F.lit(1000))))
-    )
+    """Add the UTC capture date used to partition the canonical table (independent of the session time zone)."""
+    return captures.withColumn("capture_date", F.date_from_unix_date(floor_div("ts_ns", 86_400 * 1_000_000_000).cast("int")))
 
 
 def capture_columns(df: DataFrame) -> DataFrame:
