@@ -43,10 +43,23 @@ def typed_stored_delays(stored: DataFrame) -> DataFrame:
         F.col("ip_id"),
         decimal_text_to_long("tcp_seq").alias("tcp_seq"),
         F.col("delay").cast("bigint").alias("delay_ns"),
-        F.try_to_timestamp(F.col("create_at"), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz").alias("create_at"),
+        local_datetime("create_at").alias("create_at"),
     )
 
 
+# Local date-time text as the stored tables write it: yyyy-MM-dd HH:mm:ss.
+LOCAL_DATETIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+
+
+def local_datetime(c: str) -> F.Column:
+    """``yyyy-MM-dd HH:mm:ss`` text as a TIMESTAMP_NTZ, built from its own fields (no time zone involved).
+
+    Text of another shape or an impossible date gives NULL.
+    """
+    part = [F.regexp_extract(F.col(c), LOCAL_DATETIME_PATTERN, i).try_cast("int") for i in range(1, 7)]
+    return F.when(F.col(c).rlike(LOCAL_DATETIME_PATTERN), F.call_function("try_make_timestamp_ntz", *part))
+
+
 def read_stored_jitter(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
     """The stored jitter table: ``id, jitter, handle_id, create_at``."""
     return read_table(spark, path, fmt, **options)
