@@ -81,3 +81,33 @@ def test_delays_and_hops_match_plain_python(spark, seed):
             expected_delays.append((ip_src, ip_dst, ip_id, seq, min(sent), r, None if r is None else r - min(sent)))
     got_delays = [tuple(r) for r in delay.probe_delays(captures, flows).collect()]
     assert sorted(got_delays, key=repr) == sorted(expected_delays, key=repr)
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_shifted_loss_equals_a_plain_range_count(spark, seed):
+    from netgauge.operators.loss import shifted_loss
+
+    rnd = random.Random(seed)
+    w = 1_000_000_000
+    base = 1_772_409_600 * w
+    data = []
+    for _ in range(600):
+        flow = rnd.choice([("a", "b"), ("c", "d")])
+        t = base + rnd.randint(-3 * w, 12 * w)
+        sent, received = rnd.random() < 0.5, rnd.random() < 0.6
+        data.append((*flow, t, sent, received))
+    windows = {}
+    for s_ip, d_ip, t, sent, _ in data:
+        if sent:
+            start = t - t % w
+            windows[(s_ip, d_ip, start)] = windows.get((s_ip, d_ip, start), 0) + 1
+    shifts = {k: rnd.choice([0, 1, w - 1, w, 2_500_000_000, -700_000_000, -3 * w]) for k in windows}
+    data_df = spark.createDataFrame(data, "ip_src string, ip_dst string, ts_ns long, is_sent boolean, is_received boolean")
+    win_df = spark.createDataFrame([(*k, n, shifts[k]) for k, n in windows.items()],
+                                   "ip_src string, ip_dst string, start_ns long, sent long, shift_ns long")
+    got = {(r["ip_src"], r["ip_dst"], r["start_ns"]): r["received"] for r in shifted_loss(data_df, win_df, w).collect()}
+    for (s_ip, d_ip, start), n in windows.items():
+        lo = start + shifts[(s_ip, d_ip, start)]
+        expected = sum(1 for a, b, t, _, rec in data if rec and (a, b) == (s_ip, d_ip) and lo <= t < lo + w)
+        assert got[(s_ip, d_ip, start)] == expected
+    assert len(got) == len(windows)
