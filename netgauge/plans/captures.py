@@ -34,7 +34,7 @@ CAPTURE_INGEST_SQL = TYPED_CAPTURES_SQL + "SELECT * FROM captures"
 def flow_probe_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captures matching every field of the watched flow's sent probes."""
     watched = selection.filter_all_of(flow_endpoints(flows(spark, data_dir)), ip_src=WATCHED_SOURCE, ip_dst=WATCHED_DESTINATION)
-    c = selection.filter_all_of(all_captures(spark, data_dir), protocols=PROBE_STACK)
+    c = selection.filter_all_of(all_captures(spark, data_dir, (PROBE_STACK,)), protocols=PROBE_STACK)
     matched = c.join(broadcast_if_small(watched), ["ip_src", "ip_dst"]).where(F.col("eth_src") == F.col("src_mac"))
     return matched.select("doc_id", "ts_ns", "ip_id", "tcp_seq", "eth_dst", "length")
 

@@ -35,9 +35,9 @@ def captures(spark: SparkSession, data_dir: str, stacks: tuple[str, ...] | None
     return canonical_captures(raw_captures(spark, data_dir), stacks)
 
 
-def all_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_captures(spark: SparkSession, data_dir: str, stacks: tuple[str, ...] | None = None) -> DataFrame:
     """Typed captures, one per document, including those with a NULL ``ts_ns``."""
-    return typed_captures(raw_captures(spark, data_dir))
+    return typed_captures(raw_captures(spark, data_dir), stacks)
 
 
 def flows(spark: SparkSession, data_dir: str) -> DataFrame:
