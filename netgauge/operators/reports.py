@@ -244,3 +244,21 @@ def flow_delay_histogram(delays: DataFrame, per_octave: int = 8) -> DataFrame:
     return counts.join(totals, FLOW).select(
         *FLOW, "bucket", "delays", "min_ns", "max_ns", (F.col("delays") / F.col("_n")).cast("double").alias("share")
     )
+
+
+def flow_reordering(delays: DataFrame) -> DataFrame:
+    """Per flow and UTC hour of sending: answered probe packets and those that arrived out of order.
+
+    Answered packets are taken in send order (``sent_ns``, ``ip_id``,
+    ``tcp_seq``) across the whole capture; a packet is reordered when it was
+    received before the packet sent just ahead of it.
+    """
+    answered = delays.where(F.col("received_ns").isNotNull()).select(*FLOW, "sent_ns", "ip_id", "tcp_seq", "received_ns")
+    numbered = running_number(
+        answered, FLOW, ["sent_ns", "ip_id", "tcp_seq"], floor_div("sent_ns", 60 * NS_PER_SECOND), ["received_ns"]
+    )
+    hourly = numbered.withColumn("hour_start_ns", window_start("sent_ns", HOUR_NS)).groupBy(*FLOW, "hour_start_ns").agg(
+        F.count(F.lit(1)).alias("packets"),
+        F.count_if(F.col("received_ns") < F.col("prev_received_ns")).alias("reordered"),
+    )
+    return hourly.withColumn("reordered_share", (F.col("reordered") / F.col("packets")).cast("double"))

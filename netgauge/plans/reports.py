@@ -197,3 +197,21 @@ WHERE sent > 0 OR received > 0
 def flow_delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per flow, measured probe delays counted in log-scale buckets."""
     return reports.flow_delay_histogram(_delays(spark, data_dir))
+
+
+def flow_reordering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per flow and hour, answered probe packets that arrived out of send order."""
+    return reports.flow_reordering(materialize(_delays(spark, data_dir)))
+
+
+FLOW_REORDERING_SQL = PROBE_DELAYS_SQL + """,
+o AS (
+  SELECT ip_src, ip_dst, sent_ns, received_ns,
+         lag(received_ns) OVER (PARTITION BY ip_src, ip_dst ORDER BY sent_ns, ip_id, tcp_seq NULLS FIRST) AS prev
+  FROM delays WHERE received_ns IS NOT NULL
+)
+SELECT ip_src, ip_dst, sent_ns - sent_ns % 3600000000000 AS hour_start_ns, count(*) AS packets,
+       count(*) FILTER (WHERE received_ns < prev) AS reordered,
+       count(*) FILTER (WHERE received_ns < prev) / count(*) AS reordered_share
+FROM o GROUP BY 1, 2, 3
+"""
