@@ -92,3 +92,23 @@ def test_jitter_stream_pairs_across_batches_and_restarts(spark, small, scratch):
     jobs.start_stored_jitter(spark, src, stored, out, ck, {"availableNow": True}).awaitTermination()
     full = spark.read.parquet(os.path.join(small, "delay_history.parquet"))
     assert _rows(spark.read.parquet(out.path)) == _rows(jitter.stored_jitter_resume(full, stored))
+
+
+def test_ingest_stream_across_restarts_keeps_each_document_once(spark, small, scratch):
+    from netgauge.operators.ingest import capture_columns
+
+    src = os.path.join(scratch, "src")
+    pieces = _split(os.path.join(small, "capture_log.parquet"), os.path.join(scratch, "staged"), 3)
+    os.makedirs(src)
+    canonical = Target(os.path.join(scratch, "captures"), partition_by=("capture_date",))
+    quarantine = Target(os.path.join(scratch, "quarantine"))
+    ck = os.path.join(scratch, "ck")
+    for piece in pieces:
+        os.link(piece, os.path.join(src, os.path.basename(piece)))
+        jobs.start_capture_ingest(spark, src, canonical, quarantine, ck, {"availableNow": True}).awaitTermination()
+    # A restart with nothing new changes nothing.
+    jobs.start_capture_ingest(spark, src, canonical, quarantine, ck, {"availableNow": True}).awaitTermination()
+    raw = read_raw_captures(spark, os.path.join(small, "capture_log.parquet"))
+    stored = capture_columns(spark.read.parquet(canonical.path))
+    assert _rows(stored) == _rows(capture_columns(canonical_captures(raw)))
+    assert spark.read.parquet(quarantine.path).count() == raw.dropDuplicates(["doc_id"]).count() - stored.count()
