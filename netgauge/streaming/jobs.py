@@ -3,6 +3,8 @@
 Each ``start_*`` function returns a running ``StreamingQuery`` that writes
 through ``foreachBatch`` into insert-if-absent tables and checkpoints to
 ``checkpoint``. Default triggers are the metrics' refresh periods.
+``max_files_per_trigger`` bounds each micro-batch, so a backfill over a large
+input (``availableNow`` honours it) runs in pieces of a known size.
 ``run_to_end`` drains a finite input: it processes everything available,
 signals end of input so every window and packet closes, and stops.
 """
@@ -112,9 +114,10 @@ def start_capture_ingest(
 def start_probe_delay(
     spark: SparkSession, source: str, flows: DataFrame, output: Target, checkpoint: str,
     trigger: Trigger | None = None, control_dir: str | None = None, watermark_ns: int = DEFAULT_WATERMARK_NS,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Per-packet probe delay, inserted once per packet into the delay table (every 1 s)."""
-    timed = timed_captures(raw_capture_stream(spark, source, control_dir), watermark_ns)
+    timed = timed_captures(raw_capture_stream(spark, source, control_dir, max_files_per_trigger), watermark_ns)
     out = metrics.probe_delay_stream(timed, flows)
     keys = ["ip_src", "ip_dst", "ip_id", "tcp_seq", "sent_ns"]
     return _start(out, keyed_writer(output, keys, "sent_ns"), checkpoint, trigger or {"processingTime": "1 second"})
@@ -123,9 +126,10 @@ def start_probe_delay(
 def start_hop_count(
     spark: SparkSession, source: str, output: Target, checkpoint: str,
     trigger: Trigger | None = None, control_dir: str | None = None, watermark_ns: int = DEFAULT_WATERMARK_NS,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Per-packet hop count, appended once per packet (every 2 s)."""
-    timed = timed_captures(raw_capture_stream(spark, source, control_dir), watermark_ns)
+    timed = timed_captures(raw_capture_stream(spark, source, control_dir, max_files_per_trigger), watermark_ns)
     out = metrics.hop_count_stream(timed)
     keys = ["ip_src", "ip_dst", "ip_id", "tcp_seq", "first_ns"]
     return _start(out, keyed_writer(output, keys, "first_ns"), checkpoint, trigger or {"processingTime": "2 seconds"})
@@ -134,9 +138,10 @@ def start_hop_count(
 def start_port_throughput(
     spark: SparkSession, source: str, output: Target, checkpoint: str,
     trigger: Trigger | None = None, control_dir: str | None = None, watermark_ns: int = DEFAULT_WATERMARK_NS,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """500 ms port throughput, each window once (every 3 s)."""
-    timed = timed_captures(raw_capture_stream(spark, source, control_dir), watermark_ns)
+    timed = timed_captures(raw_capture_stream(spark, source, control_dir, max_files_per_trigger), watermark_ns)
     out = metrics.port_throughput_stream(timed)
     return _start(out, keyed_writer(output, ["eth_src", "start_ns"], "start_ns"), checkpoint, trigger or {"processingTime": "3 seconds"})
 
@@ -144,9 +149,10 @@ def start_port_throughput(
 def start_link_throughput(
     spark: SparkSession, source: str, output: Target, checkpoint: str,
     trigger: Trigger | None = None, control_dir: str | None = None, watermark_ns: int = DEFAULT_WATERMARK_NS,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """500 ms link throughput, each window once (every 3 s)."""
-    timed = timed_captures(raw_capture_stream(spark, source, control_dir), watermark_ns)
+    timed = timed_captures(raw_capture_stream(spark, source, control_dir, max_files_per_trigger), watermark_ns)
     out = metrics.link_throughput_stream(timed)
     keys = ["eth_src", "eth_dst", "ip_src", "ip_dst", "start_ns"]
     return _start(out, keyed_writer(output, keys, "start_ns"), checkpoint, trigger or {"processingTime": "3 seconds"})
@@ -155,9 +161,10 @@ def start_link_throughput(
 def start_capture_rate(
     spark: SparkSession, source: str, output: Target, checkpoint: str,
     trigger: Trigger | None = None, control_dir: str | None = None, watermark_ns: int = DEFAULT_WATERMARK_NS,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Captures and bytes per minute and protocol stack, each minute once it is final."""
-    timed = timed_captures(raw_capture_stream(spark, source, control_dir), watermark_ns)
+    timed = timed_captures(raw_capture_stream(spark, source, control_dir, max_files_per_trigger), watermark_ns)
     out = metrics.capture_rate_stream(timed)
     return _start(
         out, keyed_writer(output, ["minute_start_ns", "protocols"], "minute_start_ns"), checkpoint,
@@ -167,9 +174,12 @@ def start_capture_rate(
 
 def start_route_convergence(
     spark: SparkSession, source: str, output: Target, checkpoint: str, trigger: Trigger | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Running convergence figure, appended with its batch id at every trigger that has one (every 2 s)."""
-    running = metrics.convergence_stream(type_captures(raw_capture_stream(spark, source)))
+    running = metrics.convergence_stream(
+        type_captures(raw_capture_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
+    )
 
     def shape(batch: DataFrame) -> DataFrame:
         done = batch.where(F.col("start_ns").isNotNull() & F.col("end_ns").isNotNull())
@@ -180,10 +190,11 @@ def start_route_convergence(
 
 def start_top_talkers(
     spark: SparkSession, source: str, output: Target, checkpoint: str, n: int = 10,
-    trigger: Trigger | None = None, watermark_ns: int = DEFAULT_WATERMARK_NS,
+    trigger: Trigger | None = None, watermark_ns: int = DEFAULT_WATERMARK_NS, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Running top-``n`` ranking of MACs by bytes sent, stored with its batch id at every trigger."""
-    totals = metrics.port_totals_stream(timed_captures(raw_capture_stream(spark, source), watermark_ns))
+    raw = raw_capture_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    totals = metrics.port_totals_stream(timed_captures(raw, watermark_ns))
 
     def shape(batch: DataFrame) -> DataFrame:
         ranked = first_n(batch.withColumn("_neg", -F.col("total_bytes")), n, ["_neg", "eth_src"])
@@ -194,7 +205,7 @@ def start_top_talkers(
 
 def start_stored_jitter(
     spark: SparkSession, delays_source: str, stored_jitter: DataFrame, output: Target, checkpoint: str,
-    trigger: Trigger | None = None,
+    trigger: Trigger | None = None, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Jitter over the stored delay series as it grows, from each flow's stored cursor (every 2 s).
 
@@ -207,7 +218,10 @@ def start_stored_jitter(
     if cursors is None:
         append(jitter_cursors(static, stored_jitter), cursor_target)
         cursors = read_target(spark, cursor_target)
-    delays = spark.readStream.schema(static.schema).parquet(stream_source_path(delays_source))
+    reader = spark.readStream.schema(static.schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    delays = reader.parquet(stream_source_path(delays_source))
     out = stored_jitter_stream(delays, cursors)
     return _start(out, keyed_writer(output, ["handle_id"]), checkpoint, trigger or {"processingTime": "2 seconds"})
 
@@ -215,9 +229,10 @@ def start_stored_jitter(
 def start_packet_loss(
     spark: SparkSession, source: str, flows: DataFrame, work_dir: str, output: Target, checkpoint: str,
     trigger: Trigger | None = None, control_dir: str | None = None, alert_filter=None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """One-second shifted loss per flow, each window inserted once it is settled (every 1 s)."""
-    raw = raw_capture_stream(spark, source, control_dir)
+    raw = raw_capture_stream(spark, source, control_dir, max_files_per_trigger)
     writer = loss_batch_writer(
         flows,
         Target(os.path.join(work_dir, "staging"), partition_by=("hour_ns",)),

@@ -112,3 +112,16 @@ def test_ingest_stream_across_restarts_keeps_each_document_once(spark, small, sc
     stored = capture_columns(spark.read.parquet(canonical.path))
     assert _rows(stored) == _rows(capture_columns(canonical_captures(raw)))
     assert spark.read.parquet(quarantine.path).count() == raw.dropDuplicates(["doc_id"]).count() - stored.count()
+
+
+def test_bounded_micro_batches_drain_to_the_batch_result(spark, small, scratch):
+    src = os.path.join(scratch, "src")
+    _split(os.path.join(small, "capture_log.parquet"), src, 3)
+    captures = canonical_captures(read_raw_captures(spark, os.path.join(small, "capture_log.parquet")))
+    hops, ck, control = Target(os.path.join(scratch, "hops")), os.path.join(scratch, "ck"), os.path.join(scratch, "control")
+    query = jobs.start_hop_count(spark, src, hops, ck, {"availableNow": True}, control, max_files_per_trigger=1)
+    query.awaitTermination()
+    assert query.lastProgress is not None and query.lastProgress["batchId"] >= 2  # one file per micro-batch
+    signal_end_of_input(spark, control)
+    jobs.start_hop_count(spark, src, hops, ck, {"availableNow": True}, control, max_files_per_trigger=1).awaitTermination()
+    assert _rows(spark.read.parquet(hops.path).drop("day")) == _rows(packets.probe_hop_count(captures))
