@@ -61,3 +61,15 @@ def test_unreceived_probe_keeps_a_null_delay_and_negative_delays_stay(spark):
     rows = [_cap(1, 0, PROBE_STACK, S, R, 1), _cap(2, 10, PROBE_STACK, S, R, 2), _cap(3, 9, PROBE_STACK, R, D, 2)]
     got = {r["ip_id"]: r["delay_ns"] for r in delay.probe_delays(canonical_captures(raw_frame(spark, rows)), _flows(spark)).collect()}
     assert got == {"0x00000001": None, "0x00000002": -MS}
+
+
+def test_convergence_episodes_split_only_after_more_than_sixty_seconds(spark):
+    # (type, seconds): a gap of exactly 60 s stays in the episode, 60 s and 1 ns does not
+    events = [(2, 0.0), (5, 10.0), (3, 70.0), (1, 100.0), (2, 130.000000001), (5, 135.0), (4, 300.0)]
+    rows = [dict(doc_id=f"o{i}", time_epoch=epoch_text(T0 + round(sec * 1e9)), protocols=OSPF_STACK, eth_src=R,
+                 eth_dst="01:00:5e:00:00:05", ospf_type=str(kind)) for i, (kind, sec) in enumerate(events)]
+    got = routing.convergence_episodes(canonical_captures(raw_frame(spark, rows))).orderBy("first_ns").collect()
+    assert [(r["first_ns"] - T0, r["convergence_ns"], r["messages"]) for r in got] == [
+        (0, 10_000_000_000, 3),
+        (130_000_000_001, 4_999_999_999, 2),
+    ]
