@@ -46,3 +46,15 @@ def test_scan_and_sort_documents(spark, scratch):
     docs = scan_documents(spark, path, where="sex = '男'")
     assert [r["name"] for r in selection.sort_documents(docs, "name").collect()] == ["a", "c"]
     assert selection.first_n(docs, 1, ["name"]).first()["rank"] == 1
+
+
+def test_broadcast_only_below_the_checked_bound(spark):
+    from netgauge.operators.joins import broadcast_if_small
+
+    small = spark.range(5)
+    large = spark.range(11)
+    assert broadcast_if_small(small, max_rows=10) is not small  # hinted copy
+    assert broadcast_if_small(large, max_rows=10) is large  # left to the planner's shuffle join
+    joined = spark.range(100).join(broadcast_if_small(small, max_rows=10), "id")
+    assert "Broadcast" in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 5
