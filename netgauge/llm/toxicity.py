@@ -126,7 +126,7 @@ def _best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max_bytes: int = 100_000
+    docs: DataFrame, labels: DataFrame, max_rows: int = 8_000, max_bytes: int = 100_000
 ) -> tuple[ConvolutionalClassifier, dict[str | None, float]]:
     """A classifier and, by language, the score from which on a text counts as toxic.
 
@@ -151,7 +151,9 @@ def train_toxicity(
     truth = rows["toxic"].to_numpy(np.float32)
     if len(set(truth.tolist())) < 2:
         return model, {None: 0.5}
-    hashes, counts = word_hashes(rows["text"].tolist())
+    texts = rows.pop("text").tolist()
+    read = [word_hashes(texts[a:b]) for a, b in text_groups(texts)]
+    hashes, counts = (np.concatenate(part) for part in zip(*read))
     check = np.arange(len(rows)) % 5 == 4
     in_check = np.repeat(check, counts)
     model.fit(hashes[~in_check], counts[~check], truth[~check])

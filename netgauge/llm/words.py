@@ -42,7 +42,7 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.diff(np.searchsorted(starts, bounds))
 
 
-def text_groups(texts: list[str | None], max_chars: int = 4_000_000):
+def text_groups(texts: list[str | None], max_chars: int = 2_000_000):
     """Consecutive (start, end) runs of texts with at most ``max_chars`` characters; a longer text is a run of its own."""
     start, held = 0, 0
     for i, text in enumerate(texts):
