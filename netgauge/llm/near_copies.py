@@ -169,9 +169,14 @@ def _candidate_pairs(members: DataFrame) -> DataFrame:
     centres = (
         large.groupBy("key", F.pmod(F.xxhash64("row"), F.lit(_CENTRES)).alias("part"))
         .agg(F.max(F.struct("degree", "row")).alias("top"))
-        .select("key", F.col("top.row").alias("centre"))
+        .groupBy("key")
+        .agg(F.collect_list("top.row").alias("centres"))
     )
-    across = large.join(stored(centres, "band-centres"), "key").filter("row != centre").select(
+    # A text meets the same centres in many bands; gathering them first, at most _CENTRES a band, gives each pair once.
+    met = large.join(stored(centres, "band-centres"), "key").groupBy("row").agg(
+        F.array_distinct(F.flatten(F.collect_list("centres"))).alias("centres")
+    )
+    across = met.select("row", F.explode("centres").alias("centre")).filter("row != centre").select(
         F.least("row", "centre").alias("a"), F.greatest("row", "centre").alias("b")
     )
     return within.select("a", "b").unionByName(across).distinct()
