@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -50,16 +51,25 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, longest: in
         placed: dict[int, int] = {}
         for batch in batches:
             for i in range(0, batch.num_rows, 500):
-                rows, out = batch.slice(i, 500), []
+                rows = batch.slice(i, 500)
+                columns = [[] for _ in _ARROW_SCHEMA]
                 for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoder.encode(rows["text"].to_pylist())):
                     ids += end
-                    start, n = 0, len(ids) // 4
-                    for length in piece_lengths(n, longest):
-                        place = placed[length] = placed.get(length, -1) + 1
-                        out.append((doc_id, start, length, ids[4 * start : 4 * (start + length)], n, part, place))
-                        start += length
-                columns = [pa.array(c, f.type) for c, f in zip(zip(*out), _ARROW_SCHEMA)]
-                yield pa.RecordBatch.from_arrays(columns, schema=_ARROW_SCHEMA)
+                    n = len(ids) // 4
+                    lengths = piece_lengths(n, longest)
+                    starts = [0, *accumulate(lengths[:-1])]
+                    for length in lengths:
+                        placed[length] = placed.get(length, -1) + 1
+                        columns[6].append(placed[length])
+                    columns[0] += [doc_id] * len(lengths)
+                    columns[1] += starts
+                    columns[2] += lengths
+                    columns[3] += [ids[4 * a : 4 * (a + length)] for a, length in zip(starts, lengths)]
+                    columns[4] += [n] * len(lengths)
+                columns[5] = [part] * len(columns[0])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, f.type) for c, f in zip(columns, _ARROW_SCHEMA)], schema=_ARROW_SCHEMA
+                )
 
     cut = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pieces, _SCHEMA), "pieces")
     # One row per written partition and length: small enough for one task and for a broadcast.

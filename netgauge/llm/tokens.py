@@ -13,6 +13,8 @@ from tokenizers import Tokenizer
 _MARK = "\x01"
 # Characters that str.split() takes for white space and tokenizers do not, and the mark itself.
 _UNUSUAL = re.compile(r"[\x01\x1c-\x1f]").search
+# Letters whose lower case does not depend on their neighbours.
+_PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+").fullmatch
 _WORDS = re.compile(r"[^ \t\n\r\f\v]+").findall
 
 
@@ -33,7 +35,7 @@ class TextEncoder:
     tokenizers encode whole texts.
     """
 
-    def __init__(self, content: str, max_words: int = 1_000_000):
+    def __init__(self, content: str, max_words: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker per core
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
@@ -65,7 +67,7 @@ class TextEncoder:
         split = {}
         for word in words:
             plain = word.rstrip(".,")
-            if plain.isascii() and plain.isalpha():
+            if _PLAIN(plain):
                 split[word] = plain.lower(), word[len(plain):]
         need = {part for parts in split.values() for part in parts if part}.union(words.difference(split))
         need = [w for w in need if w not in self.known]

@@ -126,7 +126,7 @@ def _best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 8_000, max_bytes: int = 100_000
+    docs: DataFrame, labels: DataFrame, max_rows: int = 6_000, max_bytes: int = 100_000
 ) -> tuple[ConvolutionalClassifier, dict[str | None, float]]:
     """A classifier and, by language, the score from which on a text counts as toxic.
 
@@ -144,20 +144,19 @@ def train_toxicity(
         .filter(F.octet_length("text") <= max_bytes)
         .join(F.broadcast(picked), "doc_id")
         .select("doc_id", "text", "lang", "toxic")
-        .toPandas()
-        .sort_values(["doc_id", "text"], ignore_index=True)
+        .toArrow()
+        .sort_by([("doc_id", "ascending"), ("text", "ascending")])
     )
     model = ConvolutionalClassifier()
-    truth = rows["toxic"].to_numpy(np.float32)
+    truth = rows["toxic"].to_numpy().astype(np.float32)
     if len(set(truth.tolist())) < 2:
         return model, {None: 0.5}
-    texts = rows.pop("text").tolist()
-    read = [word_hashes(texts[a:b]) for a, b in text_groups(texts)]
+    read = [word_hashes(rows["text"].slice(i, 500).to_pylist()) for i in range(0, len(rows), 500)]
     hashes, counts = (np.concatenate(part) for part in zip(*read))
     check = np.arange(len(rows)) % 5 == 4
     in_check = np.repeat(check, counts)
     model.fit(hashes[~in_check], counts[~check], truth[~check])
-    scores, truth, lang = model.scores(hashes[in_check], counts[check]), truth[check], rows["lang"][check].to_numpy()
+    scores, truth, lang = model.scores(hashes[in_check], counts[check]), truth[check], np.array(rows["lang"].to_pylist(), object)[check]
     # Moved so that 0.5 is the best cut over all languages.
     best = np.clip(_best_threshold(scores, truth), 1e-6, 1 - 1e-6)
     model.bias -= np.float32(np.log(best / (1 - best)))
