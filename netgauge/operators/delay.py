@@ -24,20 +24,25 @@ def flow_probe_packets(captures: DataFrame, flows: DataFrame, gap_ns: int = DEFA
     return label_packets(attach_flows(probes, flows), gap_ns)
 
 
-def probe_delays(captures: DataFrame, flows: DataFrame, gap_ns: int = DEFAULT_PACKET_GAP_NS) -> DataFrame:
-    """One row per sent probe packet of a catalogued flow: send, receive and delay in nanoseconds."""
+def flow_packet_spans(captures: DataFrame, flows: DataFrame, gap_ns: int = DEFAULT_PACKET_GAP_NS) -> DataFrame:
+    """One row per probe packet of a catalogued flow: first and last capture, send and receive time."""
     probes = probe_captures(captures).select(*PACKET_KEY, "ts_ns", "eth_src", "eth_dst")
     matched = attach_flows(probes, flows).select(*PACKET_KEY, "ts_ns", "is_sent", "is_received")
-    per_packet = packet_rollup(
+    return packet_rollup(
         matched,
         [
+            F.max("ts_ns").alias("_last"),
             F.min(F.when(F.col("is_sent"), F.col("ts_ns"))).alias("_sent"),
             F.max(F.when(F.col("is_received"), F.col("ts_ns"))).alias("_received"),
         ],
-        [F.min("_sent").alias("sent_ns"), F.max("_received").alias("received_ns")],
+        [F.max("_last").alias("last_ns"), F.min("_sent").alias("sent_ns"), F.max("_received").alias("received_ns")],
         gap_ns=gap_ns,
     )
-    return per_packet.where(F.col("sent_ns").isNotNull()).select(
+
+
+def probe_delays(captures: DataFrame, flows: DataFrame, gap_ns: int = DEFAULT_PACKET_GAP_NS) -> DataFrame:
+    """One row per sent probe packet of a catalogued flow: send, receive and delay in nanoseconds."""
+    return flow_packet_spans(captures, flows, gap_ns).where(F.col("sent_ns").isNotNull()).select(
         "ip_src",
         "ip_dst",
         "ip_id",

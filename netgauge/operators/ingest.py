@@ -9,7 +9,7 @@ hundred and carries junk times. ``typed_captures`` gives every field its type
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +44,12 @@ def type_captures(raw: DataFrame) -> DataFrame:
     )
 
 
-def typed_captures(raw: DataFrame, stacks: Sequence[str] | None = None) -> DataFrame:
+def typed_captures(
+    raw: DataFrame,
+    stacks: Sequence[str] | None = None,
+    select: Callable[[DataFrame], DataFrame] | None = None,
+    repeats: bool = False,
+) -> DataFrame:
     """Typed captures, one row per ``doc_id``, including rows whose time is unusable (``ts_ns`` NULL).
 
     Repeated documents are copies, so any one of them stands for the document.
@@ -52,16 +57,26 @@ def typed_captures(raw: DataFrame, stacks: Sequence[str] | None = None) -> DataF
     map-side pre-aggregation; Catalyst prunes it to the columns a query uses.
     ``stacks`` keeps only those exact protocol stacks, filtered before the
     de-duplication: copies are equal, so the same documents remain and the
-    shuffle carries only the rows the metric reads.
+    shuffle carries only the rows the metric reads. ``select`` filters the typed
+    rows there as well. ``repeats`` leaves repeated documents in, for results
+    that they cannot change: minima, maxima and distinct values.
     """
     if stacks is not None:
         raw = raw.where(F.col("protocols").isin(*stacks))
-    return type_captures(raw.dropDuplicates(["doc_id"]))
-
-
-def canonical_captures(raw: DataFrame, stacks: Sequence[str] | None = None) -> DataFrame:
+    if select is not None:
+        typed = select(type_captures(raw))
+        return typed if repeats else typed.dropDuplicates(["doc_id"])
+    return type_captures(raw if repeats else raw.dropDuplicates(["doc_id"]))
+
+
+def canonical_captures(
+    raw: DataFrame,
+    stacks: Sequence[str] | None = None,
+    select: Callable[[DataFrame], DataFrame] | None = None,
+    repeats: bool = False,
+) -> DataFrame:
     """The canonical capture table: typed, one row per ``doc_id``, usable capture time only."""
-    return typed_captures(raw, stacks).where(F.col("ts_ns").isNotNull())
+    return typed_captures(raw, stacks, select, repeats).where(F.col("ts_ns").isNotNull())
 
 
 def quarantined_captures(raw: DataFrame) -> DataFrame:

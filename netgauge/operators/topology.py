@@ -1,11 +1,7 @@
 """Network segments: connected components of the who-talks-to-whom MAC graph.
 
-Min-label propagation with pointer jumping, as a loop of Spark joins. The
-graph is the distinct MAC pairs, whose size follows the network rather than the
-traffic. Each round checkpoints the labels to the shared checkpoint folder so
-lineage stays short and a lost executor recomputes one round at most. The loop
-ends when a round changes no label; the number of rounds grows with the
-logarithm of the segment diameter, not with the data.
+The graph is the distinct MAC pairs, so its size follows the network rather than
+the traffic.
 """
 
 from __future__ import annotations
@@ -13,57 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netgauge.operators.components import connected_components
 from netgauge.operators.throughput import is_unicast_dst
-from netgauge.session import checkpoint_root
 
-MAX_ROUNDS = 64
 
-
-def mac_graph(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Nodes (every ``eth_src`` and unicast ``eth_dst``) and undirected edges of unicast captures."""
-    pairs = captures.select("eth_src", "eth_dst")
-    unicast = pairs.where(is_unicast_dst() & F.col("eth_src").isNotNull())
-    nodes = pairs.select(F.col("eth_src").alias("node")).union(unicast.select(F.col("eth_dst").alias("node")))
-    nodes = nodes.where(F.col("node").isNotNull()).distinct()
-    links = unicast.where(F.col("eth_src") != F.col("eth_dst")).select(F.col("eth_src").alias("a"), F.col("eth_dst").alias("b"))
-    edges = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    return nodes, edges
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``node, label``: the smallest node, in code-point order, reachable from each node."""
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    edges = edges.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        neighbour_min = (
-            edges.join(labels.withColumnRenamed("node", "b"), "b")
-            .groupBy("a")
-            .agg(F.min("label").alias("_nmin"))
-            .withColumnRenamed("a", "node")
-        )
-        step = labels.join(neighbour_min, "node", "left").select(
-            "node", F.least("label", F.coalesce("_nmin", "label")).alias("label")
-        )
-        jumped = (
-            step.alias("s")
-            .join(step.alias("t"), F.col("s.label") == F.col("t.node"), "left")
-            .select(F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"))
-            .checkpoint()
-        )
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+def mac_links(captures: DataFrame) -> DataFrame:
+    """Distinct MAC pairs (a, b) of unicast captures, and every other sender paired with itself."""
+    receiver = F.when(is_unicast_dst(), F.col("eth_dst"))
+    pairs = captures.select(F.col("eth_src").alias("a"), F.coalesce(receiver, "eth_src").alias("b"))
+    return pairs.where("a is not null").distinct()
 
 
 def topology_segments(captures: DataFrame) -> DataFrame:
     """Each MAC with its segment (smallest MAC connected to it) and the segment's size."""
-    nodes, edges = mac_graph(captures)
-    labels = connected_components(nodes, edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("segment_size"))
-    return labels.join(sizes, "label").select(F.col("node").alias("mac"), F.col("label").alias("segment"), "segment_size")
+    roots = connected_components(mac_links(captures), "a", "b")
+    sizes = roots.groupBy("root").agg(F.count(F.lit(1)).alias("segment_size"))
+    return roots.join(sizes, "root").select(F.col("node").alias("mac"), F.col("root").alias("segment"), "segment_size")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,10 @@ from pyspark.sql import functions as F
 from netgauge.operators import ingest, quality, selection, topology
 from netgauge.operators.joins import broadcast_if_small, flow_endpoints
 from netgauge.plans.common import TYPED_CAPTURES_SQL, all_captures, captures, flows, raw_captures
+from netgauge.plans.common import table_path
+from netgauge.plans.storing import ingest_captures, stored_result
+from netgauge.session import new_work_dir
+from netgauge.sinks.tables import Target
 from netgauge.schema import PROBE_STACK
 
 # The monitored flow and source address the selection reports look at.
@@ -24,8 +29,12 @@ EARLIEST_N = 100
 
 
 def capture_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The canonical capture table: typed, one row per document, usable time only."""
-    return ingest.capture_columns(captures(spark, data_dir))
+    """The canonical capture table: typed, one row per document, usable time only; the others go to quarantine."""
+    quarantine = Target(os.path.join(new_work_dir(spark, "quarantine"), "rows"))
+    return stored_result(
+        ingest.capture_columns(captures(spark, data_dir)),
+        lambda target: ingest_captures(spark, table_path(data_dir, "capture_log"), target, quarantine),
+    )
 
 
 CAPTURE_INGEST_SQL = TYPED_CAPTURES_SQL + "SELECT * FROM captures"
@@ -60,7 +69,9 @@ SELECT doc_id, ts_ns, ip_src, ip_dst, protocols FROM all_captures WHERE ip_src I
 
 def captures_in_open_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captures strictly inside the selection's span."""
-    kept = selection.filter_open_span(all_captures(spark, data_dir), "ts_ns", SPAN_START_NS, SPAN_END_NS)
+    kept = all_captures(
+        spark, data_dir, select=lambda c: selection.filter_open_span(c, "ts_ns", SPAN_START_NS, SPAN_END_NS)
+    )
     return kept.select("doc_id", "ts_ns", "eth_src", "eth_dst", "length")
 
 
@@ -71,8 +82,10 @@ SELECT doc_id, ts_ns, eth_src, eth_dst, length FROM all_captures WHERE ts_ns > {
 
 def recent_captures_from_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captures from the watched source (under either field name) ingested after the instant."""
-    c = selection.filter_all_of(all_captures(spark, data_dir), ip_src=WATCHED_SOURCE)
-    kept = selection.filter_after(c, "ingest_ts", RECENT_AFTER)
+    kept = all_captures(
+        spark, data_dir,
+        select=lambda c: selection.filter_after(selection.filter_all_of(c, ip_src=WATCHED_SOURCE), "ingest_ts", RECENT_AFTER),
+    )
     return kept.select("doc_id", "ts_ns", "ingest_ts", "protocols", "ip_dst", "protocol_type")
 
 
@@ -130,4 +143,4 @@ FROM l GROUP BY h
 
 def topology_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAC addresses grouped into connected network segments."""
-    return topology.topology_segments(all_captures(spark, data_dir))
+    return topology.topology_segments(all_captures(spark, data_dir, repeats=True))

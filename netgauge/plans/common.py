@@ -27,17 +27,18 @@ def raw_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_captures(spark, table_path(data_dir, "capture_log"))
 
 
-def captures(spark: SparkSession, data_dir: str, stacks: tuple[str, ...] | None = None) -> DataFrame:
+def captures(spark: SparkSession, data_dir: str, stacks: tuple[str, ...] | None = None, **options) -> DataFrame:
     """Typed captures with a usable time, one per document (the canonical table's rows).
 
     ``stacks`` restricts them to those exact protocol stacks, for metrics that read only those.
+    ``select`` and ``repeats`` are those of ``typed_captures``.
     """
-    return canonical_captures(raw_captures(spark, data_dir), stacks)
+    return canonical_captures(raw_captures(spark, data_dir), stacks, **options)
 
 
-def all_captures(spark: SparkSession, data_dir: str, stacks: tuple[str, ...] | None = None) -> DataFrame:
+def all_captures(spark: SparkSession, data_dir: str, stacks: tuple[str, ...] | None = None, **options) -> DataFrame:
     """Typed captures, one per document, including those with a NULL ``ts_ns``."""
-    return typed_captures(raw_captures(spark, data_dir), stacks)
+    return typed_captures(raw_captures(spark, data_dir), stacks, **options)
 
 
 def flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from netgauge.operators import delay as delay_ops
 from netgauge.plans.common import PROBE_DELAYS_SQL, PROBES, captures, flows
+from netgauge.plans.storing import store_probe_delays, stored_result
 
 
 def probe_delay_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-to-end delay of every sent probe packet of every catalogued flow."""
-    return delay_ops.probe_delays(captures(spark, data_dir, PROBES), flows(spark, data_dir))
+    c, f = captures(spark, data_dir, PROBES, repeats=True), flows(spark, data_dir)
+    return stored_result(delay_ops.probe_delays(c, f), lambda target: store_probe_delays(c, f, target))
 
 
 PROBE_DELAY_SERIES_SQL = PROBE_DELAYS_SQL + "SELECT * FROM delays"

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from netgauge.operators import delay as delay_ops
 from netgauge.operators import jitter
 from netgauge.plans.common import PROBE_DELAYS_SQL, PROBES, captures, flows, table
+from netgauge.plans.storing import store_jitter, store_new_delays, stored_copy
 from netgauge.session import materialize
+from netgauge.sinks.tables import read_target
 
 
 def _delays(spark: SparkSession, data_dir: str) -> DataFrame:
     # The numbering reads the delay series twice (bucket counts and rows): store it once.
-    return materialize(delay_ops.probe_delays(captures(spark, data_dir, PROBES), flows(spark, data_dir)))
+    return materialize(delay_ops.probe_delays(captures(spark, data_dir, PROBES, repeats=True), flows(spark, data_dir)))
 
 
 def jitter_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +49,9 @@ SELECT ip_src, ip_dst, seq, delay_ns - prev_delay_ns AS jitter_ns FROM numbered
 
 
 def stored_jitter_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New disjoint-pair jitter over the stored delays past each flow's stored cursor."""
-    return jitter.stored_jitter_resume(table(spark, data_dir, "delay_history"), table(spark, data_dir, "jitter_history"))
+    """New disjoint-pair jitter over the stored delays past each flow's stored cursor, added to the jitter table."""
+    jitters = stored_copy(table(spark, data_dir, "jitter_history"), "jitter-history")
+    return store_jitter(table(spark, data_dir, "delay_history"), jitters, dt.datetime.now(dt.timezone.utc))
 
 
 STORED_JITTER_RESUME_SQL = """
@@ -69,6 +74,43 @@ FROM n WHERE seq % 2 = 0 AND delay > 0
 """
 
 
+def delay_jitter_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One round of the two linked jobs: add the measured delays to the delay series, then resume jitter over it."""
+    clock = dt.datetime.now(dt.timezone.utc)
+    delays = stored_copy(table(spark, data_dir, "delay_history"), "delay-history")
+    jitters = stored_copy(table(spark, data_dir, "jitter_history"), "jitter-history")
+    store_new_delays(_delays(spark, data_dir), delays, clock)
+    return store_jitter(read_target(spark, delays), jitters, clock)
+
+
+DELAY_JITTER_CYCLE_SQL = PROBE_DELAYS_SQL + """,
+new AS (
+  SELECT * FROM delays d WHERE delay_ns IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM delay_history h WHERE h.star_port = d.ip_src AND h.end_port = d.ip_dst
+      AND h.ip_id IS NOT DISTINCT FROM d.ip_id AND TRY_CAST(h.tcp_seq AS BIGINT) IS NOT DISTINCT FROM d.tcp_seq)
+  QUALIFY row_number() OVER (PARTITION BY ip_src, ip_dst, ip_id, tcp_seq ORDER BY sent_ns) = 1
+),
+series AS (
+  SELECT id, star_port, end_port, delay FROM delay_history
+  UNION ALL
+  SELECT (SELECT coalesce(max(id), 0) FROM delay_history)
+         + row_number() OVER (ORDER BY sent_ns, ip_src NULLS FIRST, ip_dst NULLS FIRST, ip_id NULLS FIRST, tcp_seq NULLS FIRST),
+         ip_src, ip_dst, delay_ns FROM new
+),
+cur AS (
+  SELECT star_port, end_port, max(id) AS cursor FROM series
+  WHERE id IN (SELECT handle_id FROM jitter_history) GROUP BY 1, 2
+),
+n AS (
+  SELECT s.*, row_number() OVER w AS seq, lag(delay) OVER w AS prev
+  FROM series s LEFT JOIN cur c ON s.star_port = c.star_port AND s.end_port = c.end_port
+  WHERE s.id > coalesce(c.cursor, 0) WINDOW w AS (PARTITION BY s.star_port, s.end_port ORDER BY s.id)
+)
+SELECT star_port AS ip_src, end_port AS ip_dst, CAST(id AS BIGINT) AS handle_id, CAST(delay - prev AS BIGINT) AS jitter_ns
+FROM n WHERE seq % 2 = 0 AND delay > 0
+"""
+
+
 def latest_stored_jitter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest stored jitter row."""
     return jitter.latest_stored_jitter(table(spark, data_dir, "jitter_history"))

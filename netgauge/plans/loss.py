@@ -8,16 +8,25 @@ from netgauge.operators import delay as delay_ops
 from netgauge.operators import loss as loss_ops
 from netgauge.operators import reports
 from netgauge.plans.common import PROBE_DELAYS_SQL, PROBES_AND_DATA, captures, flows
+from netgauge.plans.storing import stored_result, store_packet_loss
+from netgauge.schema import PACKET_KEY
+from netgauge.session import materialize
 
 # Alert thresholds of the loss report: enough data sent and a high loss rate.
 HOTSPOT_MIN_SENT = 10
 HOTSPOT_MIN_RATE = 0.2
 
 
+def _stored_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probe and data captures, read and de-duplicated once for the several branches of a loss job."""
+    return materialize(captures(spark, data_dir, PROBES_AND_DATA).select(*PACKET_KEY, "ts_ns", "eth_src", "eth_dst"))
+
+
 def packet_loss_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per flow and second, loss with the receive window shifted by the window's first measured delay."""
-    c, f = captures(spark, data_dir, PROBES_AND_DATA), flows(spark, data_dir)
-    return loss_ops.packet_loss_windows(c, f, delay_ops.probe_delays(c, f))
+    c, f = _stored_captures(spark, data_dir), flows(spark, data_dir)
+    like = loss_ops.packet_loss_windows(c, f, delay_ops.probe_delays(c, f))
+    return stored_result(like, lambda target: store_packet_loss(c, f, target))
 
 
 # Shared SQL start: flow data captures and per-window sent counts.
@@ -60,7 +69,7 @@ PACKET_LOSS_WINDOWS_SQL = _WINDOW_SHIFTS_SQL + _LOSS_TAIL_SQL
 
 def packet_loss_first_probe_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per flow and second, loss with every window shifted by the delay of the flow's first probe."""
-    c, f = captures(spark, data_dir, PROBES_AND_DATA), flows(spark, data_dir)
+    c, f = _stored_captures(spark, data_dir), flows(spark, data_dir)
     first = delay_ops.first_probe_delay(delay_ops.probe_delays(c, f))
     return loss_ops.packet_loss_flow_shift(c, f, first)
 

@@ -13,7 +13,7 @@ from netgauge.session import materialize
 
 
 def _delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delay_ops.probe_delays(captures(spark, data_dir, PROBES), flows(spark, data_dir))
+    return delay_ops.probe_delays(captures(spark, data_dir, PROBES, repeats=True), flows(spark, data_dir))
 
 
 def flow_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ GROUP BY ip_src, ip_dst
 
 def idle_catalog_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogued flows for which no capture was sent at all."""
-    return reports.idle_catalog_flows(captures(spark, data_dir), flows(spark, data_dir))
+    return reports.idle_catalog_flows(captures(spark, data_dir, repeats=True), flows(spark, data_dir))
 
 
 IDLE_CATALOG_FLOWS_SQL = TYPED_CAPTURES_SQL + """
@@ -140,7 +140,7 @@ WHERE NOT EXISTS (SELECT 1 FROM captures c WHERE c.ip_src = f.ip_src AND c.ip_ds
 def flow_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per catalogued flow combining delay, jitter, loss and volume."""
     c, f = captures(spark, data_dir, None), flows(spark, data_dir)
-    delays = materialize(delay_ops.probe_delays(captures(spark, data_dir, PROBES), f))
+    delays = materialize(delay_ops.probe_delays(captures(spark, data_dir, PROBES, repeats=True), f))
     return reports.flow_health_summary(f, delays, jitter.jitter_adjacent(delays), loss_ops.flow_data_captures(c, f), c)
 
 

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from netgauge.operators import routing
 from netgauge.plans.common import OSPF, TYPED_CAPTURES_SQL, captures
+from netgauge.plans.storing import store_route_convergence, stored_result
 
 
 def route_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last link-state acknowledgment minus first database description, over the whole capture."""
-    return routing.route_convergence(captures(spark, data_dir, OSPF))
+    c = captures(spark, data_dir, OSPF, repeats=True)
+    clock = dt.datetime.now(dt.timezone.utc)
+    return stored_result(routing.route_convergence(c), lambda target: store_route_convergence(c, target, clock))
 
 
 ROUTE_CONVERGENCE_SQL = TYPED_CAPTURES_SQL + """

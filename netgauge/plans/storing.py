@@ -9,23 +9,47 @@ File tables keyed by a time are partitioned by its UTC ``day``.
 from __future__ import annotations
 
 import datetime as dt
+import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netgauge.functions.timebins import floor_div
 from netgauge.operators import delay as delay_ops
 from netgauge.operators import jitter as jitter_ops
 from netgauge.operators import loss as loss_ops
 from netgauge.operators import packets, routing, throughput
 from netgauge.operators.ingest import capture_columns, quarantined_captures, typed_captures, with_capture_date
+from netgauge.operators.ordering import running_number
+from netgauge.session import materialize, new_work_dir
 from netgauge.sinks.render import created_at, render_link_results
 from netgauge.sinks.snapshots import upsert_documents
-from netgauge.sinks.tables import Target, append, insert_by_day, insert_if_absent, read_target
+from netgauge.sinks.tables import Target, absent_rows, append, insert_by_day, insert_if_absent, read_target
 from netgauge.sources.captures import read_raw_captures
 
+DELAY_HISTORY = (
+    "id bigint, star_port string, end_port string, ip_id string, tcp_seq string, delay bigint, create_at string"
+)
+JITTER_HISTORY = "id bigint, jitter bigint, handle_id bigint, create_at string"
 DELAY_KEY = ["ip_src", "ip_dst", "ip_id", "tcp_seq", "sent_ns"]
 
 
+def stored_result(like: DataFrame, store: Callable[[Target], None]) -> DataFrame:
+    """Run a storing job into a fresh table of the work folder and read back its rows, in the columns of ``like``."""
+    target = Target(os.path.join(new_work_dir(like.sparkSession, "results"), "rows"))
+    store(target)
+    stored = read_target(like.sparkSession, target)
+    return like.limit(0) if stored is None else stored.select(like.columns)
+
+
+def stored_copy(table: DataFrame, name: str) -> Target:
+    """A copy of a stored table in the work folder, for a job that adds rows to it."""
+    target = Target(os.path.join(new_work_dir(table.sparkSession, name), "rows"))
+    append(table, target)
+    return target
+
+
 def ingest_captures(
     spark: SparkSession, source: str, canonical: Target, quarantine: Target, fmt: str = "parquet", **options
 ) -> None:
@@ -53,20 +77,57 @@ def store_first_probe_delay(captures: DataFrame, flows: DataFrame, target: Targe
     insert_if_absent(first, target, ["ip_src", "ip_dst", "ip_id", "tcp_seq"])
 
 
-def store_jitter(stored_delays: DataFrame, jitter_target: Target, clock: dt.datetime) -> None:
-    """Append new disjoint-pair jitter past each flow's stored cursor, with a creation time.
+def numbered_after(rows: DataFrame, stored: DataFrame, order: list[str], bucket: Column) -> DataFrame:
+    """``rows`` with ``id`` counting up from the largest stored one, in ``order`` (``bucket`` never falls along it)."""
+    largest = stored.agg(F.max("id")).first()[0] or 0
+    numbered = running_number(rows.withColumn("_all", F.lit(0)), ["_all"], order, bucket)
+    return numbered.withColumn("id", F.col("seq") + F.lit(largest)).drop("_all", "seq")
 
-    The stored jitter table is the cursor, so a re-run right after the append
+
+def store_new_delays(delays: DataFrame, history: Target, clock: dt.datetime) -> None:
+    """Append measured delays whose packet is not in the delay series yet, in its columns, with continuing ids.
+
+    A packet is known by flow, IP id and TCP sequence number; of several new
+    delays that share them, the earliest sent is stored.
+    """
+    key = ["ip_src", "ip_dst", "ip_id", "tcp_seq"]
+    stored = read_target(delays.sparkSession, history)
+    if stored is None:
+        stored = delays.sparkSession.createDataFrame([], DELAY_HISTORY)
+    have = stored.select(
+        F.col("star_port").alias("ip_src"), F.col("end_port").alias("ip_dst"), "ip_id",
+        F.expr("try_cast(tcp_seq AS BIGINT)").alias("tcp_seq"),
+    )
+    first = delays.where("delay_ns is not null").groupBy(*key).agg(
+        F.min_by(F.struct("sent_ns", "delay_ns"), "sent_ns").alias("first")
+    )
+    new = absent_rows(first.select(*key, "first.sent_ns", "first.delay_ns"), have, key)
+    rows = numbered_after(materialize(new), stored, ["sent_ns", *key], floor_div("sent_ns", 60 * 1_000_000_000))
+    append(
+        rows.select(
+            "id", F.col("ip_src").alias("star_port"), F.col("ip_dst").alias("end_port"), "ip_id",
+            F.col("tcp_seq").cast("string").alias("tcp_seq"), F.col("delay_ns").alias("delay"),
+            created_at(clock).alias("create_at"),
+        ),
+        history,
+    )
+
+
+def store_jitter(stored_delays: DataFrame, jitter_target: Target, clock: dt.datetime) -> DataFrame:
+    """Append new disjoint-pair jitter past each flow's stored cursor, and return the new rows.
+
+    Rows are stored in the jitter table's own columns, with continuing ids and a
+    creation time. The table is the cursor, so a re-run right after the append
     finds nothing new.
     """
     spark = stored_delays.sparkSession
     stored = read_target(spark, jitter_target)
     if stored is None:
-        stored = spark.createDataFrame([], "ip_src string, ip_dst string, handle_id bigint, jitter_ns bigint, jitter bigint, create_at string")
-    history = stored.select("handle_id")
-    new = jitter_ops.stored_jitter_resume(stored_delays, history)
-    rows = new.withColumn("jitter", F.col("jitter_ns")).withColumn("create_at", created_at(clock))
-    insert_if_absent(rows, jitter_target, ["handle_id"])
+        stored = spark.createDataFrame([], JITTER_HISTORY)
+    new = materialize(jitter_ops.stored_jitter_resume(stored_delays, stored.select("handle_id")))
+    rows = numbered_after(new, stored, ["handle_id"], floor_div("handle_id", jitter_ops.ID_BUCKET))
+    append(rows.select("id", F.col("jitter_ns").alias("jitter"), "handle_id", created_at(clock).alias("create_at")), jitter_target)
+    return new
 
 
 def store_packet_loss(captures: DataFrame, flows: DataFrame, target: Target) -> None:

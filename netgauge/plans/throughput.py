@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from netgauge.operators import throughput as tp
+from netgauge.operators.selection import filter_open_span
 from netgauge.plans.common import TYPED_CAPTURES_SQL, captures
+from netgauge.plans.storing import store_port_throughput, stored_result
 
 # The open span the span reports cover: ten minutes from 2026-03-02T01:00:00Z.
 SPAN_START_NS = 1772413200000000000
@@ -14,7 +16,8 @@ SPAN_END_NS = 1772413800000000000
 
 def port_throughput_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and bytes per second sent by each MAC in every 500 ms window."""
-    return tp.port_throughput_windows(captures(spark, data_dir))
+    c = captures(spark, data_dir)
+    return stored_result(tp.port_throughput_windows(c), lambda target: store_port_throughput(c, target))
 
 
 PORT_THROUGHPUT_WINDOWS_SQL = TYPED_CAPTURES_SQL + """
@@ -41,7 +44,8 @@ FROM captures WHERE ip_src IS NOT NULL AND ip_dst IS NOT NULL GROUP BY 1, 2, 3,
 
 def port_throughput_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes per second sent by each MAC over the report's open span."""
-    return tp.port_throughput_span(captures(spark, data_dir), SPAN_START_NS, SPAN_END_NS)
+    inside = captures(spark, data_dir, select=lambda c: filter_open_span(c, "ts_ns", SPAN_START_NS, SPAN_END_NS))
+    return tp.port_throughput_span(inside, SPAN_START_NS, SPAN_END_NS)
 
 
 PORT_THROUGHPUT_SPAN_SQL = TYPED_CAPTURES_SQL + f"""
@@ -54,7 +58,8 @@ FROM captures WHERE ts_ns > {SPAN_START_NS} AND ts_ns < {SPAN_END_NS} GROUP BY 1
 
 def link_throughput_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and bytes per second on each link over the report's open span."""
-    return tp.link_throughput_span(captures(spark, data_dir), SPAN_START_NS, SPAN_END_NS)
+    inside = captures(spark, data_dir, select=lambda c: filter_open_span(c, "ts_ns", SPAN_START_NS, SPAN_END_NS))
+    return tp.link_throughput_span(inside, SPAN_START_NS, SPAN_END_NS)
 
 
 LINK_THROUGHPUT_SPAN_SQL = TYPED_CAPTURES_SQL + f"""

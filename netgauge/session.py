@@ -68,11 +68,12 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and read it back from there.
+    """Write ``df`` once as Parquet to the shared work folder and read it back from there.
 
     Used where one intermediate result feeds several branches of a job: the
-    branches read the stored rows instead of recomputing them, and the lineage
-    is cut, so a lost executor costs a re-read, not a recomputation.
+    branches read only their columns of the stored rows instead of recomputing
+    them, and a lost executor costs a re-read, not a recomputation.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = os.path.join(new_work_dir(df.sparkSession, "materialized"), "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

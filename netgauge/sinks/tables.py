@@ -36,11 +36,9 @@ def read_target(spark: SparkSession, target: Target) -> DataFrame | None:
         df.schema  # resolves the relation, so a missing table fails here
         return df
     except AnalysisException as err:
-        text = (err.getCondition() or "") + str(err)
-        if "PATH_NOT_FOUND" in text or "does not exist" in text.lower() or "not found" in text.lower():
+        # The last: a partitioned table that has only received empty writes so far.
+        if err.getCondition() in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
-        if "UNABLE_TO_INFER_SCHEMA" in text:
-            return None  # a partitioned table that has only received empty writes so far
         raise
     except Exception as err:  # JDBC drivers report a missing table as a driver error
         if target.fmt == "jdbc" and ("does not exist" in str(err).lower() or "not found" in str(err).lower()):

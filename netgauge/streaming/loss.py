@@ -1,14 +1,15 @@
 """Streaming packet loss: micro-batches stage captures, settled windows run the batch operator.
 
-The shifted loss of a window depends on the window's first measured probe
-delay and on received captures up to a second after it, so a window is final
-only once the watermark (largest capture time seen minus the watermark delay)
-has passed its end plus one second. Each micro-batch appends its probe and
-data captures to a staging table partitioned by hour (insert-if-absent on
-``doc_id``), advances the settled horizon, and computes the newly settled
-windows with the batch operator over a time slice of the staging table, so the
-stream's rows equal the batch result. Progress is stored per batch id, and all
-writes are insert-if-absent, so a replayed micro-batch changes nothing.
+A window's loss depends on the delay of the first probe packet measured in it
+and on received captures as much later. It is settled once the watermark
+(largest capture time seen minus the watermark delay) has passed the window,
+its shifted receive range, and the end of every probe packet that may still
+change its delay. Each micro-batch adds its probe and data captures to a
+staging table partitioned by hour and computes the newly settled windows from
+it with the batch operator, so the stream's rows equal the batch result. The
+slice it reads starts at the earliest packet that is still of use, however long
+that packet's captures follow each other. Progress is stored per batch id, and
+all writes are insert-if-absent, so a replayed micro-batch changes nothing.
 """
 
 from __future__ import annotations
@@ -17,16 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netgauge.functions.timebins import window_start
-from netgauge.operators.delay import probe_delays
+from netgauge.operators.delay import flow_packet_spans
 from netgauge.operators.ingest import type_captures
 from netgauge.operators.loss import packet_loss_windows
-from netgauge.schema import DATA_STACK, LOSS_WINDOW_NS, PROBE_STACK
+from netgauge.schema import DATA_STACK, DEFAULT_PACKET_GAP_NS, LOSS_WINDOW_NS, PROBE_STACK
+from netgauge.session import materialize
 from netgauge.sinks.tables import Target, append, insert_by_day, insert_if_absent, read_target
 from netgauge.streaming.source import DEFAULT_WATERMARK_NS, is_end_marker
 
 HOUR_NS = 3600 * 1_000_000_000
-# How far a probe packet's captures may reach beyond the windows being settled.
-DEFAULT_MARGIN_NS = 10 * 60 * 1_000_000_000
 LOSS_KEY = ("ip_src", "ip_dst", "start_ns")
 
 
@@ -37,7 +37,6 @@ def loss_batch_writer(
     losses: Target,
     alert_filter=None,
     watermark_ns: int = DEFAULT_WATERMARK_NS,
-    margin_ns: int = DEFAULT_MARGIN_NS,
     width_ns: int = LOSS_WINDOW_NS,
 ):
     """A ``foreachBatch`` function that stages captures and writes every newly settled loss window."""
@@ -54,39 +53,48 @@ def loss_batch_writer(
         insert_if_absent(staged, staging, ["hour_ns", "doc_id"])
 
         seen = read_target(spark, progress)
-        prev_max = prev_done = None
+        prev_max = prev_done = low_ns = None
         if seen is not None:
             last = seen.orderBy(F.col("batch_id").desc()).limit(1).collect()
             if last:
-                prev_max, prev_done = last[0]["max_ns"], last[0]["done_ns"]
+                prev_max, prev_done, low_ns = last[0]["max_ns"], last[0]["done_ns"], last[0]["low_ns"]
         batch_max = staged.agg(F.max("ts_ns")).first()[0]
         known = [v for v in (prev_max, batch_max) if v is not None]
         if not known:
             return
         max_ns = max(known)
+        slice_ = read_target(spark, staging)
+        if low_ns is not None:
+            slice_ = slice_.where((F.col("ts_ns") >= low_ns) & (F.col("hour_ns") >= low_ns - low_ns % HOUR_NS))
+        packets = materialize(flow_packet_spans(slice_, flows))
+        delays = packets.where("sent_ns is not null").withColumn("delay_ns", F.col("received_ns") - F.col("sent_ns"))
+        windows = materialize(packet_loss_windows(slice_, flows, delays, width_ns))
         if ended:
             done_ns = max_ns - max_ns % width_ns + width_ns
         else:
-            horizon = max_ns - watermark_ns - 2 * width_ns
-            done_ns = horizon - horizon % width_ns
-        if prev_done is None or done_ns > prev_done:
-            stage = read_target(spark, staging)
-            lo = None if prev_done is None else prev_done
-            slice_ = stage.where(F.col("ts_ns") < F.lit(done_ns + 2 * width_ns + margin_ns))
-            if lo is not None:
-                slice_ = slice_.where(F.col("ts_ns") >= F.lit(lo - margin_ns)).where(
-                    F.col("hour_ns") >= F.lit(lo - margin_ns - HOUR_NS)
-                )
-            windows = packet_loss_windows(slice_, flows, probe_delays(slice_, flows), width_ns)
-            settled = windows.where(F.col("start_ns") < F.lit(done_ns))
-            if lo is not None:
-                settled = settled.where(F.col("start_ns") >= F.lit(lo))
-            if alert_filter is not None:
-                settled = alert_filter(settled)
-            insert_by_day(settled, losses, list(LOSS_KEY), "start_ns")
-        else:
-            done_ns = prev_done
-        row = spark.createDataFrame([(batch_id, max_ns, done_ns)], "batch_id long, max_ns long, done_ns long")
+            closed_ns = max_ns - watermark_ns
+            # The earliest window that a packet still open, or a receive range not yet passed, can change.
+            open_packet = packets.where(F.col("last_ns") >= closed_ns - DEFAULT_PACKET_GAP_NS)
+            open_window = windows.where(F.col("start_ns") + F.greatest("shift_ns", F.lit(0)) + 2 * width_ns > closed_ns)
+            limits = [
+                closed_ns - 2 * width_ns,
+                open_packet.agg(F.min("first_ns")).first()[0],
+                open_window.agg(F.min("start_ns")).first()[0],
+            ]
+            done_ns = min(v for v in limits if v is not None)
+            done_ns -= done_ns % width_ns
+        if prev_done is not None:
+            done_ns = max(done_ns, prev_done)
+        settled = windows.where(F.col("start_ns") < done_ns)
+        if prev_done is not None:
+            settled = settled.where(F.col("start_ns") >= prev_done)
+        if alert_filter is not None:
+            settled = alert_filter(settled)
+        insert_by_day(settled, losses, list(LOSS_KEY), "start_ns")
+        # Packets that reach into unsettled windows are read again from their first capture on.
+        first = packets.where(F.greatest("last_ns", "sent_ns") >= done_ns).agg(F.min("first_ns")).first()[0]
+        low_ns = min(v for v in (first, done_ns) if v is not None) - 2 * width_ns
+        row = spark.createDataFrame([(batch_id, max_ns, done_ns, low_ns)], "batch_id long, max_ns long, done_ns long, low_ns long")
         if seen is None or seen.where(F.col("batch_id") == batch_id).limit(1).count() == 0:
             append(row, progress)
 
