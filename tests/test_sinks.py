@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from netgauge.operators import keyed
+from netgauge.operators import jitter
 from netgauge.plans import storing
 from netgauge.schema import CAPTURE_COLUMNS
 from netgauge.sinks.snapshots import latest_snapshot, upsert_documents
@@ -79,13 +80,30 @@ def test_jitter_store_resumes_from_its_own_cursor(spark, scratch):
     target = Target(os.path.join(scratch, "jitter"))
     clock = dt.datetime(2026, 3, 2, 12, 0, 0)
     storing.store_jitter(delays.where("id <= 4"), target, clock)
-    stored = sorted((r["handle_id"], r["jitter_ns"]) for r in spark.read.parquet(target.path).collect())
-    assert stored == [(2, 5), (4, 7)]
+    stored = sorted((r["id"], r["handle_id"], r["jitter"]) for r in spark.read.parquet(target.path).collect())
+    assert stored == [(1, 2, 5), (2, 4, 7)]
     storing.store_jitter(delays, target, clock)
     storing.store_jitter(delays, target, clock)
-    stored = sorted((r["handle_id"], r["jitter_ns"]) for r in spark.read.parquet(target.path).collect())
+    stored = sorted((r["id"], r["handle_id"], r["jitter"]) for r in spark.read.parquet(target.path).collect())
     # past cursor 4 the pair (5, 6) gives 8 - 9; row 7 waits for a partner
-    assert stored == [(2, 5), (4, 7), (6, -1)]
+    assert stored == [(1, 2, 5), (2, 4, 7), (3, 6, -1)]
+
+
+def test_delays_and_jitter_continue_each_other(spark, scratch):
+    """Two rounds of storing delays and resuming jitter; a third over the same delays adds nothing."""
+    clock = dt.datetime(2026, 3, 2, 12, 0, 0)
+    delays, jitters = Target(os.path.join(scratch, "delays")), Target(os.path.join(scratch, "jitters"))
+    schema = "ip_src string, ip_dst string, ip_id string, tcp_seq long, sent_ns long, delay_ns long"
+    first = [("a", "b", "0x1", 1, 100, 10), ("a", "b", "0x2", None, 200, 14), ("a", "b", "0x3", 3, 300, 20), ("a", "b", "0x4", 4, 400, None)]
+    more = first + [("a", "b", "0x5", 5, 500, 26), ("a", "b", "0x5", 5, 900, 99)]
+    found = []
+    for rows in (first, more, more):
+        storing.store_new_delays(spark.createDataFrame(rows, schema), delays, clock)
+        new = storing.store_jitter(spark.read.parquet(delays.path), jitters, clock)
+        found.append([(r["handle_id"], r["jitter_ns"]) for r in new.collect()])
+    assert found == [[(2, 4)], [(4, 6)], []]
+    assert sorted(r["id"] for r in spark.read.parquet(delays.path).collect()) == [1, 2, 3, 4]
+    assert jitter.latest_stored_jitter(spark.read.parquet(jitters.path)).first()["handle_id"] == 4
 
 
 def test_time_keyed_stores_partition_by_day_and_replay_safely(spark, scratch):

@@ -11,8 +11,11 @@ from netgauge.operators import delay, jitter, loss, packets, throughput
 from netgauge.operators.ingest import canonical_captures
 from netgauge.sinks.tables import Target
 from netgauge.sources.captures import read_raw_captures
+from netgauge.schema import DATA_STACK, PROBE_STACK, RAW_CAPTURE_SCHEMA
 from netgauge.streaming import jobs
+from netgauge.streaming.loss import loss_batch_writer
 from netgauge.streaming.source import signal_end_of_input
+from tests.helpers import raw_frame
 
 
 def _split(src: str, dest: str, parts: int) -> list[str]:
@@ -125,3 +128,35 @@ def test_bounded_micro_batches_drain_to_the_batch_result(spark, small, scratch):
     signal_end_of_input(spark, control)
     jobs.start_hop_count(spark, src, hops, ck, {"availableNow": True}, control, max_files_per_trigger=1).awaitTermination()
     assert _rows(spark.read.parquet(hops.path).drop("day")) == _rows(packets.probe_hop_count(captures))
+
+
+def test_loss_waits_for_long_probe_packets(spark, scratch):
+    """A probe packet whose captures follow each other for twenty minutes moves its window's receive range as far."""
+    start, minutes = 1_772_409_600, 20
+    chain = [dict(doc_id=f"p{i}", at=start + 0.9 * i, protocols=PROBE_STACK, ip_id="0x1") for i in range(minutes * 60 * 10 // 9)]
+    chain[0]["eth_src"], chain[-1]["eth_dst"] = "s", "d"
+    shift = chain[-1]["at"] - start
+    data = [dict(doc_id=f"d{i}", at=start + 0.1 * i, protocols=DATA_STACK, ip_id=f"0x{i}", eth_src="s") for i in range(1, 5)]
+    data += [dict(doc_id=f"r{i}", at=start + shift + 0.1 * i, protocols=DATA_STACK, ip_id=f"0x{i}", eth_dst="d") for i in range(1, 4)]
+    data += [dict(doc_id="late", at=start + 3600.5, protocols=DATA_STACK, ip_id="0x9", eth_src="s")]
+    rows = sorted(chain + data, key=lambda r: r["at"])
+    raw = [
+        {"eth_src": "m", "eth_dst": "n", "ip_src": "1", "ip_dst": "2", "tcp_seq": "1", "length": "60"}
+        | {k: v for k, v in r.items() if k != "at"} | {"time_epoch": f"{r['at']:.6f}"}
+        for r in rows
+    ]
+    flows = spark.createDataFrame([(1, "1", "2", "s", "d")], "flow_id long, ip_src string, ip_dst string, src_mac string, dst_mac string")
+    lost = Target(os.path.join(scratch, "lost"))
+    write = loss_batch_writer(
+        flows, Target(os.path.join(scratch, "staging"), partition_by=("hour_ns",)), Target(os.path.join(scratch, "progress")),
+        lost, watermark_ns=60 * 1_000_000_000,
+    )
+    pieces = [raw[:500], raw[500:1000], raw[1000:]]
+    for number, piece in enumerate(pieces):
+        write(raw_frame(spark, piece), number)
+    signal_end_of_input(spark, os.path.join(scratch, "control"))
+    write(spark.read.schema(RAW_CAPTURE_SCHEMA).parquet(os.path.join(scratch, "control", "*")), len(pieces))
+    captures = canonical_captures(raw_frame(spark, raw))
+    expected = _rows(loss.packet_loss_windows(captures, flows, delay.probe_delays(captures, flows)))
+    assert _rows(spark.read.parquet(lost.path).select(*loss.LOSS_COLUMNS)) == expected
+    assert [(r[5], r[6]) for r in expected] == [(4, 3), (1, 0)]
