@@ -94,21 +94,21 @@ def dart_signatures(
 def _signed(batches: Iterator[pa.RecordBatch], bands: int, rows: int) -> Iterator[pa.RecordBatch]:
     """Per text: its row key, a hash of the whole signature, and one key per band."""
     for batch in batches:
-        texts = batch["text"].to_pylist()
-        for a, b in text_groups(texts, 1_000_000):
-            signature = dart_signatures(*weighted_shingles(texts[a:b]), b - a, bands * rows).view(np.uint64)
-            band_keys = np.zeros((b - a, bands), np.uint64)
+        for part, texts in text_groups(batch, "text"):
+            n = len(texts)
+            signature = dart_signatures(*weighted_shingles(texts), n, bands * rows).view(np.uint64)
+            band_keys = np.zeros((n, bands), np.uint64)
             for j in range(rows):
                 band_keys = mixed(band_keys * np.uint64(3) + signature[:, j * bands : (j + 1) * bands])
             band_keys = mixed(band_keys + np.arange(bands, dtype=np.uint64))
-            whole = np.zeros(b - a, np.uint64)
+            whole = np.zeros(n, np.uint64)
             for j in range(bands):
                 whole = mixed(whole * np.uint64(3) + band_keys[:, j])
             keys = pa.ListArray.from_arrays(
-                pa.array(np.arange(0, (b - a + 1) * bands, bands, dtype=np.int32)), pa.array(band_keys.view(np.int64).ravel())
+                pa.array(np.arange(0, (n + 1) * bands, bands, dtype=np.int32)), pa.array(band_keys.view(np.int64).ravel())
             )
             yield pa.RecordBatch.from_arrays(
-                [*batch.slice(a, b - a).select(["row", "doc_id"]).columns, pa.array(whole.view(np.int64)), keys],
+                [*part.select(["row", "doc_id"]).columns, pa.array(whole.view(np.int64)), keys],
                 ["row", "doc_id", "signature", "bands"],
             )
 
@@ -116,15 +116,14 @@ def _signed(batches: Iterator[pa.RecordBatch], bands: int, rows: int) -> Iterato
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per text: its shingles (top 32 bits of their hashes, sorted) and their weights."""
     for batch in batches:
-        texts = batch["text"].to_pylist()
-        for a, b in text_groups(texts):
-            owner, shingle, weight = weighted_shingles(texts[a:b])
-            ends = np.searchsorted(owner, np.arange(b - a + 1))
+        for part, texts in text_groups(batch, "text"):
+            owner, shingle, weight = weighted_shingles(texts)
+            ends = np.searchsorted(owner, np.arange(len(texts) + 1))
             top = (shingle >> np.uint64(32)).astype("<u4")
             single = [bool((weight[x:y] == 1).all()) for x, y in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch["row"].slice(a, b - a),
+                    part["row"],
                     pa.array([top[x:y].tobytes() for x, y in zip(ends, ends[1:])], pa.binary()),
                     pa.array([None if s else weight[x:y].astype("<f4").tobytes() for s, x, y in zip(single, ends, ends[1:])], pa.binary()),
                 ],

@@ -106,14 +106,13 @@ def compare_versions(docs: DataFrame, text: str, others: list[str]) -> DataFrame
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = {c: batch[c].to_pylist() for c in columns}
-            for a, b in text_groups(texts[text], 2_000_000):
-                sets = {c: signature_sets(texts[c][a:b]) for c in columns}
+            for rows, own in text_groups(batch, text):
+                sets = {text: signature_sets(own)} | {c: signature_sets(rows[c].to_pylist()) for c in others}
                 values = [[fingerprint(s) for s in sets[c]] for c in columns]
                 values += [[likeness(x, y) for x, y in zip(sets[text], sets[c])] for c in others]
                 types = [pa.string()] * len(columns) + [pa.float64()] * len(others)
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.slice(a, b - a).select(kept).columns, *map(pa.array, values, types)], [*kept, *added]
+                    [*rows.select(kept).columns, *map(pa.array, values, types)], [*kept, *added]
                 )
 
     return docs.mapInArrow(compared, schema)

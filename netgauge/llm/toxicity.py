@@ -180,12 +180,8 @@ def score_toxicity(docs: DataFrame, model: ConvolutionalClassifier) -> DataFrame
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, scores = batch["text"].to_pylist(), []
-            for a, b in text_groups(texts):
-                scores.append(shared.value.scores(*word_hashes(texts[a:b])))
-            if scores:
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(np.concatenate(scores))], [*batch.schema.names, "score"]
-                )
+            for rows, texts in text_groups(batch, "text"):
+                scores = pa.array(shared.value.scores(*word_hashes(texts)))
+                yield pa.RecordBatch.from_arrays([*rows.columns, scores], [*batch.schema.names, "score"])
 
     return kept.mapInArrow(scored, StructType([*kept.schema.fields, StructField("score", DoubleType())]))

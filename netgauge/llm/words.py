@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
@@ -42,14 +45,18 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.diff(np.searchsorted(starts, bounds))
 
 
-def text_groups(texts: list[str | None], max_chars: int = 2_000_000):
-    """Consecutive (start, end) runs of texts with at most ``max_chars`` characters; a longer text is a run of its own."""
-    start, held = 0, 0
-    for i, text in enumerate(texts):
-        n = len(text or "")
-        if held and held + n > max_chars:
-            yield start, i
-            start, held = i, 0
-        held += n + 1
-    if start < len(texts):
-        yield start, len(texts)
+def text_groups(batch: pa.RecordBatch, column: str, max_chars: int = 500_000) -> Iterator[tuple[pa.RecordBatch, list]]:
+    """A batch in runs of rows with at most ``max_chars`` characters in ``column``, each with that column's texts.
+
+    A longer text is a run of its own. Only a few hundred texts are turned into
+    Python strings at a time.
+    """
+    for i in range(0, batch.num_rows, 200):
+        texts = batch[column].slice(i, 200).to_pylist()
+        start, held = 0, 0
+        for j, text in enumerate([*texts, None]):
+            n = len(text or "")
+            if j == len(texts) or (held and held + n > max_chars):
+                yield batch.slice(i + start, j - start), texts[start:j]
+                start, held = j, 0
+            held += n + 1
