@@ -27,7 +27,9 @@ def piece_lengths(n: int, longest: int) -> list[int]:
     return [longest] * (n // longest) + [1 << b for b in range(rest.bit_length() - 1, -1, -1) if rest >> b & 1]
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, longest: int = 2048) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer: str, end_id: int = 1, longest: int = 2048, known_words: int = 1_000_000
+) -> DataFrame:
     """Sequences of at most ``longest`` ids, each one piece of one document, without any padding.
 
     Every text of ``docs`` (doc_id, text) is encoded with ``tokenizer`` (the
@@ -38,6 +40,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, longest: in
     doc_id, start, length, ids (little-endian unsigned 32-bit), doc_tokens,
     sequence_id and offset (0: a sequence holds one piece).
 
+    Every Python worker remembers the ids of up to ``known_words`` words, at about
+    200 bytes each; fewer take less memory and more time.
+
     A null or empty text packs its end id alone. Repeated rows are packed each
     on their own, and other columns are ignored.
     """
@@ -47,7 +52,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, longest: in
     end = np.array([end_id], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = text_encoder(tokenizer), TaskContext.get().partitionId()
+        encoder, part = text_encoder(tokenizer, known_words), TaskContext.get().partitionId()
         placed: dict[int, int] = {}
         for batch in batches:
             for i in range(0, batch.num_rows, 500):

@@ -86,6 +86,6 @@ class TextEncoder:
 
 
 @functools.lru_cache(maxsize=2)
-def text_encoder(content: str) -> TextEncoder:
+def text_encoder(content: str, max_words: int = 1_000_000) -> TextEncoder:
     """The worker's encoder for a tokenizer, kept between tasks."""
-    return TextEncoder(content)
+    return TextEncoder(content, max_words)
