@@ -6,6 +6,7 @@ import zlib
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -13,7 +14,7 @@ from netgauge.llm import queries
 from netgauge.llm.chat import format_conversations, parse_conversations, unescaped
 from netgauge.llm.copies import exact_copies
 from netgauge.llm.mixing import flight, mix_sources, source_targets
-from netgauge.llm.near_copies import dart_signatures, near_copies, weighted_shingles
+from netgauge.llm.near_copies import _pairs_across, _shingle_sets, dart_signatures, near_copies, weighted_jaccard, weighted_shingles
 from netgauge.llm.packing import pack_documents, piece_lengths
 from netgauge.llm.page_text import content_side, extract_main_text, main_text
 from netgauge.llm.sharding import assign_shards
@@ -162,7 +163,16 @@ def test_near_copies_against_all_pairs(spark, docs, nothing):
                 changed[at] = "edited"
             rows.append((number, " ".join(changed)))
             number += 1
-    sets = [{tuple(t.split()[i : i + 5]) for i in range(116)} for _, t in rows]
+    # Sixty groups share most of their text, so that they fall into the same bands without being near copies.
+    shared = prose(175, 7).split()
+    for family in range(60):
+        ending = prose(25, 500 + family).split()
+        for at in (0, 60, 120):
+            changed = shared + ending
+            changed[at] = f"edited{family if at else ''}"
+            rows.append((number, " ".join(changed)))
+            number += 1
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for _, t in rows]
     root = list(range(len(rows)))
     for a in range(len(rows)):
         for b in range(a):
@@ -177,6 +187,30 @@ def test_near_copies_against_all_pairs(spark, docs, nothing):
     assert near_copies(nothing).count() == 0
 
 
+def test_no_similar_pair_across_groups_is_missed(spark):
+    rng, texts = np.random.default_rng(6), []
+    original = prose(150, 3).split()
+    for edits in range(60):
+        changed = list(original)
+        for at in rng.choice(150, edits // 6, replace=False):
+            changed[at] = f"edited{rng.integers(4)}"
+        texts.append(" ".join(changed[: 150 - edits // 3]))
+    batch = pa.RecordBatch.from_pydict({"row": list(range(60)), "text": texts})
+    sets = [r for part in _shingle_sets(iter([batch])) for r in part.to_pylist()]
+    root = [int(r) for r in rng.choice(4, 60, p=(0.7, 0.1, 0.1, 0.1))]
+    near = {
+        (a, b)
+        for b in range(60)
+        for a in range(b)
+        if root[a] != root[b]
+        and weighted_jaccard(*(sets[i][c] for i in (a, b) for c in ("shingles", "weights"))) >= 0.8
+    }
+    rows = [(r["row"], root[r["row"]], r["shingles"], r["weights"]) for r in sets]
+    grouped = spark.createDataFrame(rows, "row long, root long, shingles binary, weights binary")
+    found = {tuple(r) for r in _pairs_across(grouped, 0.8).collect()}
+    assert near and near <= found and all(root[a] != root[b] for a, b in found)
+
+
 def test_shingles_stay_within_their_text():
     owner, shingle, weight = weighted_shingles(["a b c d e f", "a b c d e", "a b", "", "x x x x x x x"])
     assert np.bincount(owner, minlength=5).tolist() == [2, 1, 1, 0, 1]
