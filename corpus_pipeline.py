@@ -64,7 +64,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences of power-of-two length with their token ids."""
     # Workers live on between stages, so what they remember adds to the other stages' memory.
-    return pack_documents(docs, tokenizer_json(), known_words=200_000)
+    return pack_documents(docs, tokenizer_json(), known_words=50_000)
 
 
 STAGES = [

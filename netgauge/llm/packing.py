@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from netgauge.llm.tables import ship_package, stored
 from netgauge.llm.tokens import text_encoder
+from netgauge.llm.words import text_groups
 
 _ARROW_SCHEMA = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
@@ -55,10 +56,9 @@ def pack_documents(
         encoder, part = text_encoder(tokenizer, known_words), TaskContext.get().partitionId()
         placed: dict[int, int] = {}
         for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                rows = batch.slice(i, 500)
+            for rows, texts in text_groups(batch, "text"):
                 columns = [[] for _ in _ARROW_SCHEMA]
-                for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoder.encode(rows["text"].to_pylist())):
+                for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoder.encode(texts)):
                     ids += end
                     n = len(ids) // 4
                     lengths = piece_lengths(n, longest)
