@@ -12,7 +12,7 @@ from netgauge.llm.mixing import mix_sources
 from netgauge.llm.near_copies import near_copies
 from netgauge.llm.packing import pack_documents
 from netgauge.llm.queries import held_out
-from netgauge.llm.tables import read_corpus, stored, text_key
+from netgauge.llm.tables import read_corpus, small_batches, stored, text_key
 from netgauge.llm.tokens import tokenizer_json
 from netgauge.llm.toxicity import score_toxicity, train_toxicity
 from netgauge.operators.joins import broadcast_if_small
@@ -64,7 +64,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences of power-of-two length with their token ids."""
     # Workers live on between stages, so what they remember adds to the other stages' memory.
-    return pack_documents(docs, tokenizer_json(), known_words=50_000)
+    return pack_documents(docs, tokenizer_json(), known_words=200_000)
 
 
 STAGES = [
@@ -82,6 +82,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         path = os.path.join(folder, f"stage-{number}")
-        stage(spark, docs, sf_dir).write.parquet(path)
+        with small_batches(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
