@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -55,7 +56,8 @@ class TextEncoder:
         if not self.by_word:
             return [np.array(ids, "<u4").tobytes() for ids in self._encode(texts)]
         if len(self.known) > self.max_words:
-            self.known.clear()
+            # Frequent words are met early, so the first half is the one worth keeping.
+            self.known = dict(islice(self.known.items(), self.max_words // 2))
         words = [t.split() if not _UNUSUAL(t) else _WORDS(t) for t in texts]
         found = [list(map(self.known.get, w)) for w in words]
         self._learn({w for ws, ids in zip(words, found) if None in ids for w, i in zip(ws, ids) if i is None})

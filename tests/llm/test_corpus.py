@@ -66,6 +66,13 @@ def test_encoder_equals_whole_text_encoding(texts):
         assert encoder.encode([t for _, t in texts]) == [ids_of(t) for _, t in texts]
 
 
+def test_encoder_forgets_words_without_changing_ids():
+    texts = [" ".join(f"word{'abcdefghij'[j % 10]}{'klmnopqrst'[i % 10]} again." for j in range(9)) for i in range(30)]
+    encoder, plain = TextEncoder(tokenizer_json(), max_words=20), TextEncoder(tokenizer_json())
+    assert [encoder.encode([t])[0] for t in texts] == plain.encode(texts)
+    assert len(encoder.known) < len(plain.known)
+
+
 def test_pieces_rebuild_every_document(docs, texts, nothing):
     packed = pack_documents(docs, tokenizer_json(), longest=256).toPandas()
     assert sorted(packed["sequence_id"]) == list(range(len(packed)))
