@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from netgauge.operators.joins import broadcast_if_small
 from netgauge.functions.timebins import window_start
 from netgauge.schema import (
     BROADCAST_MAC,
@@ -195,3 +196,36 @@ def observed_links(captures: DataFrame) -> DataFrame:
             F.max("ts_ns").alias("last_ns"),
         )
     )
+
+
+def link_capacities(inventory: DataFrame) -> DataFrame:
+    """Usable capacity per direction (eth_src, eth_dst) from an inventory of links; a pair's latest usable entry counts."""
+    a, b = F.lower("mac_a"), F.lower("mac_b")
+    latest = (
+        inventory.where("mac_a is not null and mac_b is not null and capacity_bps > 0")
+        .groupBy(F.least(a, b).alias("low"), F.greatest(a, b).alias("high"))
+        .agg(F.max(F.struct("link_id", "capacity_bps"))["capacity_bps"].alias("capacity_bps"))
+    )
+    back = latest.where("low != high").select("high", "low", "capacity_bps")
+    return latest.union(back).toDF("eth_src", "eth_dst", "capacity_bps")
+
+
+def link_utilization(captures: DataFrame, inventory: DataFrame, width_ns: int = THROUGHPUT_WINDOW_NS) -> DataFrame:
+    """Throughput of each link and window as a share of the link's capacity, NULL where that is unknown.
+
+    A packet is captured at both ends of a link, so half of the captured bytes count.
+    """
+    unicast = (F.col("eth_dst") != "ff:ff:ff:ff:ff:ff") & ~F.col("eth_dst").startswith("01:00:5e:")
+    windows = _timed(captures).where(unicast).withColumn("start_ns", window_start("ts_ns", width_ns))
+    used = windows.groupBy("eth_src", "eth_dst", "start_ns").agg(_bytes().alias("total_bytes"))
+    bits = F.col("total_bytes") / 2 * 8 / (width_ns / 1e9)
+    return used.join(broadcast_if_small(link_capacities(inventory)), ["eth_src", "eth_dst"], "left").select(
+        "eth_src",
+        "eth_dst",
+        "start_ns",
+        (F.col("start_ns") + F.lit(width_ns)).alias("end_ns"),
+        "total_bytes",
+        bits.alias("bits_per_s"),
+        "capacity_bps",
+        (bits / F.col("capacity_bps")).alias("utilization"),
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from netgauge.operators import throughput as tp
@@ -152,3 +154,22 @@ SELECT eth_src, eth_dst, count(*) AS captures, CAST(coalesce(sum(length), 0) AS
 FROM captures WHERE eth_dst <> 'ff:ff:ff:ff:ff:ff' AND NOT starts_with(eth_dst, '01:00:5e:')
 GROUP BY 1, 2
 """
+
+
+def link_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Throughput of each link in every 500 ms window as a share of its capacity, to find saturated hops."""
+    inventory = spark.read.parquet(os.path.join(data_dir, "link_capacity.parquet"))
+    return tp.link_utilization(captures(spark, data_dir), inventory)
+
+
+LINK_UTILIZATION_SQL = TYPED_CAPTURES_SQL + """
+SELECT c.*, total_bytes / 2 * 8 / 0.5 AS bits_per_s, l.capacity_bps,
+       total_bytes / 2 * 8 / 0.5 / l.capacity_bps AS utilization
+FROM (SELECT eth_src, eth_dst, ts_ns - ts_ns % 500000000 AS start_ns, ts_ns - ts_ns % 500000000 + 500000000 AS end_ns,
+             CAST(coalesce(sum(length), 0) AS BIGINT) AS total_bytes
+      FROM captures WHERE eth_dst <> 'ff:ff:ff:ff:ff:ff' AND eth_dst NOT LIKE '01:00:5e:%' GROUP BY 1, 2, 3, 4) c
+LEFT JOIN (SELECT least(lower(mac_a), lower(mac_b)) AS low, greatest(lower(mac_a), lower(mac_b)) AS high,
+                  arg_max(capacity_bps, link_id) AS capacity_bps
+           FROM link_capacity WHERE mac_a IS NOT NULL AND mac_b IS NOT NULL AND capacity_bps > 0 GROUP BY 1, 2) l
+  ON l.low = least(eth_src, eth_dst) AND l.high = greatest(eth_src, eth_dst) AND eth_src IS NOT NULL
+"""
