@@ -10,7 +10,7 @@ import pytest
 
 import netgauge.plans
 
-TABLES = ("capture_log", "flow_catalog", "delay_history", "jitter_history", "keyed_writes")
+TABLES = ("capture_log", "flow_catalog", "delay_history", "jitter_history", "keyed_writes", "link_capacity")
 
 
 def _jobs_with_sql():
