@@ -28,9 +28,10 @@ _INLINE = frozenset(
 _SPACED = frozenset("br td th".split())
 _BOILERPLATE_TAGS = frozenset("nav header footer aside form menu dialog button fieldset".split())
 _CONTENT_TAGS = frozenset(["article", "main"])
+_WHOLE_PAGE = frozenset(["html", "body"])
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|"
+    r"(?<!\bhas)(?<!\bwith)(?<!\bno)(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|"
     r"header|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|"
     r"repl(?:y|ies)|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
@@ -39,6 +40,8 @@ _CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|sto
 
 # Log-odds of content: for every block, per ln(1 + words), for a text all of links, inside content, inside boilerplate.
 _BASE, _WORDS, _LINKS, _INSIDE_CONTENT, _INSIDE_BOILERPLATE = -1.5, 0.5, -3.0, 4.0, -8.0
+# Text within some number of wrappers may be the article from this part of the most text within any number on.
+_FAIR_PART = 0.2
 # Cost of separating blocks that follow each other, and blocks that follow each other in one parent element.
 _NEXT, _SIBLING = 0.2, 0.4
 
@@ -53,19 +56,32 @@ class Block:
 
 
 def page_blocks(page: str) -> list[Block]:
-    """The blocks of a page in page order, character references decoded and white space collapsed."""
+    """The blocks of a page in page order, character references decoded and white space collapsed.
+
+    An article or main element ends the boilerplate marks around it, and a form
+    is no mark by itself: both may wrap the whole page. Blocks under more such
+    wrappers than the page's text are boilerplate, as teasers in a sidebar are.
+    """
     blocks, parts, linked = [], [], 0
-    # Open elements: name, number, inside content, inside boilerplate.
-    stack, number, at, links = [("", 0, False, False)], 0, 0, 0
+    # Open elements: name, number, inside content, inside boilerplate, wrappers around it.
+    stack, number, at, links = [("", 0, False, False, 0)], 0, 0, 0
+    wrapped: list[tuple[Block, int]] = []
+    words_within: dict[int, int] = {0: 0}
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            _, _, content, boilerplate = stack[-1]
+            _, _, content, boilerplate, wrappers = stack[-1]
             parent = next((n for name, n, *_ in reversed(stack) if name not in _INLINE and name != "p"), 0)
-            odds = _BASE + _WORDS * math.log(1 + text.count(" ") + 1) + _LINKS * min(1.0, linked / len(text))
-            blocks.append(Block(text, odds + _INSIDE_CONTENT * content + _INSIDE_BOILERPLATE * boilerplate, parent))
+            words = text.count(" ") + 1
+            odds = _BASE + _WORDS * math.log(1 + words) + _LINKS * min(1.0, linked / len(text))
+            odds += _INSIDE_CONTENT * content + _INSIDE_BOILERPLATE * boilerplate
+            blocks.append(Block(text, odds, parent))
+            if not boilerplate:
+                wrapped.append((blocks[-1], wrappers))
+                if odds > 0:
+                    words_within[wrappers] = words_within.get(wrappers, 0) + words
         parts.clear()
         linked = 0
 
@@ -90,15 +106,25 @@ def page_blocks(page: str) -> list[Block]:
         elif name not in _VOID and not token[4].endswith("/"):
             number += 1
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(token[4])) if "=" in token[4] else ""
-            _, _, content, boilerplate = stack[-1]
-            stack.append((
-                name, number,
-                content or name in _CONTENT_TAGS or bool(names and _CONTENT_NAMES.search(names)),
-                boilerplate or name in _BOILERPLATE_TAGS or bool(names and _BOILERPLATE_NAMES.search(names)),
-            ))
+            _, _, content, boilerplate, wrappers = stack[-1]
+            if name not in _WHOLE_PAGE:
+                named_content = bool(names and _CONTENT_NAMES.search(names))
+                marked = name in _BOILERPLATE_TAGS or bool(names and _BOILERPLATE_NAMES.search(names))
+                if name in _CONTENT_TAGS:
+                    wrappers, boilerplate = wrappers + boilerplate, False
+                    marked = marked and name == "article" and not named_content
+                elif name == "form" and not boilerplate:
+                    wrappers, marked = wrappers + 1, False
+                content = content or name in _CONTENT_TAGS or named_content
+                boilerplate = boilerplate or marked
+            stack.append((name, number, content, boilerplate, wrappers))
             links += name == "a"
     parts.append(page[at:])
     close_block()
+    # The fewest wrappers that hold a fair part of the text.
+    usual = min(n for n, words in words_within.items() if words >= _FAIR_PART * max(words_within.values()))
+    for block, wrappers in wrapped:
+        block.odds += _INSIDE_BOILERPLATE * (wrappers > usual)
     return blocks
 
 

@@ -280,6 +280,22 @@ def test_main_text_of_a_made_up_page(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_marks_around_the_article_do_not_hide_it():
+    text, other = prose(100, 1), prose(30, 2)
+    menu, comments = "<nav>Home</nav>", f"<div id=comments><article>{other}</article></div>"
+    for page in (
+        f'<body class="single has-sidebar">{menu}<p>{text}</p><div class=sidebar>{other}</div></body>',
+        f'<body class="right-sidebar">{menu}<article><p>{text}</p></article>{comments}</body>',
+        f"<body><form action=/>{menu}<div><p>{text}</p></div><footer>{other}</footer></form></body>",
+        f"<body><form action=/>{menu}<article><p>{text}</p></article>{comments}</form></body>",
+        f'<div class="right-sidebar">{menu}<main><p>{text}</p></main><aside>{other}</aside></div>',
+        f'<main><div class="row right-sidebar"><article><p>{text}</p></article><aside>{other}</aside></div></main>',
+        f"<article><p>{text}</p></article><form>{other}</form><div class=sidebar><article>{other}</article></div>",
+        f"<div><p>{text}</p></div>{comments}",
+    ):
+        assert main_text(page) == text, page
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = np.random.default_rng(1)
     for _ in range(50):
