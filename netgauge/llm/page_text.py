@@ -20,6 +20,8 @@ _TOKEN = re.compile(
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?a-z][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
+# A slash at the end of an unquoted value, as in <a href=/>, does not close the element.
+_SLASH_IN_VALUE = re.compile(r"=\s*[^\s\"']*/\Z")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
@@ -29,6 +31,9 @@ _SPACED = frozenset("br td th".split())
 _BOILERPLATE_TAGS = frozenset("nav header footer aside form menu dialog button fieldset".split())
 _CONTENT_TAGS = frozenset(["article", "main"])
 _WHOLE_PAGE = frozenset(["html", "body"])
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_LISTS = frozenset("ul ol dl li dt dd".split())
+_WITHIN = _INLINE | _HEADINGS | _LISTS | {"p"}
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _BOILERPLATE_NAMES = re.compile(
     r"(?<!\bhas)(?<!\bwith)(?<!\bno)(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|"
@@ -44,15 +49,21 @@ _BASE, _WORDS, _LINKS, _INSIDE_CONTENT, _INSIDE_BOILERPLATE = -1.5, 0.5, -3.0, 4
 _FAIR_PART = 0.2
 # Cost of separating blocks that follow each other, and blocks that follow each other in one parent element.
 _NEXT, _SIBLING = 0.2, 0.4
+# Headings and list items are short by nature: least log-odds of each, and their further cost of separation from siblings.
+_HEADING, _ITEM, _BELONGS = 0.3, 0.0, 0.2
 
 
 class Block:
-    """A run of text between block-level tags: its text, log-odds of being content, and parent element."""
+    """A run of text between block-level tags: its text, log-odds of being content, and parent element.
 
-    __slots__ = ("text", "odds", "parent")
+    ``linked`` says that it is mostly links, ``heading`` and ``item`` what holds it.
+    """
+
+    __slots__ = ("text", "odds", "parent", "linked", "heading", "item")
 
-    def __init__(self, text: str, odds: float, parent: int):
+    def __init__(self, text: str, odds: float, parent: int, linked: bool = False, heading: bool = False, item: bool = False):
         self.text, self.odds, self.parent = text, odds, parent
+        self.linked, self.heading, self.item = linked, heading, item
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -73,11 +84,15 @@ def page_blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             _, _, content, boilerplate, wrappers = stack[-1]
-            parent = next((n for name, n, *_ in reversed(stack) if name not in _INLINE and name != "p"), 0)
+            holder, parent = next(((name, n) for name, n, *_ in reversed(stack) if name not in _INLINE and name != "p"), ("", 0))
+            is_linked, heading, item = 2 * linked > len(text), holder in _HEADINGS, holder in _LISTS
+            if (heading or item) and not is_linked:
+                # Siblings of the paragraphs around the heading or list.
+                parent = next((n for name, n, *_ in reversed(stack) if name not in _WITHIN), 0)
             words = text.count(" ") + 1
             odds = _BASE + _WORDS * math.log(1 + words) + _LINKS * min(1.0, linked / len(text))
             odds += _INSIDE_CONTENT * content + _INSIDE_BOILERPLATE * boilerplate
-            blocks.append(Block(text, odds, parent))
+            blocks.append(Block(text, odds, parent, is_linked, heading, item))
             if not boilerplate:
                 wrapped.append((blocks[-1], wrappers))
                 if odds > 0:
@@ -103,7 +118,7 @@ def page_blocks(page: str) -> list[Block]:
                 while stack.pop()[0] != name:
                     pass
                 links = sum(open_[0] == "a" for open_ in stack)
-        elif name not in _VOID and not token[4].endswith("/"):
+        elif name not in _VOID and not (token[4].endswith("/") and not _SLASH_IN_VALUE.search(token[4])):
             number += 1
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(token[4])) if "=" in token[4] else ""
             _, _, content, boilerplate, wrappers = stack[-1]
@@ -125,6 +140,17 @@ def page_blocks(page: str) -> list[Block]:
     usual = min(n for n, words in words_within.items() if words >= _FAIR_PART * max(words_within.values()))
     for block, wrappers in wrapped:
         block.odds += _INSIDE_BOILERPLATE * (wrappers > usual)
+    # A heading goes with what is below it, so one above links or above nothing gets no help.
+    text_below = False
+    for block, wrappers in reversed(wrapped):
+        if wrappers > usual:
+            continue
+        if block.heading and text_below and not block.linked:
+            block.odds = max(block.odds, _HEADING)
+        elif block.item and not block.linked:
+            block.odds = max(block.odds, _ITEM)
+        if not block.heading:
+            text_below = not block.linked
     return blocks
 
 
@@ -176,7 +202,9 @@ def main_text(page: str | None) -> str:
         if i:
             edges[i - 1, i] = _NEXT
         if (sibling := last_of.get(block.parent)) is not None:
-            edges[sibling, i] = edges.get((sibling, i), 0.0) + _SIBLING
+            other = blocks[sibling]
+            belongs = (block.item or other.item or other.heading) and not (block.linked or other.linked)
+            edges[sibling, i] = edges.get((sibling, i), 0.0) + _SIBLING + _BELONGS * belongs
         last_of[block.parent] = i
     sides = content_side([b.odds for b in blocks], edges)
     return "\n".join(b.text for b, content in zip(blocks, sides) if content)

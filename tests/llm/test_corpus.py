@@ -296,6 +296,15 @@ def test_marks_around_the_article_do_not_hide_it():
         assert main_text(page) == text, page
 
 
+def test_short_headings_and_items_stay_with_their_text():
+    first, second = prose(100, 1), prose(100, 2)
+    menu = "<ul><li><a href=/>Home</a><li><a href=/b>About us</a></ul>"
+    page = f"""{menu}<div><h1>Harbor</h1><p>{first}</p><h2>A short heading</h2><p>{second}</p>
+      <ul><li>One stone</li><li>Amber</li></ul></div><h3>Read more</h3>{menu}<div>Imprint</div>"""
+    assert main_text(page).split("\n") == ["Harbor", first, "A short heading", second, "One stone", "Amber"]
+    assert main_text(f"<h3>Pages</h3>{menu}") == ""
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = np.random.default_rng(1)
     for _ in range(50):
