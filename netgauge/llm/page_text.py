@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 
 from netgauge.llm.tables import ship_package
 
-# Elements whose content is never shown as text.
-_HIDDEN = "script style title noscript template svg math textarea select iframe object canvas"
+# Elements whose content is never shown as text. Annotations repeat a formula in another notation.
+_HIDDEN = "script style title noscript template svg textarea select iframe object canvas annotation annotation-xml"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({'|'.join(_HIDDEN.split())})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?![\w:-])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    rf"|<({'|'.join(_HIDDEN.split())})(?![\w:-])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?a-z][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
@@ -25,9 +26,11 @@ _SLASH_IN_VALUE = re.compile(r"=\s*[^\s\"']*/\Z")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
-    "strong sub sup time tt u var wbr br td th".split()
+    "strong sub sup time tt u var wbr br td th "
+    "math maction menclose merror mfrac mi mlabeledtr mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms "
+    "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
 )
-_SPACED = frozenset("br td th".split())
+_SPACED = frozenset("br td th mspace mtd".split())
 _BOILERPLATE_TAGS = frozenset("nav header footer aside form menu dialog button fieldset".split())
 _CONTENT_TAGS = frozenset(["article", "main"])
 _WHOLE_PAGE = frozenset(["html", "body"])

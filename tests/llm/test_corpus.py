@@ -305,6 +305,13 @@ def test_short_headings_and_items_stay_with_their_text():
     assert main_text(f"<h3>Pages</h3>{menu}") == ""
 
 
+def test_formulas_stay_and_closed_drawings_take_nothing():
+    page = """<article><p>Here <math display="block"><semantics><mrow><mi>a</mi><mo>=</mo><mn>2</mn></mrow>
+      <annotation encoding="application/x-tex">a=2</annotation></semantics></math> holds.</p>
+      <p>Icon <svg class="x"/>one, <svg><text>no</text></svg>two <math/>three.</p><p>Last.</p></article>"""
+    assert main_text(page) == "Here a=2 holds.\nIcon one, two three.\nLast."
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = np.random.default_rng(1)
     for _ in range(50):
