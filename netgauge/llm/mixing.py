@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from netgauge.llm.tables import ship_package, stored, text_key
 
 _DECIDED = 1e-9
+# So many of the shortest undecided documents are decided by trying all choices.
+_SHORTEST = 14
 
 
 def source_targets(sizes: dict[str | None, int], weights: tuple[float, ...], share: float, most: float) -> dict:
@@ -66,31 +68,89 @@ def flight(sizes: np.ndarray, chances: np.ndarray, rng: np.random.Generator) ->
     return np.where(out <= _DECIDED, 0.0, np.where(out >= 1 - _DECIDED, 1.0, out))
 
 
-def landing(sizes: np.ndarray, chances: np.ndarray) -> np.ndarray:
-    """The last few undecided documents, decided so that their size and number come nearest to the expected values."""
+def longest_first(sizes: np.ndarray, words: float, total: float, draws: np.ndarray) -> tuple[np.ndarray, float, float]:
+    """Decisions for the longest documents, and the words to take of the others and their size.
+
+    ``words`` are to be taken of ``total``. A document is drawn with the chance
+    that all have by then, unless the others could not make up for the outcome;
+    then the outcome that comes nearest to ``words`` is taken.
+    """
+    taken = np.zeros(len(sizes))
+    for i, (size, draw) in enumerate(zip(sizes.astype(float).tolist(), draws.tolist())):
+        rest = total - size
+        above, below = max(0.0, size - words), max(0.0, words - rest)
+        take = draw * total < words if above == below == 0 else above < below
+        taken[i] = take
+        words, total = min(max(words - size * take, 0.0), rest), rest
+    return taken, words, total
+
+
+def landing(sizes: np.ndarray, chances: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Undecided documents, sorted by falling size, decided so that their size comes nearest to the expected one.
+
+    All but the shortest are drawn one by one. Of the shortest, the choice is
+    taken that also comes near the expected number of documents.
+    """
     out = chances.copy()
     open_ = np.flatnonzero((out > 0) & (out < 1))
     if len(open_):
-        choices = (np.arange(1 << len(open_))[:, None] >> np.arange(len(open_))) & 1
-        words = np.abs(choices @ sizes[open_] - out[open_] @ sizes[open_]) / max(1.0, float(sizes[open_].mean()))
-        out[open_] = choices[int(np.argmin(words + 0.01 * np.abs(choices.sum(axis=1) - out[open_].sum())))]
+        number, words = out[open_].sum(), float(out[open_] @ sizes[open_])
+        long, short = open_[:-_SHORTEST], open_[-_SHORTEST:]
+        out[long], words, _ = longest_first(sizes[long], words, float(sizes[open_].sum()), rng.random(len(long)))
+        choices = (np.arange(1 << len(short))[:, None] >> np.arange(len(short))) & 1
+        off = np.abs(choices @ sizes[short] - words) / max(1.0, float(sizes[short].mean()))
+        number -= out[long].sum()
+        out[short] = choices[int(np.argmin(off + 0.01 * np.abs(choices.sum(axis=1) - number)))]
     return out
 
 
-def _flown(rows: pd.DataFrame, last: bool) -> pd.DataFrame:
-    """One group's documents after the flight, long ones decided first.
+def _flown(rows: pd.DataFrame) -> pd.DataFrame:
+    """One group's documents after the flight, and after the landing where a source is in one group.
 
-    Once a source is in one group, fourteen of its shorter documents sit out the
-    flight: with them the landing has enough choices to meet the target closely.
+    Some of the shorter documents sit out the flight. In the landing they make up
+    for the long ones, which the flight leaves undecided, so together they are
+    several times as long as the longest document.
     """
     rows = rows.sort_values(["size", "draw"], ascending=[False, True], ignore_index=True)
     sizes, chances, n = rows["size"].to_numpy(), rows["chance"].to_numpy().copy(), len(rows)
-    waiting = np.unique(np.linspace(n // 4, n - 1, 14).astype(int)) if last else np.array([], int)
-    flying = np.setdiff1d(np.arange(n), waiting)
+    last = rows["groups"].iloc[0] == 1
+    needed = 4 * sizes[0] / max(1.0, sizes[n // 4 :].mean()) if last else n / 100
+    waiting = np.unique(np.linspace(n // 4, n - 1, int(min(max(14, needed), n))).astype(int))
+    flying = np.setdiff1d(np.arange(n), waiting) if needed < n - n // 4 else np.array([], int)
+    rng = np.random.default_rng(abs(int(rows["draw"].iloc[0])))
     if len(flying):
-        seed = abs(int(rows["draw"].iloc[0]))
-        chances[flying] = flight(sizes[flying], chances[flying], np.random.default_rng(seed))
-    return rows.assign(chance=landing(sizes, chances) if last else chances)
+        chances[flying] = flight(sizes[flying], chances[flying], rng)
+    return rows.assign(chance=landing(sizes, chances, rng) if last else chances)
+
+
+def _without_longest(docs: DataFrame, plan: list[tuple], group_rows: int) -> tuple[DataFrame, DataFrame]:
+    """``docs`` without the longest of each source of several groups, their chances adjusted, and those longest, decided.
+
+    Longest are documents of more than a thousandth of their source's words, and
+    of more than twenty times its mean: at most a thousand of a source.
+    """
+    spark = docs.sparkSession
+    limits = [(s, size / min(1000, n / 20)) for s, size, *_, n in plan if n > group_rows]
+    limited = spark.createDataFrame(limits, "of string, most double")
+    found = docs.join(F.broadcast(limited), F.col("source").eqNullSafe(F.col("of"))).filter("size > most").select(docs.columns)
+    longest = found.toPandas().sort_values(["size", "draw"], ascending=[False, True]) if limits else pd.DataFrame()
+    decisions, chances = [], []
+    for source, size, _, _, chance, _ in plan:
+        own = longest[longest["source"].isna() if source is None else longest["source"] == source] if len(longest) else longest
+        if len(own):
+            draws = np.array([np.random.default_rng(abs(int(d))).random() for d in own["draw"]])
+            taken, words, total = longest_first(own["size"].to_numpy(), chance * size, float(size), draws)
+            chances.append((source, words / total if total else 0.0))
+            decisions += zip(own["row"].tolist(), taken.tolist())
+    decided = spark.createDataFrame(decisions, "of_row long, decision double")
+    changed = spark.createDataFrame(chances, "of string, changed double")
+    rest = docs.join(F.broadcast(decided), F.col("row") == F.col("of_row"), "left_anti").join(
+        F.broadcast(changed), F.col("source").eqNullSafe(F.col("of")), "left"
+    )
+    return (
+        rest.withColumn("chance", F.coalesce("changed", "chance")).select(docs.columns),
+        docs.join(F.broadcast(decided), F.col("row") == F.col("of_row")).withColumn("chance", F.col("decision")).select(docs.columns),
+    )
 
 
 def mix_sources(
@@ -104,6 +164,8 @@ def mix_sources(
     again. The cube method turns chances into decisions while words and number
     of documents keep their expected totals: first in groups of about
     ``group_rows`` documents, then among the few left undecided by all groups.
+    In a source of several groups, documents that no group could make up for are
+    decided before, and the chances of all others take up the difference.
 
     ``docs`` has doc_id, text and source. Returns doc_id, source, size,
     source_size, target, copies and text_key. Draws are hashes of the documents, so reruns
@@ -139,7 +201,8 @@ def mix_sources(
     current = sized.join(F.broadcast(planned), sized["source"].eqNullSafe(planned["source"])).select(
         "row", sized["source"], "size", "draw", "chance"
     )
-    left, level, decided = {source: n for source, *_, n in plan}, 0, None
+    current, decided = _without_longest(current, plan, group_rows)
+    left, level = {source: n for source, *_, n in plan}, 0
     while True:
         groups = {s: max(1, -(-n // group_rows)) for s, n in left.items()}
         last = all(n == 1 for n in groups.values())
@@ -149,13 +212,13 @@ def mix_sources(
         )
         flown = stored(
             grouped.groupBy("source", "part").applyInPandas(
-                lambda rows: _flown(rows, last)[["row", "source", "size", "draw", "chance"]], schema
+                lambda rows: _flown(rows)[["row", "source", "size", "draw", "chance"]], schema
             ),
             "flight",
         )
         open_ = F.col("chance").between(1e-300, 1 - 1e-15) & (F.col("chance") < 1)
         done = flown.filter(~open_)
-        decided = done if decided is None else decided.unionByName(done)
+        decided = decided.unionByName(done)
         if last:
             break
         current, level = flown.filter(open_), level + 1

@@ -241,6 +241,17 @@ def test_mix_targets_and_flight(spark, docs, nothing):
     assert mix_sources(docs).count() == docs.count() and mix_sources(nothing).count() == 0
 
 
+def test_one_very_long_document_does_not_miss_the_target(spark):
+    sizes = {"a": [20_000] + [100 + i % 500 for i in range(499)], "b": [90_000] + [50 + i % 300 for i in range(1500)], "c": [7] * 40}
+    rows = [(i, "w " * n, s) for s, own in sizes.items() for i, n in enumerate(own)]
+    many = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for weights in ((3, 1, 2), (1, 1, 1), (2, 3, 1)):
+        mixed = mix_sources(many, weights=weights, share=0.7, group_rows=600).toPandas()
+        assert len(mixed) == len(rows)
+        off = (mixed["size"] * mixed["copies"]).groupby(mixed["source"]).sum() - mixed.groupby("source")["target"].first()
+        assert (off.abs() < mixed.groupby("source")["size"].min()).all()
+
+
 def test_toxicity_learns_made_up_insults(spark, nothing):
     rows = [(i, prose(30, i) + (f" {('blarg', 'Zonk!')[i % 2]} " if i % 5 == 0 else " ") + prose(30, 9999 + i), "en") for i in range(1500)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
