@@ -5,13 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from netgauge.llm.tables import ship_package
+from netgauge.llm.tables import ship_package, stored
 from netgauge.llm.words import mixed, text_groups, word_hashes
+from netgauge.operators.joins import broadcast_if_small
+
+# Bins of the scores' log-odds for each unit.
+_BINS = 50
 
 
 class ConvolutionalClassifier:
@@ -113,37 +118,46 @@ class ConvolutionalClassifier:
         self.bias -= np.float32(rate * error.sum())
 
 
-def _best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The score from which on rejecting gives the best F1; 0.5 when the labels cannot tell."""
-    if labels.sum() < 5 or labels.sum() == len(labels):
+def _best_threshold(bins: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> float:
+    """The score from which on rejecting gives the best F1; 0.5 when the labels cannot tell.
+
+    ``toxic`` and ``clean`` count the texts of each bin of log-odds.
+    """
+    if toxic.sum() < 5 or not clean.sum():
         return 0.5
-    order = np.argsort(-scores)
-    hits = np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(order) + 1) + labels.sum())
-    best = int(np.argmax(f1))
-    below = scores[order[best + 1]] if best + 1 < len(order) else 0.0
-    return float((scores[order[best]] + below) / 2)
+    order = np.argsort(-bins)
+    bins, hits, taken = bins[order], np.cumsum(toxic[order]), np.cumsum((toxic + clean)[order])
+    best = int(np.argmax(2 * hits / (taken + toxic.sum())))
+    below = _score_at(bins[best + 1] + 1) if best + 1 < len(bins) else 0.0
+    return float((_score_at(bins[best]) + below) / 2)
+
+
+def _score_at(edge: float) -> float:
+    """The score at the lower edge of a bin."""
+    return 1 / (1 + np.exp(-edge / _BINS))
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 6_000, max_bytes: int = 100_000
+    docs: DataFrame, labels: DataFrame, max_rows: int = 4_800, max_bytes: int = 100_000
 ) -> tuple[ConvolutionalClassifier, dict[str | None, float]]:
     """A classifier and, by language, the score from which on a text counts as toxic.
 
-    ``docs`` has doc_id, text and lang, ``labels`` doc_id and toxic (0 or 1).
-    At most ``max_rows`` labelled texts of at most ``max_bytes`` each are used:
-    four fifths to train, the rest to place the thresholds. Languages with few
-    toxic rows there take the threshold of all languages, kept under None. Rows
-    without a label or text are left out; without any labelled rows of both
-    classes nothing is learnt and every score stays low.
+    ``docs`` has doc_id, text and lang, ``labels`` doc_id and toxic (0 or 1). The
+    classifier learns from at most ``max_rows`` labelled texts of at most
+    ``max_bytes`` each, out of four fifths of the labels. All other labelled
+    texts are scored to place the thresholds. Languages with few toxic texts
+    there take the threshold of all languages, kept under None. Rows without a
+    label or text are left out; without any labelled rows of both classes nothing
+    is learnt and every score stays low.
     """
-    picked = labels.filter("toxic is not null").select("doc_id", "toxic").distinct()
-    picked = picked.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_rows)
+    known = stored(labels.filter("toxic is not null").select("doc_id", "toxic").distinct(), "labels")
+    picked = known.filter(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) != 4)
+    picked = stored(picked.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_rows), "learnt-labels")
+    texts, short = docs.select("doc_id", "text", "lang").filter("text is not null"), F.octet_length("text") <= max_bytes
     rows = (
-        docs.select("doc_id", "text", "lang")
-        .filter(F.octet_length("text") <= max_bytes)
+        texts.filter(short)
         .join(F.broadcast(picked), "doc_id")
-        .select("doc_id", "text", "lang", "toxic")
+        .select("doc_id", "text", "toxic")
         .toArrow()
         .sort_by([("doc_id", "ascending"), ("text", "ascending")])
     )
@@ -152,19 +166,29 @@ def train_toxicity(
     if len(set(truth.tolist())) < 2:
         return model, {None: 0.5}
     read = [word_hashes(rows["text"].slice(i, 500).to_pylist()) for i in range(0, len(rows), 500)]
-    hashes, counts = (np.concatenate(part) for part in zip(*read))
-    check = np.arange(len(rows)) % 5 == 4
-    in_check = np.repeat(check, counts)
-    model.fit(hashes[~in_check], counts[~check], truth[~check])
-    scores, truth, lang = model.scores(hashes[in_check], counts[check]), truth[check], np.array(rows["lang"].to_pylist(), object)[check]
+    model.fit(*(np.concatenate(part) for part in zip(*read)), truth)
+
+    learnt = F.broadcast(picked.select("doc_id").distinct().withColumn("learnt", F.lit(True)))
+    others = texts.join(broadcast_if_small(known), "doc_id").join(learnt, "doc_id", "left").filter(F.col("learnt").isNull() | ~short)
+    score = F.least(F.greatest("score", F.lit(1e-12)), F.lit(1 - 1e-12))
+    counts = (
+        score_toxicity(others.select("text", "lang", "toxic"), model)
+        .groupBy("lang", F.floor(F.log(score / (1 - score)) * _BINS).alias("bin"))
+        .agg(F.sum(F.col("toxic").cast("long")).alias("toxic"), F.count("*").alias("n"))
+        .toPandas()
+    )
+
+    def cut(of: pd.DataFrame) -> float:
+        of = of.groupby("bin", as_index=False)[["toxic", "n"]].sum()
+        return _best_threshold(of["bin"].to_numpy(float), of["toxic"].to_numpy(float), (of["n"] - of["toxic"]).to_numpy(float))
+
     # Moved so that 0.5 is the best cut over all languages.
-    best = np.clip(_best_threshold(scores, truth), 1e-6, 1 - 1e-6)
+    best = float(np.clip(cut(counts), 1e-6, 1 - 1e-6))
     model.bias -= np.float32(np.log(best / (1 - best)))
-    scores = 1 / (1 + (1 / np.clip(scores, 1e-12, 1) - 1) * best / (1 - best))
     thresholds = {None: 0.5}
-    for name in sorted({x for x in lang if x is not None}):
-        own = lang == name
-        thresholds[name] = _best_threshold(scores[own], truth[own]) if truth[own].sum() >= 20 else thresholds[None]
+    for name, own in counts.groupby("lang"):
+        value = cut(own) if own["toxic"].sum() >= 20 else best
+        thresholds[name] = float(1 / (1 + (1 / max(value, 1e-12) - 1) * best / (1 - best))) if value != best else 0.5
     return model, thresholds
 
 

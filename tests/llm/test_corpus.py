@@ -265,6 +265,18 @@ def test_toxicity_learns_made_up_insults(spark, nothing):
     assert all(0 <= r.score < 0.5 for r in score_toxicity(odd, untrained).collect())
 
 
+def test_all_labels_place_the_thresholds(spark):
+    """Made-up insults; the classifier learns from few of the labelled texts."""
+    rows = [(i, prose(20, i) + (" blarg" if i % 5 == 0 else ""), ("en", "es", "de")[i % 3 if i < 1470 else 2]) for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(1500)], "doc_id long, toxic int")
+    model, thresholds = train_toxicity(docs, labels, max_rows=300)
+    assert set(thresholds) == {None, "de", "en", "es"} and thresholds[None] == 0.5
+    assert all(thresholds[lang] != 0.5 for lang in ("de", "en", "es"))
+    scores = score_toxicity(docs, model).toPandas()
+    assert ((scores["score"] >= scores["lang"].map(thresholds)) == (scores["doc_id"] % 5 == 0)).mean() > 0.97
+
+
 def test_fingerprints(spark, docs, nothing):
     text = "The old harbor is quiet and the lantern of a copper garden fell in the river by the winter stone"
     near, far = text.replace("winter", "summer"), "Silver clouds and a marble forest in the thunder of the night"
