@@ -92,24 +92,24 @@ def dart_signatures(
 
 
 def _signed(batches: Iterator[pa.RecordBatch], bands: int, rows: int) -> Iterator[pa.RecordBatch]:
-    """Per text: its row key, a hash of the whole signature, and one key per band."""
+    """Per text: its row key, a hash of its shingles and their weights, and one key per band."""
     for batch in batches:
         for part, texts in text_groups(batch, "text"):
             n = len(texts)
-            signature = dart_signatures(*weighted_shingles(texts), n, bands * rows).view(np.uint64)
+            owner, shingle, weight = weighted_shingles(texts)
+            signature = dart_signatures(owner, shingle, weight, n, bands * rows).view(np.uint64)
             band_keys = np.zeros((n, bands), np.uint64)
             for j in range(rows):
                 band_keys = mixed(band_keys * np.uint64(3) + signature[:, j * bands : (j + 1) * bands])
             band_keys = mixed(band_keys + np.arange(bands, dtype=np.uint64))
-            whole = np.zeros(n, np.uint64)
-            for j in range(bands):
-                whole = mixed(whole * np.uint64(3) + band_keys[:, j])
+            content = np.zeros(n, np.uint64)
+            np.add.at(content, owner, mixed(shingle + mixed(weight.view(np.uint64))))
             keys = pa.ListArray.from_arrays(
                 pa.array(np.arange(0, (n + 1) * bands, bands, dtype=np.int32)), pa.array(band_keys.view(np.int64).ravel())
             )
             yield pa.RecordBatch.from_arrays(
-                [*part.select(["row", "doc_id"]).columns, pa.array(whole.view(np.int64)), keys],
-                ["row", "doc_id", "signature", "bands"],
+                [*part.select(["row", "doc_id"]).columns, pa.array(content.view(np.int64)), keys],
+                ["row", "doc_id", "content", "bands"],
             )
 
 
@@ -233,7 +233,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, bands: int = 32, rows:
     weighing more. Those that share a band of their signatures are candidates,
     and candidates whose exact weighted Jaccard similarity reaches
     ``similarity`` are linked. Linked texts form one group, also through others.
-    Texts with one signature count as one and are not compared again. Where a
+    Texts with the same shingles and weights count as one. Where a
     large bucket still holds several groups after a comparison with its most
     connected texts, every pair across these groups that can reach
     ``similarity`` is compared too.
@@ -247,14 +247,14 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, bands: int = 32, rows:
     texts = docs.select(text_key().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stored(
         texts.mapInArrow(
-            lambda batches: _signed(batches, bands, rows), "row long, doc_id long, signature long, bands array<long>"
+            lambda batches: _signed(batches, bands, rows), "row long, doc_id long, content long, bands array<long>"
         ).withColumn("number", F.monotonically_increasing_id()),
         "signatures",
     )
-    empty = int(next(_signed(iter([pa.RecordBatch.from_pydict({"row": [0], "doc_id": [0], "text": [""]})]), bands, rows))["signature"][0].as_py())
-    worded = signed.filter(F.col("signature") != empty)
-    # One text stands for all with its signature.
-    alike = stored(worded.groupBy("signature").agg(F.min("row").alias("first"), F.first("bands").alias("bands")), "distinct-signatures")
+    empty = int(next(_signed(iter([pa.RecordBatch.from_pydict({"row": [0], "doc_id": [0], "text": [""]})]), bands, rows))["content"][0].as_py())
+    worded = signed.filter(F.col("content") != empty)
+    # One text stands for all with its shingles and weights.
+    alike = stored(worded.groupBy("content").agg(F.min("row").alias("first"), F.first("bands").alias("bands")), "distinct-contents")
     pairs, large = _candidate_pairs(alike.select(F.col("first").alias("row"), F.explode("bands").alias("key")))
     pairs = stored(pairs, "candidates")
 
@@ -291,11 +291,11 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, bands: int = 32, rows:
         roots = roots.unionByName(alone).distinct().join(merged, "root", "left").select(
             "first", F.coalesce("merged", "root").alias("root")
         )
-    classes = alike.select("signature", "first").join(roots, "first", "left").select(
-        "signature", F.coalesce("root", "first").alias("class")
+    classes = alike.select("content", "first").join(roots, "first", "left").select(
+        "content", F.coalesce("root", "first").alias("class")
     )
     placed = stored(
-        signed.drop("bands").join(stored(classes, "classes"), "signature", "left")
+        signed.drop("bands").join(stored(classes, "classes"), "content", "left")
         .select("number", "row", "doc_id", "class"),
         "classified",
     )

@@ -14,11 +14,12 @@ from netgauge.llm import queries
 from netgauge.llm.chat import format_conversations, parse_conversations, unescaped
 from netgauge.llm.copies import exact_copies
 from netgauge.llm.mixing import flight, mix_sources, source_targets
-from netgauge.llm.near_copies import _pairs_across, _shingle_sets, dart_signatures, near_copies, weighted_jaccard, weighted_shingles
+from netgauge.llm.near_copies import _pairs_across, _shingle_sets, _signed, dart_signatures, near_copies, weighted_jaccard, weighted_shingles
 from netgauge.llm.packing import pack_documents, piece_lengths
 from netgauge.llm.page_text import content_side, extract_main_text, main_text
 from netgauge.llm.sharding import assign_shards
 from netgauge.llm.spot_signatures import compare_versions, likeness, signature_sets
+from netgauge.llm.tables import text_key
 from netgauge.llm.token_store import map_stored_documents, pack_ids, read_token_span, unpack_ids, write_token_store
 from netgauge.llm.tokens import TextEncoder, tokenizer_json
 from netgauge.llm.toxicity import score_toxicity, train_toxicity
@@ -194,6 +195,22 @@ def test_near_copies_against_all_pairs(spark, docs, nothing):
     assert near_copies(nothing).count() == 0
 
 
+def test_texts_of_one_signature_keep_their_own_links(spark):
+    """A text links to another that its twin with the same signature is too far from."""
+    words = prose(1000, 12).split()
+    edited = [" ".join([*words[:at], "edited", *words[at + 1 :]]) for at in range(10, 700, 10)]
+    texts = [" ".join(words), *edited]
+    keys = [r.key for r in spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").orderBy("doc_id").select(text_key().alias("key")).collect()]
+    batch = pa.RecordBatch.from_pydict({"row": keys, "doc_id": list(range(len(texts))), "text": texts})
+    signed = [r for part in _signed(iter([batch]), 32, 5) for r in part.to_pylist()]
+    twins = [r for r in signed[1:] if r["bands"] == signed[0]["bands"] and r["row"] > keys[0]]
+    assert twins and all(r["content"] != signed[0]["content"] for r in twins)
+    twin = texts[twins[0]["doc_id"]]
+    rows = [(1, texts[0]), (2, twin), (3, " ".join(twin.split()[:801]))]
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [r.group_id for r in found.collect()] == [1, 1, 1]
+
+
 def test_no_similar_pair_across_groups_is_missed(spark):
     rng, texts = np.random.default_rng(6), []
     original = prose(150, 3).split()
