@@ -18,6 +18,7 @@ from netgauge.llm.tables import read_corpus
 from netgauge.llm.token_store import map_stored_documents, write_token_store
 from netgauge.llm.tokens import tokenizer_json
 from netgauge.llm.toxicity import score_toxicity, train_toxicity
+from netgauge.llm.url_rules import judge_urls
 from netgauge.session import new_work_dir
 
 
@@ -91,3 +92,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_corpus(spark, data_dir, "documents"), weights=(3, 1, 2), share=1.5).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
+
+
+# Which pages a crawl wants, by host and path; a longer rule overrides a shorter one.
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep every web page by its address."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(read_corpus(spark, data_dir, "pages"), rules)
