@@ -27,9 +27,13 @@ def flow_probe_packets(captures: DataFrame, flows: DataFrame, gap_ns: int = DEFA
 def flow_packet_spans(captures: DataFrame, flows: DataFrame, gap_ns: int = DEFAULT_PACKET_GAP_NS) -> DataFrame:
     """One row per probe packet of a catalogued flow: first and last capture, send and receive time."""
     probes = probe_captures(captures).select(*PACKET_KEY, "ts_ns", "eth_src", "eth_dst")
-    matched = attach_flows(probes, flows).select(*PACKET_KEY, "ts_ns", "is_sent", "is_received")
+    return packet_spans(attach_flows(probes, flows), gap_ns)
+
+
+def packet_spans(flagged: DataFrame, gap_ns: int = DEFAULT_PACKET_GAP_NS) -> DataFrame:
+    """``flow_packet_spans`` from probe captures that already carry ``is_sent`` and ``is_received``."""
     return packet_rollup(
-        matched,
+        flagged.select(*PACKET_KEY, "ts_ns", "is_sent", "is_received"),
         [
             F.max("ts_ns").alias("_last"),
             F.min(F.when(F.col("is_sent"), F.col("ts_ns"))).alias("_sent"),

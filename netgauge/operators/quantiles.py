@@ -39,36 +39,50 @@ def nearest_rank_percentiles(
     non-NULL value give no row. Returns the group columns, ``n_col`` and one
     column per probability.
     """
-    fractions = {name: Fraction(p) for name, p in probs.items()}
-    vals = df.where(F.col(value).isNotNull()).select(*group, F.col(value).alias("_v"))
-    vals = vals.withColumn("_k", null_safe_key(group)).withColumn("_b", log_bucket(F.col("_v")))
-    counts = vals.groupBy("_k", "_b", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    vals = df.where(F.col(value).isNotNull()).select(*group, F.col(value).alias("value"))
+    counts = vals.groupBy(*group, log_bucket(F.col("value")).alias("bucket"), "value").agg(F.count(F.lit(1)).alias("rows"))
+    hist = counts.groupBy(*group, "bucket").agg(F.sum("rows").alias("rows"))
+    return percentiles_of_counts(counts, rank_buckets(hist, group, probs), group, probs, n_col)
+
+
+def rank_buckets(hist: DataFrame, group: Sequence[str], probs: Mapping[str, str | Fraction]) -> DataFrame:
+    """Where each percentile lies: its ``bucket`` and its place in it.
 
-    hist = counts.groupBy("_k", "_b").agg(F.sum("_c").alias("_bc"))
+    ``hist`` counts ``rows`` per group and ``bucket``, as ``log_bucket`` gives it.
+    """
     wk = Window.partitionBy("_k")
-    hist = hist.withColumn(
-        "_cum", F.sum("_bc").over(wk.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ).withColumn("_n", F.sum("_bc").over(wk))
+    hist = hist.withColumn("_k", null_safe_key(group)).withColumn(
+        "_cum", F.sum("rows").over(wk.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ).withColumn("_n", F.sum("rows").over(wk))
+    fractions = {name: Fraction(p) for name, p in probs.items()}
     targets = F.array(
         *[F.struct(F.lit(name).alias("name"), F.lit(fr.numerator).alias("num"), F.lit(fr.denominator).alias("den"))
           for name, fr in fractions.items()]
     )
-    t = hist.select("_k", "_b", "_bc", "_cum", "_n", F.explode(targets).alias("_t"))
+    t = hist.select("_k", "bucket", "rows", "_cum", "_n", F.explode(targets).alias("_t"))
     rank = F.greatest(
         F.lit(1), F.call_function("div", F.col("_t.num") * F.col("_n") + F.col("_t.den") - F.lit(1), F.col("_t.den"))
     )
-    t = t.withColumn("_r", rank).where((F.col("_cum") - F.col("_bc") < F.col("_r")) & (F.col("_r") <= F.col("_cum")))
-    t = t.select("_k", "_b", "_n", F.col("_t.name").alias("_name"), (F.col("_r") - (F.col("_cum") - F.col("_bc"))).alias("_off"))
+    t = t.withColumn("_r", rank).where((F.col("_cum") - F.col("rows") < F.col("_r")) & (F.col("_r") <= F.col("_cum")))
+    return t.select("_k", "bucket", "_n", F.col("_t.name").alias("_name"), (F.col("_r") - (F.col("_cum") - F.col("rows"))).alias("_off"))
 
-    picked = counts.join(t, ["_k", "_b"])
-    wv = Window.partitionBy("_k", "_b", "_name").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    picked = picked.withColumn("_vc", F.sum("_c").over(wv)).where(
-        (F.col("_vc") - F.col("_c") < F.col("_off")) & (F.col("_off") <= F.col("_vc"))
+
+def percentiles_of_counts(
+    counts: DataFrame, ranks: DataFrame, group: Sequence[str], probs: Mapping[str, str | Fraction], n_col: str = "n"
+) -> DataFrame:
+    """The percentiles that ``ranks`` locates, from ``counts`` (``rows`` per group, ``bucket`` and distinct ``value``).
+
+    Only the buckets named in ``ranks`` have to be present in ``counts``.
+    """
+    picked = counts.withColumn("_k", null_safe_key(group)).join(ranks, ["_k", "bucket"])
+    wv = Window.partitionBy("_k", "bucket", "_name").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    picked = picked.withColumn("_vc", F.sum("rows").over(wv)).where(
+        (F.col("_vc") - F.col("rows") < F.col("_off")) & (F.col("_off") <= F.col("_vc"))
     )
     out = picked.groupBy("_k").agg(
-        F.first("_n").alias(n_col), *[F.max(F.when(F.col("_name") == name, F.col("_v"))).alias(name) for name in fractions]
+        F.first("_n").alias(n_col), *[F.max(F.when(F.col("_name") == name, F.col("value"))).alias(name) for name in probs]
     )
-    return out.select(*[F.col("_k")[g].alias(g) for g in group], F.col(n_col).cast("bigint").alias(n_col), *fractions)
+    return out.select(*[F.col("_k")[g].alias(g) for g in group], F.col(n_col).cast("bigint").alias(n_col), *probs)
 
 
 def approx_percentiles(

@@ -174,8 +174,13 @@ def flow_health_summary(
         .groupBy(*FLOW)
         .agg(F.sum("length").alias("sent_bytes"))
     )
+    return health_lines(flows, summary, p50, jit, traffic, sent_bytes)
+
+
+def health_lines(flows: DataFrame, *figures: DataFrame) -> DataFrame:
+    """Every flow with its health figures, which may come from several tables; counts default to 0."""
     out = flows.select(*FLOW)
-    for part in (summary, p50, jit, traffic, sent_bytes):
+    for part in figures:
         out = out.join(part, FLOW, "left")
     zero = F.lit(0)
     sent = F.coalesce(F.col("data_sent"), zero)

@@ -19,6 +19,7 @@ from netgauge.plans.delay import PROBE_DELAY_SERIES_SQL
 from netgauge.plans.jitter import STORED_JITTER_RESUME_SQL
 from netgauge.plans.loss import HOTSPOT_MIN_RATE, HOTSPOT_MIN_SENT, PACKET_LOSS_WINDOWS_SQL
 from netgauge.plans.packets import PROBE_HOP_COUNT_SQL
+from netgauge.plans.reports import FLOW_HEALTH_SUMMARY_SQL
 from netgauge.plans.routing import ROUTE_CONVERGENCE_SQL
 from netgauge.plans.throughput import (
     LINK_THROUGHPUT_WINDOWS_SQL,
@@ -28,6 +29,7 @@ from netgauge.plans.throughput import (
 from netgauge.session import new_work_dir
 from netgauge.sinks.tables import Target, read_target
 from netgauge.streaming import jobs
+from netgauge.streaming.health import read_flow_health
 
 
 def _paths(spark: SparkSession, name: str) -> tuple[str, str, str]:
@@ -156,6 +158,14 @@ def stream_loss_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.drop("day")
 
 
+def stream_flow_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The health line of every catalogued flow as kept current by the health stream."""
+    work, ck, _ = _paths(spark, "stream-flow-health")
+    source, fl, health = table_path(data_dir, "capture_log"), flows(spark, data_dir), os.path.join(work, "health")
+    jobs.run_to_end(lambda trig, c: jobs.start_flow_health(spark, source, fl, health, ck, trig), None)
+    return read_flow_health(spark, health)
+
+
 # Once a stream has consumed its whole input, its stored output equals the batch
 # result, so the batch SQL states what each stream returns.
 STREAM_CAPTURE_INGEST_SQL = CAPTURE_INGEST_SQL
@@ -167,6 +177,7 @@ STREAM_LINK_THROUGHPUT_SQL = LINK_THROUGHPUT_WINDOWS_SQL
 STREAM_HOP_COUNT_SQL = PROBE_HOP_COUNT_SQL
 STREAM_ROUTE_CONVERGENCE_SQL = ROUTE_CONVERGENCE_SQL
 STREAM_TOP_TALKERS_SQL = TOP_TALKER_PORTS_SQL
+STREAM_FLOW_HEALTH_SQL = FLOW_HEALTH_SUMMARY_SQL
 STREAM_LOSS_ALERTS_SQL = (
     "SELECT * FROM ("
     + PACKET_LOSS_WINDOWS_SQL

@@ -24,6 +24,7 @@ from netgauge.operators.selection import first_n
 from netgauge.sinks.tables import Target, append, insert_by_day, insert_if_absent, read_target
 from netgauge.sources.captures import stream_source_path
 from netgauge.streaming import metrics
+from netgauge.streaming.health import health_writer
 from netgauge.streaming.jitter import stored_jitter_stream
 from netgauge.streaming.loss import loss_batch_writer
 from netgauge.streaming.source import (
@@ -243,6 +244,15 @@ def start_packet_loss(
     return _start(raw, writer, checkpoint, trigger or {"processingTime": "1 second"})
 
 
+def start_flow_health(
+    spark: SparkSession, source: str, flows: DataFrame, health_dir: str, checkpoint: str, trigger: Trigger | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """One current health line per catalogued flow over all captures so far, late ones included (every minute)."""
+    raw = raw_capture_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    return _start(raw, health_writer(flows, health_dir), checkpoint, trigger or {"processingTime": "1 minute"})
+
+
 def run_to_end(start: Callable[[dict, str | None], StreamingQuery], control_dir: str | None) -> None:
     """Drain a finite input: process all of it, signal end of input, process again, stop.
 
