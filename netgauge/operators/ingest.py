@@ -82,11 +82,8 @@ def canonical_captures(
 def quarantined_captures(raw: DataFrame) -> DataFrame:
     """Raw documents whose time is unusable, once per ``doc_id``, with all raw fields and a reason."""
     reason = epoch_time_problem("time_epoch")
-    return (
-        raw.dropDuplicates(["doc_id"])
-        .select(*RAW_CAPTURE_FIELDS, reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    # Copies are equal, so only the few unusable rows have to be de-duplicated.
+    return raw.select(*RAW_CAPTURE_FIELDS, reason.alias("reason")).where(F.col("reason").isNotNull()).dropDuplicates(["doc_id"])
 
 
 def with_capture_date(captures: DataFrame) -> DataFrame:

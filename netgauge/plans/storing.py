@@ -62,13 +62,14 @@ def ingest_captures(
     raw = read_raw_captures(spark, source, fmt, **options)
     canonical = Target(canonical.path, canonical.fmt, canonical.options, canonical.partition_by or ("capture_date",))
     usable = with_capture_date(capture_columns(typed_captures(raw).where(F.col("ts_ns").isNotNull())))
-    insert_if_absent(usable, canonical, ["capture_date", "doc_id"])
-    insert_if_absent(quarantined_captures(raw), quarantine, ["doc_id"])
+    # Both inputs hold every document once.
+    insert_if_absent(usable, canonical, ["capture_date", "doc_id"], unique=True)
+    insert_if_absent(quarantined_captures(raw), quarantine, ["doc_id"], unique=True)
 
 
 def store_probe_delays(captures: DataFrame, flows: DataFrame, target: Target) -> None:
     """Insert each probe packet's delay once, keyed by flow, packet key and send time."""
-    insert_by_day(delay_ops.probe_delays(captures, flows), target, DELAY_KEY, "sent_ns")
+    insert_by_day(delay_ops.probe_delays(captures, flows), target, DELAY_KEY, "sent_ns", unique=True)
 
 
 def store_first_probe_delay(captures: DataFrame, flows: DataFrame, target: Target) -> None:
@@ -133,12 +134,12 @@ def store_jitter(stored_delays: DataFrame, jitter_target: Target, clock: dt.date
 def store_packet_loss(captures: DataFrame, flows: DataFrame, target: Target) -> None:
     """Insert each flow's shifted one-second loss windows once."""
     loss = loss_ops.packet_loss_windows(captures, flows, delay_ops.probe_delays(captures, flows))
-    insert_by_day(loss, target, ["ip_src", "ip_dst", "start_ns"], "start_ns")
+    insert_by_day(loss, target, ["ip_src", "ip_dst", "start_ns"], "start_ns", unique=True)
 
 
 def store_port_throughput(captures: DataFrame, target: Target) -> None:
     """Insert each MAC's 500 ms windows once."""
-    insert_by_day(throughput.port_throughput_windows(captures), target, ["eth_src", "start_ns"], "start_ns")
+    insert_by_day(throughput.port_throughput_windows(captures), target, ["eth_src", "start_ns"], "start_ns", unique=True)
 
 
 def store_link_throughput(captures: DataFrame, target: Target, clock: dt.datetime) -> None:
@@ -149,7 +150,7 @@ def store_link_throughput(captures: DataFrame, target: Target, clock: dt.datetim
 
 def store_hop_counts(captures: DataFrame, target: Target) -> None:
     """Append each probe packet's hop count once."""
-    insert_by_day(packets.probe_hop_count(captures), target, ["ip_src", "ip_dst", "ip_id", "tcp_seq", "first_ns"], "first_ns")
+    insert_by_day(packets.probe_hop_count(captures), target, ["ip_src", "ip_dst", "ip_id", "tcp_seq", "first_ns"], "first_ns", unique=True)
 
 
 def store_route_convergence(captures: DataFrame, target: Target, clock: dt.datetime) -> None:

@@ -55,9 +55,11 @@ class HourlyTables:
         """A name for the pieces that one attempt of a trigger writes."""
         return f"{batch_id}-{uuid.uuid4().hex[:12]}"
 
-    def write(self, table: str, piece: str, df: DataFrame) -> None:
-        """Write ``df``, which carries ``hour_ns``, as a table's new pieces."""
-        df.write.partitionBy("hour_ns").parquet(os.path.join(self.root, table, f"piece={piece}"))
+    def write(self, table: str, piece: str, df: DataFrame) -> DataFrame:
+        """Write ``df``, which carries ``hour_ns``, as a table's new pieces, and read them back."""
+        path = os.path.join(self.root, table, f"piece={piece}")
+        df.write.partitionBy("hour_ns").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def read(self, table: str, schema: str, pieces: dict[int, Piece]) -> DataFrame:
         """A table's rows (``schema`` without ``hour_ns``) in the given hours."""

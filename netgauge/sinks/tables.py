@@ -57,16 +57,19 @@ def append(df: DataFrame, target: Target) -> None:
         writer.save()
 
 
-def absent_rows(df: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose key is not stored yet, one per key (NULL key parts match each other)."""
-    batch = df.dropDuplicates(list(keys))
+def absent_rows(df: DataFrame, stored: DataFrame | None, keys: Sequence[str], unique: bool = False) -> DataFrame:
+    """Rows of ``df`` whose key is not stored yet, one per key (NULL key parts match each other).
+
+    ``unique`` says that no key is twice in ``df``, which saves a shuffle.
+    """
+    batch = df if unique else df.dropDuplicates(list(keys))
     if stored is None:
         return batch
     have = stored.select(null_safe_key(keys).alias("_key"))
     return batch.withColumn("_key", null_safe_key(keys)).join(have, "_key", "left_anti").drop("_key")
 
 
-def insert_if_absent(df: DataFrame, target: Target, keys: Sequence[str]) -> None:
+def insert_if_absent(df: DataFrame, target: Target, keys: Sequence[str], unique: bool = False) -> None:
     """Insert rows whose key is not yet in the target; the first write of a key wins.
 
     When the target is partitioned and a partition column is part of the key,
@@ -79,7 +82,7 @@ def insert_if_absent(df: DataFrame, target: Target, keys: Sequence[str]) -> None
             if col in keys:
                 touched = [r[0] for r in df.select(col).distinct().collect()]
                 stored = stored.where(F.col(col).isin(touched))
-    append(absent_rows(df, stored, keys), target)
+    append(absent_rows(df, stored, keys, unique), target)
 
 
 def with_created_at(df: DataFrame, created_at: str) -> DataFrame:
@@ -90,7 +93,7 @@ def with_created_at(df: DataFrame, created_at: str) -> DataFrame:
 DAY_NS = 86_400 * 1_000_000_000
 
 
-def insert_by_day(df: DataFrame, target: Target, keys: Sequence[str], time_col: str) -> None:
+def insert_by_day(df: DataFrame, target: Target, keys: Sequence[str], time_col: str, unique: bool = False) -> None:
     """``insert_if_absent`` for metric tables keyed by a nanosecond time.
 
     On file targets the rows carry the UTC ``day`` of ``time_col`` and the
@@ -98,8 +101,8 @@ def insert_by_day(df: DataFrame, target: Target, keys: Sequence[str], time_col:
     the days the new rows fall on, however long the table's history.
     """
     if target.fmt == "jdbc":
-        insert_if_absent(df, target, keys)
+        insert_if_absent(df, target, keys, unique)
         return
     day = F.col(time_col) - F.pmod(F.col(time_col), F.lit(DAY_NS))
     by_day = Target(target.path, target.fmt, target.options, ("day",))
-    insert_if_absent(df.withColumn("day", day), by_day, ["day", *keys])
+    insert_if_absent(df.withColumn("day", day), by_day, ["day", *keys], unique)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
-from netgauge.schema import CAPTURE_SCHEMA, RAW_CAPTURE_SCHEMA
+from netgauge.schema import CAPTURE_SCHEMA, NS_PER_SECOND, RAW_CAPTURE_SCHEMA
+
+DAY_NS = 86_400 * NS_PER_SECOND
 
 
 def _is_missing_path(err: AnalysisException) -> bool:
@@ -37,18 +41,22 @@ def read_raw_captures(spark: SparkSession, path: str, fmt: str = "parquet", **op
     return read_or_empty(spark, path, RAW_CAPTURE_SCHEMA, fmt, **options)
 
 
-def read_captures(spark: SparkSession, path: str) -> DataFrame:
-    """The canonical capture table written by the ingest job (partitioned by capture date).
+def _utc_day(ts_ns: int) -> dt.date:
+    return dt.date(1970, 1, 1) + dt.timedelta(days=ts_ns // DAY_NS)
+
 
-    Filters on ``ts_ns`` reach the Parquet scan, and filters on ``capture_date``
-    prune whole partitions.
+def read_captures(spark: SparkSession, path: str, after_ns: int | None = None, before_ns: int | None = None) -> DataFrame:
+    """The canonical capture table written by the ingest job, within the open span of capture times given.
+
+    The bounds also filter ``capture_date``, by which the table is partitioned,
+    so the scan lists only the days of the span.
     """
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if _is_missing_path(err):
-            return spark.createDataFrame([], CAPTURE_SCHEMA)
-        raise
+    df = read_or_empty(spark, path, StructType([*CAPTURE_SCHEMA.fields, StructField("capture_date", DateType())]))
+    if after_ns is not None:
+        df = df.where((F.col("ts_ns") > after_ns) & (F.col("capture_date") >= _utc_day(after_ns)))
+    if before_ns is not None:
+        df = df.where((F.col("ts_ns") < before_ns) & (F.col("capture_date") <= _utc_day(before_ns)))
+    return df
 
 
 def stream_source_path(path: str) -> str:
