@@ -1,7 +1,7 @@
 """Starting the streaming metrics, and running a bounded input to its end.
 
-Each ``start_*`` function returns a running ``StreamingQuery`` that writes
-through ``foreachBatch`` into insert-if-absent tables and checkpoints to
+Each ``start_*`` function returns a running ``StreamingQuery`` that adds its
+final rows to a table once, whatever is replayed, and checkpoints to
 ``checkpoint``. Default triggers are the metrics' refresh periods.
 ``max_files_per_trigger`` bounds each micro-batch, so a backfill over a large
 input (``availableNow`` honours it) runs in pieces of a known size.
@@ -16,12 +16,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from netgauge.functions.timebins import window_start
 from netgauge.operators.ingest import quarantined_captures, type_captures, typed_captures, with_capture_date
 from netgauge.operators.jitter import jitter_cursors
 from netgauge.operators.selection import first_n
-from netgauge.sinks.tables import Target, append, insert_by_day, insert_if_absent, read_target
+from netgauge.sinks.tables import DAY_NS, Target, append, insert_by_day, insert_if_absent, read_target
 from netgauge.sources.captures import stream_source_path
 from netgauge.streaming import metrics
 from netgauge.streaming.health import health_writer
@@ -38,9 +39,7 @@ from netgauge.streaming.source import (
 Trigger = dict
 
 
-def _start(
-    df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, trigger: Trigger, mode: str = "append"
-) -> StreamingQuery:
+def _run(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, trigger: Trigger) -> StreamingQuery:
     """Start the query; its state partitions are fixed now, for the life of the checkpoint.
 
     The count is the cluster's default parallelism (every core holds a slice of
@@ -48,47 +47,52 @@ def _start(
     otherwise. The query runs in its own copy of the session settings, so the
     session's shuffle setting is restored right after the start.
     """
-    spark = df.sparkSession
     wanted = spark.conf.get("spark.netgauge.statePartitions", None) or str(
         spark.sparkContext.defaultParallelism
     )
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", wanted)
     try:
-        return (
-            df.writeStream.outputMode(mode)
-            .foreachBatch(write)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**trigger)
-            .start()
-        )
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
-def keyed_writer(target: Target, keys: list[str], day_of: str | None = None) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` writer inserting rows whose key is not stored yet.
+def _start(
+    df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, trigger: Trigger, mode: str = "append"
+) -> StreamingQuery:
+    """Start a query that hands each micro-batch to ``write``."""
+    return _run(df.writeStream.outputMode(mode).foreachBatch(write), df.sparkSession, checkpoint, trigger)
 
-    With ``day_of`` (a nanosecond time column of the key) the table is
-    partitioned by that time's UTC day, so each micro-batch reads back only
-    the days it touches instead of the whole stored history.
-    """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if day_of is None:
-            insert_if_absent(batch, target, keys)
-        else:
-            insert_by_day(batch, target, keys, day_of)
+def _start_keyed(df: DataFrame, target: Target, keys: list[str], time_col: str, checkpoint: str, trigger: Trigger) -> StreamingQuery:
+    """Start a query whose final rows, each key once, are added to ``target``.
 
-    return write
+    Files are written by Spark's own file sink, partitioned by the UTC ``day``
+    of ``time_col``: it logs which files belong to which micro-batch, so a
+    replayed one adds nothing and stored rows are never read back. The folder
+    belongs to this query alone. Other targets are checked for their keys.
+    """
+    if target.fmt != "parquet":
+        return _start(df, lambda batch, _: insert_by_day(batch, target, keys, time_col), checkpoint, trigger)
+    writer = df.withColumn("day", window_start(time_col, DAY_NS)).writeStream.partitionBy("day").options(**target.options)
+    return _run(writer.format("parquet").option("path", target.path), df.sparkSession, checkpoint, trigger)
 
 
 def per_batch_writer(target: Target, keys: list[str], shape=None) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` writer storing each trigger's full result, tagged with its batch id."""
+    """``foreachBatch`` writer storing each trigger's full result, a few rows, with its batch id.
+
+    On files a trigger looks only for its own result, however many came before.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = shape(batch) if shape else batch
-        insert_if_absent(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), target, ["batch_id", *keys])
+        if target.fmt == "parquet":
+            own = Target(os.path.join(target.path, f"batch_id={batch_id}"), options=target.options)
+            if read_target(batch.sparkSession, own) is None:
+                append(rows.coalesce(1), own)
+        else:
+            insert_if_absent(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), target, ["batch_id", *keys])
 
     return write
 
@@ -121,7 +125,7 @@ def start_probe_delay(
     timed = timed_captures(raw_capture_stream(spark, source, control_dir, max_files_per_trigger), watermark_ns)
     out = metrics.probe_delay_stream(timed, flows)
     keys = ["ip_src", "ip_dst", "ip_id", "tcp_seq", "sent_ns"]
-    return _start(out, keyed_writer(output, keys, "sent_ns"), checkpoint, trigger or {"processingTime": "1 second"})
+    return _start_keyed(out, output, keys, "sent_ns", checkpoint, trigger or {"processingTime": "1 second"})
 
 
 def start_hop_count(
@@ -133,7 +137,7 @@ def start_hop_count(
     timed = timed_captures(raw_capture_stream(spark, source, control_dir, max_files_per_trigger), watermark_ns)
     out = metrics.hop_count_stream(timed)
     keys = ["ip_src", "ip_dst", "ip_id", "tcp_seq", "first_ns"]
-    return _start(out, keyed_writer(output, keys, "first_ns"), checkpoint, trigger or {"processingTime": "2 seconds"})
+    return _start_keyed(out, output, keys, "first_ns", checkpoint, trigger or {"processingTime": "2 seconds"})
 
 
 def start_port_throughput(
@@ -144,7 +148,7 @@ def start_port_throughput(
     """500 ms port throughput, each window once (every 3 s)."""
     timed = timed_captures(raw_capture_stream(spark, source, control_dir, max_files_per_trigger), watermark_ns)
     out = metrics.port_throughput_stream(timed)
-    return _start(out, keyed_writer(output, ["eth_src", "start_ns"], "start_ns"), checkpoint, trigger or {"processingTime": "3 seconds"})
+    return _start_keyed(out, output, ["eth_src", "start_ns"], "start_ns", checkpoint, trigger or {"processingTime": "3 seconds"})
 
 
 def start_link_throughput(
@@ -156,7 +160,7 @@ def start_link_throughput(
     timed = timed_captures(raw_capture_stream(spark, source, control_dir, max_files_per_trigger), watermark_ns)
     out = metrics.link_throughput_stream(timed)
     keys = ["eth_src", "eth_dst", "ip_src", "ip_dst", "start_ns"]
-    return _start(out, keyed_writer(output, keys, "start_ns"), checkpoint, trigger or {"processingTime": "3 seconds"})
+    return _start_keyed(out, output, keys, "start_ns", checkpoint, trigger or {"processingTime": "3 seconds"})
 
 
 def start_capture_rate(
@@ -167,8 +171,8 @@ def start_capture_rate(
     """Captures and bytes per minute and protocol stack, each minute once it is final."""
     timed = timed_captures(raw_capture_stream(spark, source, control_dir, max_files_per_trigger), watermark_ns)
     out = metrics.capture_rate_stream(timed)
-    return _start(
-        out, keyed_writer(output, ["minute_start_ns", "protocols"], "minute_start_ns"), checkpoint,
+    return _start_keyed(
+        out, output, ["minute_start_ns", "protocols"], "minute_start_ns", checkpoint,
         trigger or {"processingTime": "10 seconds"},
     )
 
