@@ -83,7 +83,8 @@ def delay_jitter_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_jitter(read_target(spark, delays), jitters, clock)
 
 
-DELAY_JITTER_CYCLE_SQL = PROBE_DELAYS_SQL + """,
+# The delay series after the new delays were added, numbered per flow past its cursor.
+DELAY_SERIES_NUMBERED_SQL = PROBE_DELAYS_SQL + """,
 new AS (
   SELECT * FROM delays d WHERE delay_ns IS NOT NULL AND NOT EXISTS (
     SELECT 1 FROM delay_history h WHERE h.star_port = d.ip_src AND h.end_port = d.ip_dst
@@ -106,6 +107,9 @@ n AS (
   FROM series s LEFT JOIN cur c ON s.star_port = c.star_port AND s.end_port = c.end_port
   WHERE s.id > coalesce(c.cursor, 0) WINDOW w AS (PARTITION BY s.star_port, s.end_port ORDER BY s.id)
 )
+"""
+
+DELAY_JITTER_CYCLE_SQL = DELAY_SERIES_NUMBERED_SQL + """
 SELECT star_port AS ip_src, end_port AS ip_dst, CAST(id AS BIGINT) AS handle_id, CAST(delay - prev AS BIGINT) AS jitter_ns
 FROM n WHERE seq % 2 = 0 AND delay > 0
 """

@@ -7,20 +7,25 @@ returns the stored output table, which then equals the matching batch job.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netgauge.functions.timebins import floor_div
 from netgauge.operators.ingest import capture_columns
+from netgauge.operators.jitter import FLOW, ID_BUCKET, jitter_cursors
+from netgauge.operators.ordering import running_number
 from netgauge.plans.captures import CAPTURE_INGEST_SQL
 from netgauge.plans.common import TYPED_CAPTURES_SQL, flows, table, table_path
 from netgauge.plans.delay import PROBE_DELAY_SERIES_SQL
-from netgauge.plans.jitter import STORED_JITTER_RESUME_SQL
+from netgauge.plans.jitter import DELAY_SERIES_NUMBERED_SQL, STORED_JITTER_RESUME_SQL
 from netgauge.plans.loss import HOTSPOT_MIN_RATE, HOTSPOT_MIN_SENT, PACKET_LOSS_WINDOWS_SQL
 from netgauge.plans.packets import PROBE_HOP_COUNT_SQL
 from netgauge.plans.reports import FLOW_HEALTH_SUMMARY_SQL
 from netgauge.plans.routing import ROUTE_CONVERGENCE_SQL
+from netgauge.plans.storing import stored_copy
 from netgauge.plans.throughput import (
     LINK_THROUGHPUT_WINDOWS_SQL,
     PORT_THROUGHPUT_WINDOWS_SQL,
@@ -30,6 +35,7 @@ from netgauge.session import new_work_dir
 from netgauge.sinks.tables import Target, read_target
 from netgauge.streaming import jobs
 from netgauge.streaming.health import read_flow_health
+from netgauge.streaming.jitter import pending_delays
 
 
 def _paths(spark: SparkSession, name: str) -> tuple[str, str, str]:
@@ -158,6 +164,24 @@ def stream_loss_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.drop("day")
 
 
+def new_jitter_rows(delays: DataFrame, jitter: DataFrame, cursors: DataFrame) -> DataFrame:
+    """Stored jitter past each flow's cursor, by the later delay's number in the flow's series since then."""
+    series = running_number(pending_delays(delays, cursors), FLOW, ["id"], floor_div("id", ID_BUCKET))
+    found = jitter.select(F.col("handle_id").alias("id"), F.col("jitter").alias("jitter_ns"))
+    return series.join(found, "id").select(*FLOW, "seq", "jitter_ns")
+
+
+def stream_delay_to_jitter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The jitter that the linked delay and jitter jobs add to what was stored before, as one stream."""
+    work, ck, ctl = _paths(spark, "stream-delay-to-jitter")
+    delays = stored_copy(table(spark, data_dir, "delay_history"), "delay-history")
+    jitter = stored_copy(table(spark, data_dir, "jitter_history"), "jitter-history")
+    cursors = jitter_cursors(table(spark, data_dir, "delay_history"), table(spark, data_dir, "jitter_history"))
+    source, fl, clock = table_path(data_dir, "capture_log"), flows(spark, data_dir), dt.datetime.now(dt.timezone.utc)
+    jobs.run_to_end(lambda trig, c: jobs.start_delay_to_jitter(spark, source, fl, delays, jitter, work, ck, clock, trig, c), ctl)
+    return new_jitter_rows(read_target(spark, delays), read_target(spark, jitter), cursors)
+
+
 def stream_flow_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health line of every catalogued flow as kept current by the health stream."""
     work, ck, _ = _paths(spark, "stream-flow-health")
@@ -177,6 +201,9 @@ STREAM_LINK_THROUGHPUT_SQL = LINK_THROUGHPUT_WINDOWS_SQL
 STREAM_HOP_COUNT_SQL = PROBE_HOP_COUNT_SQL
 STREAM_ROUTE_CONVERGENCE_SQL = ROUTE_CONVERGENCE_SQL
 STREAM_TOP_TALKERS_SQL = TOP_TALKER_PORTS_SQL
+STREAM_DELAY_TO_JITTER_SQL = DELAY_SERIES_NUMBERED_SQL + """
+SELECT star_port AS ip_src, end_port AS ip_dst, seq, CAST(delay - prev AS BIGINT) AS jitter_ns FROM n WHERE seq % 2 = 0 AND delay > 0
+"""
 STREAM_FLOW_HEALTH_SQL = FLOW_HEALTH_SUMMARY_SQL
 STREAM_LOSS_ALERTS_SQL = (
     "SELECT * FROM ("

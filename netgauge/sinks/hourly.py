@@ -76,11 +76,14 @@ class HourlyTables:
             current = [a | b for a, b in zip(current[::2], current[1::2])] + current[len(current) // 2 * 2 :]
         return df.where(current[0]).drop("piece")
 
-    def result(self) -> DataFrame | None:
-        """The result of the latest finished trigger, or None before the first."""
-        records = read_target(self.spark, Target(os.path.join(self.root, "records")))
-        last = None if records is None else records.agg(F.max_by("result", "batch_id")).first()[0]
-        return None if last is None else self.spark.read.parquet(os.path.join(self.root, "results", last))
+    def result(self, batch_id: int | None = None) -> DataFrame | None:
+        """The result of a finished trigger, by default of the latest; None if there is none."""
+        path = os.path.join(self.root, "records") if batch_id is None else self._record_path(batch_id)
+        records = read_target(self.spark, Target(path))
+        if records is None:
+            return None
+        last = F.max_by("result", "batch_id") if batch_id is None else F.max("result")
+        return self.spark.read.parquet(os.path.join(self.root, "results", records.agg(last).first()[0]))
 
     def _record_path(self, batch_id: int) -> str:
         return os.path.join(self.root, "records", f"batch_id={batch_id}")

@@ -85,6 +85,20 @@ def insert_if_absent(df: DataFrame, target: Target, keys: Sequence[str], unique:
     append(absent_rows(df, stored, keys, unique), target)
 
 
+def append_once(df: DataFrame, target: Target, keys: Sequence[str], begun: str, batch_id: int) -> None:
+    """Append a micro-batch's rows, and only what is missing of them where an earlier attempt may have begun to.
+
+    A small marker in the folder ``begun`` tells the attempts apart, so stored
+    keys are read back after an interruption alone.
+    """
+    marker = Target(f"{begun}/{batch_id}")
+    if read_target(df.sparkSession, marker) is None:
+        append(df.sparkSession.range(1).coalesce(1), marker)
+        append(df, target)
+    else:
+        insert_if_absent(df, target, keys)
+
+
 def with_created_at(df: DataFrame, created_at: str) -> DataFrame:
     """Add the ``create_at`` text of the stored layout (``yyyy-MM-dd HH:mm:ss``), from a given clock."""
     return df.withColumn("create_at", F.lit(created_at))

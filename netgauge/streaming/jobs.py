@@ -11,6 +11,7 @@ signals end of input so every window and packet closes, and stops.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Callable
 
@@ -26,7 +27,7 @@ from netgauge.sinks.tables import DAY_NS, Target, append, insert_by_day, insert_
 from netgauge.sources.captures import stream_source_path
 from netgauge.streaming import metrics
 from netgauge.streaming.health import health_writer
-from netgauge.streaming.jitter import stored_jitter_stream
+from netgauge.streaming.jitter import delay_to_jitter_writer, jitter_writer
 from netgauge.streaming.loss import loss_batch_writer
 from netgauge.streaming.source import (
     DEFAULT_WATERMARK_NS,
@@ -227,8 +228,24 @@ def start_stored_jitter(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     delays = reader.parquet(stream_source_path(delays_source))
-    out = stored_jitter_stream(delays, cursors)
-    return _start(out, keyed_writer(output, ["handle_id"]), checkpoint, trigger or {"processingTime": "2 seconds"})
+    state = checkpoint.rstrip("/") + "-state"
+    return _start(delays, jitter_writer(cursors, state, output), checkpoint, trigger or {"processingTime": "2 seconds"})
+
+
+def start_delay_to_jitter(
+    spark: SparkSession, source: str, flows: DataFrame, delays: Target, jitter: Target, work_dir: str, checkpoint: str, clock: dt.datetime,
+    trigger: Trigger | None = None, control_dir: str | None = None, max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Captures become rows of the stored delay series, and the growing series becomes stored jitter (every 2 s).
+
+    Each flow's series continues from the cursor that ``jitter`` held at the first start.
+    """
+    cursor_target = Target(os.path.join(work_dir, "cursors"))
+    if read_target(spark, cursor_target) is None:
+        append(jitter_cursors(read_target(spark, delays), read_target(spark, jitter)), cursor_target)
+    write = delay_to_jitter_writer(flows, delays, jitter, read_target(spark, cursor_target), os.path.join(work_dir, "state"), clock)
+    raw = raw_capture_stream(spark, source, control_dir, max_files_per_trigger)
+    return _start(raw, write, checkpoint, trigger or {"processingTime": "2 seconds"})
 
 
 def start_packet_loss(

@@ -1,5 +1,6 @@
 """Streams fed in several files across restarts equal their batch jobs."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from netgauge.operators import delay, jitter, loss, packets, throughput
 from netgauge.operators.ingest import canonical_captures
-from netgauge.sinks.tables import Target
+from netgauge.plans.streams import new_jitter_rows
+from netgauge.sinks.tables import Target, append
 from netgauge.sources.captures import read_raw_captures
 from netgauge.schema import DATA_STACK, PROBE_STACK, RAW_CAPTURE_SCHEMA
 from netgauge.streaming import jobs
@@ -97,6 +99,31 @@ def test_jitter_stream_pairs_across_batches_and_restarts(spark, small, scratch):
     assert _rows(spark.read.parquet(out.path)) == _rows(jitter.stored_jitter_resume(full, stored))
 
 
+def test_delays_flow_into_jitter_across_restarts(spark, small, scratch):
+    flows = spark.read.parquet(os.path.join(small, "flow_catalog.parquet"))
+    history, jitters = (spark.read.parquet(os.path.join(small, f"{t}_history.parquet")) for t in ("delay", "jitter"))
+    clock, cursors, got = dt.datetime(2026, 3, 3), jitter.jitter_cursors(history, jitters), []
+    for name, feed in (("whole", None), ("pieces", _feed)):
+        work = os.path.join(scratch, name)
+        delays, jitter_table = Target(os.path.join(work, "delays")), Target(os.path.join(work, "jitter"))
+        append(history, delays)
+        append(jitters, jitter_table)
+
+        def start(trigger, source, control):
+            return jobs.start_delay_to_jitter(
+                spark, source, flows, delays, jitter_table, work, os.path.join(work, "ck"), clock, trigger, control
+            )
+
+        if feed:
+            feed(work, small, start)
+        else:
+            jobs.run_to_end(lambda trigger, control: start(trigger, os.path.join(small, "capture_log.parquet"), control), os.path.join(work, "ctl"))
+        stored = spark.read.parquet(delays.path), spark.read.parquet(jitter_table.path)
+        assert all(t.count() == t.select("id").distinct().count() for t in stored)
+        got.append(_rows(new_jitter_rows(*stored, cursors)))
+    assert got[0] == got[1] and len(got[0]) > len(_rows(jitter.stored_jitter_resume(history, jitters)))
+
+
 def test_ingest_stream_across_restarts_keeps_each_document_once(spark, small, scratch):
     from netgauge.operators.ingest import capture_columns
 
