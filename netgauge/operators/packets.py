@@ -173,6 +173,41 @@ def per_link_delay(captures: DataFrame, gap_ns: int = DEFAULT_PACKET_GAP_NS) ->
     )
 
 
+def packet_stretches(captures: DataFrame, gap_ns: int = DEFAULT_PACKET_GAP_NS) -> DataFrame:
+    """The time between every two neighbouring captures of a probe packet, with the links they were taken on.
+
+    Equal links bound the link itself, different ones the device between them.
+    Captures are ordered in pieces of one second, so a packet key that never
+    rests is not sorted in one task.
+    """
+    probes = probe_captures(captures).select(*PACKET_KEY, "ts_ns", "eth_src", "eth_dst")
+    named = label_packets(probes, gap_ns).withColumn("link", F.concat_ws(">", "eth_src", "eth_dst"))
+    numbered = running_number(named, PACKET_ID, ["ts_ns", "eth_src", "eth_dst"], gap_bucket("ts_ns", gap_ns), ["ts_ns", "link"])
+    return numbered.where("seq > 1").select(
+        *PACKET_ID, F.col("prev_link").alias("from_link"), F.col("link").alias("to_link"), (F.col("ts_ns") - F.col("prev_ts_ns")).alias("took_ns")
+    )
+
+
+def delay_causes(outliers: DataFrame, spans: DataFrame, stretches: DataFrame) -> DataFrame:
+    """For each slow probe packet, the stretch of its way that held it up longest.
+
+    A stretch's hold-up is its time above the shortest that any packet took
+    between the same links. ``spans`` names the packet (``first_ns``) of each
+    outlier. Packets captured once have no stretch and keep their row.
+    """
+    key = ["ip_src", "ip_dst", "ip_id", "tcp_seq"]
+    packets = join_null_safe(outliers, spans.select(*key, "sent_ns", "first_ns"), [*key, "sent_ns"])
+    shortest = stretches.groupBy("from_link", "to_link").agg(F.min("took_ns").alias("least_ns"))
+    slow = stretches.withColumn("_packet", F.struct(*key, "first_ns")).join(
+        packets.select(F.struct(*key, "first_ns").alias("_packet")), "_packet", "left_semi"
+    )
+    held = slow.join(shortest, ["from_link", "to_link"]).withColumn("held_ns", F.col("took_ns") - F.col("least_ns"))
+    worst = held.groupBy("_packet").agg(F.min(F.struct((-F.col("held_ns")).alias("_rank"), "from_link", "to_link", "held_ns")).alias("_worst"))
+    return packets.withColumn("_packet", F.struct(*key, "first_ns")).join(worst, "_packet", "left").select(
+        *key, "sent_ns", "delay_ns", "_worst.from_link", "_worst.to_link", "_worst.held_ns"
+    )
+
+
 def packet_key_reuse(hops: DataFrame) -> DataFrame:
     """Packet keys that form two or more packets, with the shortest gap between their starts."""
     key = ["ip_src", "ip_dst", "ip_id", "tcp_seq"]

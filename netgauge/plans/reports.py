@@ -3,12 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from netgauge.operators import delay as delay_ops
 from netgauge.operators import jitter
 from netgauge.operators import loss as loss_ops
-from netgauge.operators import reports
-from netgauge.plans.common import PROBE_DELAYS_SQL, PROBES, PROBES_AND_DATA, TYPED_CAPTURES_SQL, captures, flows, table
+from netgauge.operators import packets, reports
+from netgauge.plans.common import (
+    PROBE_DELAYS_SQL,
+    PROBE_PACKETS_SQL,
+    PROBES,
+    PROBES_AND_DATA,
+    TYPED_CAPTURES_SQL,
+    captures,
+    flows,
+    table,
+)
+from netgauge.schema import PACKET_KEY
 from netgauge.session import materialize
 
 
@@ -106,6 +117,35 @@ FROM dev JOIN mad USING (ip_src, ip_dst) WHERE delay_ns > median_ns + 5 * mad_ns
 """
 
 
+def delay_outlier_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every unusually slow probe packet, the link or device that held it up longest."""
+    probes, f = materialize(captures(spark, data_dir, PROBES).select(*PACKET_KEY, "ts_ns", "eth_src", "eth_dst")), flows(spark, data_dir)
+    spans = materialize(delay_ops.flow_packet_spans(probes, f).where("sent_ns IS NOT NULL"))
+    outliers = reports.delay_outlier_probes(spans.withColumn("delay_ns", F.col("received_ns") - F.col("sent_ns")))
+    return packets.delay_causes(outliers, spans, materialize(packets.packet_stretches(probes)))
+
+
+DELAY_OUTLIER_CAUSE_SQL = "WITH outliers AS (" + DELAY_OUTLIER_PROBES_SQL + "), " + PROBE_PACKETS_SQL.strip().removeprefix("WITH") + """,
+steps AS (
+  SELECT *, eth_src || '>' || eth_dst AS to_link, lag(eth_src || '>' || eth_dst) OVER w AS from_link, ts_ns - lag(ts_ns) OVER w AS took
+  FROM probe_packets WINDOW w AS (PARTITION BY ip_src, ip_dst, ip_id, tcp_seq, packet_no ORDER BY ts_ns, eth_src, eth_dst)
+),
+held AS (
+  SELECT *, took - min(took) OVER (PARTITION BY from_link, to_link) AS held_ns FROM steps WHERE from_link IS NOT NULL
+),
+named AS (
+  SELECT o.*, (SELECT min(p.packet_no) FROM probe_packets p WHERE p.ip_src = o.ip_src AND p.ip_dst = o.ip_dst AND p.ts_ns = o.sent_ns
+                 AND p.ip_id IS NOT DISTINCT FROM o.ip_id AND p.tcp_seq IS NOT DISTINCT FROM o.tcp_seq) AS packet_no
+  FROM outliers o
+)
+SELECT n.ip_src, n.ip_dst, n.ip_id, n.tcp_seq, n.sent_ns, n.delay_ns, h.from_link, h.to_link, h.held_ns
+FROM named n LEFT JOIN held h ON h.ip_src = n.ip_src AND h.ip_dst = n.ip_dst AND h.packet_no = n.packet_no
+  AND h.ip_id IS NOT DISTINCT FROM n.ip_id AND h.tcp_seq IS NOT DISTINCT FROM n.tcp_seq
+QUALIFY row_number() OVER (PARTITION BY n.ip_src, n.ip_dst, n.ip_id, n.tcp_seq, n.sent_ns
+                           ORDER BY h.held_ns DESC, h.from_link, h.to_link) = 1
+"""
+
+
 def distinct_packets_per_port_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct packets sent per MAC, exact for small counts."""
     return reports.distinct_packets_per_port_approx(captures(spark, data_dir))

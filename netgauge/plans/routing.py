@@ -6,9 +6,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netgauge.operators import routing
-from netgauge.plans.common import OSPF, TYPED_CAPTURES_SQL, captures
+from netgauge.operators import impact, routing
+from netgauge.operators.delay import probe_delays
+from netgauge.operators.loss import flow_data_captures
+from netgauge.plans.common import OSPF, PROBE_DELAYS_SQL, PROBES_AND_DATA, TYPED_CAPTURES_SQL, captures, flows
 from netgauge.plans.storing import store_route_convergence, stored_result
+from netgauge.schema import PACKET_KEY
+from netgauge.session import materialize
 
 
 def route_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +49,41 @@ FROM g WHERE start_ns IS NOT NULL AND end_ns IS NOT NULL
 """
 
 
+def convergence_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss and delay of every monitored flow during each convergence burst, against the ten minutes before."""
+    used, f = materialize(captures(spark, data_dir, PROBES_AND_DATA).select(*PACKET_KEY, "ts_ns", "eth_src", "eth_dst")), flows(spark, data_dir)
+    events = impact.flow_events(probe_delays(used, f), flow_data_captures(used, f))
+    return impact.convergence_impact(materialize(convergence_episodes(spark, data_dir)), materialize(events))
+
+
+CONVERGENCE_IMPACT_SQL = "WITH episodes AS (" + CONVERGENCE_EPISODES_SQL + "), " + PROBE_DELAYS_SQL.strip().removeprefix("WITH") + """,
+spans AS (
+  SELECT first_ns, last_ns, true AS during, first_ns AS lo, last_ns AS hi FROM episodes
+  UNION ALL SELECT first_ns, last_ns, false, first_ns - 600000000000, first_ns - 1 FROM episodes
+),
+events AS (
+  SELECT ip_src, ip_dst, sent_ns AS at_ns, 0 AS sent, 0 AS received, 1 AS probes, delay_ns FROM delays
+  UNION ALL
+  SELECT c.ip_src, c.ip_dst, ts_ns, CAST(c.eth_src = lower(f.src_mac) AS INT), CAST(c.eth_dst = lower(f.dst_mac) AS INT), 0, NULL
+  FROM captures c JOIN flow_catalog f ON c.ip_src = f.ip_src AND c.ip_dst = f.ip_dst WHERE c.protocols = 'eth:ethertype:ip:tcp:data'
+),
+sums AS (
+  SELECT first_ns, last_ns, ip_src, ip_dst,
+         CAST(coalesce(sum(sent) FILTER (WHERE NOT during), 0) AS BIGINT) AS sent_before,
+         CAST(coalesce(sum(sent) FILTER (WHERE during), 0) AS BIGINT) AS sent_during,
+         sum(received) FILTER (WHERE NOT during) AS received_before, sum(received) FILTER (WHERE during) AS received_during,
+         avg(delay_ns) FILTER (WHERE NOT during) AS mean_delay_before_ns, avg(delay_ns) FILTER (WHERE during) AS mean_delay_during_ns,
+         coalesce(sum(probes) FILTER (WHERE during), 0) AS probes
+  FROM spans JOIN events ON at_ns BETWEEN lo AND hi GROUP BY ALL
+)
+SELECT first_ns, last_ns, ip_src, ip_dst, sent_before, sent_during,
+       CASE WHEN sent_before > 0 THEN (sent_before - received_before) / sent_before END AS loss_before,
+       CASE WHEN sent_during > 0 THEN (sent_during - received_during) / sent_during END AS loss_during,
+       mean_delay_before_ns, mean_delay_during_ns
+FROM sums WHERE sent_during > 0 OR probes > 0
+"""
+
+
 def ospf_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """OSPF messages per sending interface and type."""
     return routing.ospf_message_counts(captures(spark, data_dir, OSPF))

@@ -21,6 +21,7 @@ from netgauge.operators.joins import attach_flows
 from netgauge.operators.ordering import running_number
 from netgauge.plans.storing import numbered_after, store_new_delays
 from netgauge.schema import DEFAULT_PACKET_GAP_NS, NS_PER_SECOND, PACKET_KEY, PROBE_STACK
+from netgauge.session import materialize
 from netgauge.sinks.hourly import HourlyTables
 from netgauge.sinks.render import created_at
 from netgauge.sinks.tables import Target, append_once, read_target
@@ -118,7 +119,8 @@ def settled_delays(
     settled = packets.where((F.col("sent_ns") >= (since["done_ns"] or 0)) & (F.col("sent_ns") < done))
     kept = packets.where(F.greatest("last_ns", "sent_ns") >= done).agg(F.min("first_ns")).first()[0]
     low = min(v for v in (kept, done) if v is not None)
-    delays = settled.withColumn("delay_ns", F.col("received_ns") - F.col("sent_ns"))
+    delays = materialize(settled.withColumn("delay_ns", F.col("received_ns") - F.col("sent_ns")))
+    packets.unpersist()
     return delays, {"done_ns": done, "max_ns": max_ns, "low_ns": low}
 
 

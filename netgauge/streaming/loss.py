@@ -8,12 +8,14 @@ change its delay. Each micro-batch adds its probe and data captures to a
 staging table partitioned by hour and computes the newly settled windows from
 it with the batch operator, so the stream's rows equal the batch result. The
 slice it reads starts at the earliest packet that is still of use, however long
-that packet's captures follow each other. Progress is stored per batch id, and
-all writes are insert-if-absent, so a replayed micro-batch changes nothing.
+that packet's captures follow each other. Progress is stored per batch id and
+windows are inserted only if absent, so a replayed micro-batch changes nothing.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +25,12 @@ from netgauge.operators.ingest import type_captures
 from netgauge.operators.loss import packet_loss_windows
 from netgauge.schema import DATA_STACK, DEFAULT_PACKET_GAP_NS, LOSS_WINDOW_NS, PROBE_STACK
 from netgauge.session import materialize
-from netgauge.sinks.tables import Target, append, insert_by_day, insert_if_absent, read_target
+from netgauge.sinks.tables import Target, append, insert_by_day, read_target
 from netgauge.streaming.source import DEFAULT_WATERMARK_NS, is_end_marker
 
 HOUR_NS = 3600 * 1_000_000_000
 LOSS_KEY = ("ip_src", "ip_dst", "start_ns")
+PROGRESS = "max_ns long, done_ns long, low_ns long"
 
 
 def loss_batch_writer(
@@ -43,32 +46,38 @@ def loss_batch_writer(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # A trigger reads the one record of the trigger before it, however many there are.
+        own, earlier = (Target(os.path.join(progress.path, f"batch_id={n}")) for n in (batch_id, batch_id - 1))
+        before = read_target(spark, earlier)
+        if read_target(spark, own) is not None:
+            return
         typed = type_captures(batch).where(F.col("ts_ns").isNotNull())
         ended = typed.where(is_end_marker()).limit(1).count() > 0
         staged = (
             typed.where(~is_end_marker() & F.col("protocols").isin(PROBE_STACK, DATA_STACK))
             .dropDuplicates(["doc_id"])
             .withColumn("hour_ns", window_start("ts_ns", HOUR_NS))
-        )
-        insert_if_absent(staged, staging, ["hour_ns", "doc_id"])
-
-        seen = read_target(spark, progress)
-        prev_max = prev_done = low_ns = None
-        if seen is not None:
-            last = seen.orderBy(F.col("batch_id").desc()).limit(1).collect()
-            if last:
-                prev_max, prev_done, low_ns = last[0]["max_ns"], last[0]["done_ns"], last[0]["low_ns"]
+        ).persist()
+        # Staging a replayed batch again is harmless: the slice below holds every document once.
+        append(staged, staging)
         batch_max = staged.agg(F.max("ts_ns")).first()[0]
+        staged.unpersist()
+        prev_max = prev_done = low_ns = None
+        if before is not None:
+            prev_max, prev_done, low_ns = before.first()
         known = [v for v in (prev_max, batch_max) if v is not None]
         if not known:
+            append(spark.createDataFrame([(None, None, None)], PROGRESS), own)
             return
         max_ns = max(known)
         slice_ = read_target(spark, staging)
         if low_ns is not None:
             slice_ = slice_.where((F.col("ts_ns") >= low_ns) & (F.col("hour_ns") >= low_ns - low_ns % HOUR_NS))
+        slice_ = slice_.dropDuplicates(["doc_id"]).persist()
         packets = materialize(flow_packet_spans(slice_, flows))
         delays = packets.where("sent_ns is not null").withColumn("delay_ns", F.col("received_ns") - F.col("sent_ns"))
         windows = materialize(packet_loss_windows(slice_, flows, delays, width_ns))
+        slice_.unpersist()
         if ended:
             done_ns = max_ns - max_ns % width_ns + width_ns
         else:
@@ -94,8 +103,6 @@ def loss_batch_writer(
         # Packets that reach into unsettled windows are read again from their first capture on.
         first = packets.where(F.greatest("last_ns", "sent_ns") >= done_ns).agg(F.min("first_ns")).first()[0]
         low_ns = min(v for v in (first, done_ns) if v is not None) - 2 * width_ns
-        row = spark.createDataFrame([(batch_id, max_ns, done_ns, low_ns)], "batch_id long, max_ns long, done_ns long, low_ns long")
-        if seen is None or seen.where(F.col("batch_id") == batch_id).limit(1).count() == 0:
-            append(row, progress)
+        append(spark.createDataFrame([(max_ns, done_ns, low_ns)], PROGRESS).coalesce(1), own)
 
     return run
