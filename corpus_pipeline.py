@@ -19,25 +19,42 @@ from netgauge.operators.joins import broadcast_if_small
 from netgauge.session import new_work_dir
 
 
+def _spare(docs: DataFrame, name: str) -> str:
+    """A column name like ``name`` that ``docs`` does not have."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def _decided(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
-    """``docs`` joined with ``decisions`` (doc_id, text_key, ...) as ``how`` says, without extra key columns."""
-    decisions = broadcast_if_small(stored(decisions, "decisions").withColumnsRenamed({"doc_id": "of_doc", "text_key": "of_text"}))
-    same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (text_key() == F.col("of_text"))
-    return docs.join(decisions, same, how).drop("of_doc", "of_text")
+    """``docs``, named document, joined with ``decisions`` (doc_id, text_key, ...), named decision, as ``how`` says."""
+    decisions = broadcast_if_small(stored(decisions, "decisions").alias("decision"))
+    same = F.col("document.doc_id").eqNullSafe(F.col("decision.doc_id")) & (text_key("document.text") == F.col("decision.text_key"))
+    return docs.alias("document").join(decisions, same, how)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity stays below their language's threshold."""
+    """Documents whose toxicity stays below their language's threshold.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     model, thresholds = train_toxicity(docs, read_corpus(spark, sf_dir, "labels").filter(~held_out()))
     limit = F.lit(thresholds[None])
     for lang, value in thresholds.items():
         if lang is not None:
             limit = F.when(F.col("lang") == lang, F.lit(value)).otherwise(limit)
-    return score_toxicity(docs, model).filter(F.col("score") < limit).select(docs.columns)
+    own = _spare(docs, "score")  # keeps a document column of the score's name
+    scored = score_toxicity(docs.withColumnsRenamed({c: own for c in docs.columns if c.lower() == "score"}), model)
+    kept = scored.filter(F.col("score") < limit)
+    return kept.select([F.col(own).alias(c) if c.lower() == "score" else F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group with the same text."""
+    """One document of each group with the same text.
+
+    Null and empty texts are the same. Of rows repeated with their id one stays.
+    """
     found = stored(exact_copies(docs).filter("not kept").select("doc_id", "text_key", "keep_id"), "exact-copies")
     same_id = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     rest = _decided(docs, found.filter(~same_id).select("doc_id", "text_key").distinct(), "left_anti")
@@ -50,19 +67,25 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of nearly equal texts."""
+    """One document of each group of nearly equal texts. Texts without words resemble nothing and stay."""
     return _decided(docs, near_copies(docs).filter("not kept").select("doc_id", "text_key").distinct(), "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them, none, once or twice."""
-    copies = mix_sources(docs).filter("copies > 0").groupBy("doc_id", "text_key").agg(F.max("copies").alias("mix_copies"))
+    """Documents as often as the mix of sources takes them, none, once or twice.
+
+    Rows without a source form a source of their own. Rows repeated with their
+    id are taken equally often.
+    """
+    copies = mix_sources(docs).filter("copies > 0").groupBy("doc_id", "text_key").agg(F.max("copies").alias("copies"))
+    number = _spare(docs, "copy")
     taken = _decided(docs, copies, "inner")
-    return taken.select(*docs.columns, F.explode(F.expr("sequence(1, mix_copies)")).alias("mix_copy")).drop("mix_copy")
+    each = F.explode(F.sequence(F.lit(1), F.col("decision.copies"))).alias(number)
+    return taken.select(*[F.col(f"document.`{c}`") for c in docs.columns], each).drop(number)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Training sequences of power-of-two length with their token ids."""
+    """Training sequences of power-of-two length with their token ids. Null and empty texts give their end id alone."""
     # Workers live on between stages, so what they remember adds to the other stages' memory.
     return pack_documents(docs, tokenizer_json(), known_words=200_000)
 
