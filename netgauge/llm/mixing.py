@@ -104,22 +104,43 @@ def landing(sizes: np.ndarray, chances: np.ndarray, rng: np.random.Generator) ->
     return out
 
 
+def _decided_longest(sizes: np.ndarray, chances: np.ndarray, rng: np.random.Generator) -> int:
+    """Decide the longest documents in place, until the others can make up for any of them; returns how many.
+
+    ``sizes`` fall. The others' chances take up the difference in words.
+    """
+    n = len(sizes)
+    rest = np.cumsum(sizes[::-1], dtype=float)[::-1]
+    fits = 8 * sizes <= rest
+    count = int(np.argmax(fits)) if fits.any() else 0
+    if count:
+        words = float(chances @ sizes)
+        chances[:count], words, total = longest_first(sizes[:count], words, float(rest[0]), rng.random(count))
+        expected = float(chances[count:] @ sizes[count:])
+        if words <= expected:
+            chances[count:] *= words / max(expected, 1.0)
+        else:
+            chances[count:] = 1 - (1 - chances[count:]) * (total - words) / max(total - expected, 1.0)
+    return count
+
+
 def _flown(rows: pd.DataFrame) -> pd.DataFrame:
     """One group's documents after the flight, and after the landing where a source is in one group.
 
     Some of the shorter documents sit out the flight. In the landing they make up
     for the long ones, which the flight leaves undecided, so together they are
-    several times as long as the longest document.
+    several times as long as the longest document that flies.
     """
     rows = rows.sort_values(["size", "draw"], ascending=[False, True], ignore_index=True)
     sizes, chances, n = rows["size"].to_numpy(), rows["chance"].to_numpy().copy(), len(rows)
     last = rows["groups"].iloc[0] == 1
-    needed = 4 * sizes[0] / max(1.0, sizes[n // 4 :].mean()) if last else n / 100
-    waiting = np.unique(np.linspace(n // 4, n - 1, int(min(max(14, needed), n))).astype(int))
-    flying = np.setdiff1d(np.arange(n), waiting) if needed < n - n // 4 else np.array([], int)
     rng = np.random.default_rng(abs(int(rows["draw"].iloc[0])))
-    if len(flying):
-        chances[flying] = flight(sizes[flying], chances[flying], rng)
+    first = _decided_longest(sizes, chances, rng) if last else 0
+    shorter = first + (n - first) // 4
+    needed = 4 * sizes[first] / max(1.0, sizes[shorter:].mean()) if last else n / 100
+    waiting = np.unique(np.linspace(shorter, n - 1, int(min(max(_SHORTEST, needed), n))).astype(int))
+    flying = np.setdiff1d(np.arange(first, n), waiting)
+    chances[flying] = flight(sizes[flying], chances[flying], rng)
     return rows.assign(chance=landing(sizes, chances, rng) if last else chances)
 
 
