@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VERSION = ("batch_no", "write_id")
-STORE_COLUMNS = ("name", "sex", "age", "batch_no", "write_id")
+STORE_COLUMNS = ("name", "sex", "age", "batch_no", "write_id", "writes")
 
 
 def latest_writes(writes: DataFrame) -> DataFrame:
@@ -34,21 +34,19 @@ def latest_writes(writes: DataFrame) -> DataFrame:
 
 
 def apply_writes(store: DataFrame | None, writes: DataFrame) -> DataFrame:
-    """The store after ``writes``: one document per name with the version that wrote it.
+    """The store after ``writes``: one document per name with the version that wrote it and its number of writes.
 
-    A write replaces a stored document only when its ``(batch_no, write_id)``
-    is newer, so replaying batches already applied changes nothing.
+    Only writes newer than the stored document, by ``(batch_no, write_id)``,
+    count, so replaying batches already applied changes nothing.
     """
-    incoming = latest_writes(writes).select(*STORE_COLUMNS)
     if store is None:
-        return incoming
+        return latest_writes(writes).select(*STORE_COLUMNS)
     stored = store.select(*STORE_COLUMNS)
-    ver = F.struct(*VERSION)
-    newer = incoming.alias("i").join(stored.select("name", ver.alias("_sv")).alias("s"), "name", "left").where(
-        F.col("_sv").isNull() | (F.struct(F.col("i.batch_no"), F.col("i.write_id")) > F.col("_sv"))
-    ).select(*[F.col(f"i.{c}").alias(c) for c in STORE_COLUMNS])
-    kept = stored.join(newer.select("name"), "name", "left_anti")
-    return kept.unionByName(newer)
+    known = stored.select("name", F.struct(*VERSION).alias("_version"), F.col("writes").alias("_writes"))
+    newer = writes.join(known, "name", "left").where(F.col("_version").isNull() | (F.struct(*VERSION) > F.col("_version")))
+    fresh = latest_writes(newer.drop("_version", "_writes")).join(known, "name", "left")
+    fresh = fresh.withColumn("writes", F.col("writes") + F.coalesce("_writes", F.lit(0))).select(*STORE_COLUMNS)
+    return stored.join(fresh.select("name"), "name", "left_anti").unionByName(fresh)
 
 
 def documents_with_sex(store: DataFrame, sex: str) -> DataFrame:
@@ -56,11 +54,9 @@ def documents_with_sex(store: DataFrame, sex: str) -> DataFrame:
     return store.where(F.col("sex") == F.lit(sex)).select("name", "sex", "age").orderBy("name")
 
 
-def keyed_store_snapshot(writes: DataFrame) -> DataFrame:
-    """Final content of the store: one document per name, its write count and winning write id."""
-    return latest_writes(writes).select(
-        "name", "sex", "age", "writes", F.col("write_id").alias("last_write_id")
-    )
+def store_overview(store: DataFrame) -> DataFrame:
+    """Content of the store: one document per name, its write count and winning write id."""
+    return store.select("name", "sex", "age", "writes", F.col("write_id").alias("last_write_id"))
 
 
 def keyed_write_conflicts(writes: DataFrame) -> DataFrame:

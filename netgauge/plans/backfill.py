@@ -17,7 +17,7 @@ from netgauge.operators.revision import KEY, SPAN, differing_rows, merged_packet
 from netgauge.operators.throughput import LINK_KEY, link_throughput_windows, port_throughput_windows
 from netgauge.plans.common import flows, table_path
 from netgauge.plans.loss import PACKET_LOSS_WINDOWS_SQL
-from netgauge.plans.storing import ingest_captures
+from netgauge.plans.storing import RESULTS, ingest_captures
 from netgauge.plans.throughput import LINK_THROUGHPUT_WINDOWS_SQL, PORT_THROUGHPUT_WINDOWS_SQL
 from netgauge.schema import DATA_STACK, DEFAULT_PACKET_GAP_NS, LOSS_WINDOW_NS, NS_PER_SECOND, THROUGHPUT_WINDOW_NS
 from netgauge.session import materialize, new_work_dir
@@ -31,9 +31,7 @@ CUTOFF = dt.datetime(2026, 3, 2, 3, tzinfo=dt.timezone.utc)
 
 SCHEMAS = {
     "packets": "ip_src string, ip_dst string, ip_id string, tcp_seq long, first_ns long, last_ns long, sent_ns long, received_ns long",
-    "loss": "ip_src string, ip_dst string, start_ns long, end_ns long, shift_ns long, sent long, received long, loss_rate double",
-    "port": "eth_src string, start_ns long, end_ns long, total_bytes long, bytes_per_s double, last_ns long",
-    "link": "eth_src string, eth_dst string, ip_src string, ip_dst string, start_ns long, end_ns long, total_bytes long, bytes_per_s double",
+    **{metric: RESULTS[metric] for metric in ("loss", "port", "link")},
 }
 KEYS = {"loss": [*FLOW, "start_ns"], "port": ["eth_src", "start_ns"], "link": [*LINK_KEY, "start_ns"]}
 FIGURES = {"loss": "loss_rate", "port": "bytes_per_s", "link": "bytes_per_s"}

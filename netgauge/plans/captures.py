@@ -15,7 +15,7 @@ from netgauge.plans.common import table_path
 from netgauge.plans.storing import ingest_captures, stored_result
 from netgauge.session import new_work_dir
 from netgauge.sinks.tables import Target
-from netgauge.schema import PROBE_STACK
+from netgauge.schema import CAPTURE_SCHEMA, PROBE_STACK
 
 # The monitored flow and source address the selection reports look at.
 WATCHED_SOURCE = "172.16.0.11"
@@ -32,7 +32,8 @@ def capture_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canonical capture table: typed, one row per document, usable time only; the others go to quarantine."""
     quarantine = Target(os.path.join(new_work_dir(spark, "quarantine"), "rows"))
     return stored_result(
-        ingest.capture_columns(captures(spark, data_dir)),
+        spark,
+        CAPTURE_SCHEMA,
         lambda target: ingest_captures(spark, table_path(data_dir, "capture_log"), target, quarantine),
     )
 

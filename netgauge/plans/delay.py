@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from netgauge.operators import delay as delay_ops
 from netgauge.plans.common import PROBE_DELAYS_SQL, PROBES, captures, flows
-from netgauge.plans.storing import store_probe_delays, stored_result
+from netgauge.plans.storing import RESULTS, store_first_probe_delay, store_probe_delays, stored_result
 
 
 def probe_delay_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-to-end delay of every sent probe packet of every catalogued flow."""
     c, f = captures(spark, data_dir, PROBES, repeats=True), flows(spark, data_dir)
-    return stored_result(delay_ops.probe_delays(c, f), lambda target: store_probe_delays(c, f, target))
+    return stored_result(spark, RESULTS["delay"], lambda target: store_probe_delays(c, f, target))
 
 
 PROBE_DELAY_SERIES_SQL = PROBE_DELAYS_SQL + "SELECT * FROM delays"
@@ -20,7 +20,8 @@ PROBE_DELAY_SERIES_SQL = PROBE_DELAYS_SQL + "SELECT * FROM delays"
 
 def first_probe_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per catalogued flow, the delay of its earliest sent probe packet."""
-    return delay_ops.first_probe_delay(probe_delay_series(spark, data_dir))
+    c, f = captures(spark, data_dir, PROBES, repeats=True), flows(spark, data_dir)
+    return stored_result(spark, RESULTS["delay"], lambda target: store_first_probe_delay(c, f, target))
 
 
 FIRST_PROBE_DELAY_SQL = PROBE_DELAYS_SQL + """

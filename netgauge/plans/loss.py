@@ -8,7 +8,7 @@ from netgauge.operators import delay as delay_ops
 from netgauge.operators import loss as loss_ops
 from netgauge.operators import reports
 from netgauge.plans.common import PROBE_DELAYS_SQL, PROBES_AND_DATA, captures, flows
-from netgauge.plans.storing import stored_result, store_packet_loss
+from netgauge.plans.storing import RESULTS, stored_result, store_packet_loss
 from netgauge.schema import PACKET_KEY
 from netgauge.session import materialize
 
@@ -25,8 +25,7 @@ def _stored_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 def packet_loss_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per flow and second, loss with the receive window shifted by the window's first measured delay."""
     c, f = _stored_captures(spark, data_dir), flows(spark, data_dir)
-    like = loss_ops.packet_loss_windows(c, f, delay_ops.probe_delays(c, f))
-    return stored_result(like, lambda target: store_packet_loss(c, f, target))
+    return stored_result(spark, RESULTS["loss"], lambda target: store_packet_loss(c, f, target))
 
 
 # Shared SQL start: flow data captures and per-window sent counts.

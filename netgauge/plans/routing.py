@@ -10,7 +10,7 @@ from netgauge.operators import impact, routing
 from netgauge.operators.delay import probe_delays
 from netgauge.operators.loss import flow_data_captures
 from netgauge.plans.common import OSPF, PROBE_DELAYS_SQL, PROBES_AND_DATA, TYPED_CAPTURES_SQL, captures, flows
-from netgauge.plans.storing import store_route_convergence, stored_result
+from netgauge.plans.storing import RESULTS, store_route_convergence, stored_result
 from netgauge.schema import PACKET_KEY
 from netgauge.session import materialize
 
@@ -19,7 +19,7 @@ def route_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last link-state acknowledgment minus first database description, over the whole capture."""
     c = captures(spark, data_dir, OSPF, repeats=True)
     clock = dt.datetime.now(dt.timezone.utc)
-    return stored_result(routing.route_convergence(c), lambda target: store_route_convergence(c, target, clock))
+    return stored_result(spark, RESULTS["convergence"], lambda target: store_route_convergence(c, target, clock))
 
 
 ROUTE_CONVERGENCE_SQL = TYPED_CAPTURES_SQL + """

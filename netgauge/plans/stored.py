@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from netgauge.operators import keyed, throughput
 from netgauge.plans.common import TYPED_CAPTURES_SQL, captures, table
+from netgauge.plans.storing import upsert_keyed_writes
+from netgauge.session import new_work_dir
 from netgauge.sinks.render import render_link_results as render
+from netgauge.sinks.snapshots import latest_snapshot
 from netgauge.sources.tables import typed_stored_delays
 
 # Fixed clock for rendered results, so a rerun renders the same rows.
@@ -30,10 +35,18 @@ FROM delay_history
 """
 
 
+def _written_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed store after two rounds of upserts: the earlier half of the batches, then the others."""
+    writes, root = table(spark, data_dir, "keyed_writes"), os.path.join(new_work_dir(spark, "documents"), "store")
+    middle = writes.agg(F.floor(F.avg("batch_no"))).first()[0]
+    for part in (writes.where(F.col("batch_no") <= F.lit(middle)), writes.where(F.col("batch_no") > F.lit(middle))):
+        upsert_keyed_writes(spark, part, root)
+    return latest_snapshot(spark, root)[1]
+
+
 def keyed_document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all keyed writes, last write winning, and read back one sex's documents by name."""
-    store = keyed.apply_writes(None, table(spark, data_dir, "keyed_writes"))
-    return keyed.documents_with_sex(store, READ_BACK_SEX)
+    return keyed.documents_with_sex(_written_store(spark, data_dir), READ_BACK_SEX)
 
 
 KEYED_DOCUMENT_UPSERT_SQL = f"""
@@ -46,7 +59,7 @@ WHERE r = 1 AND sex = '{READ_BACK_SEX}' ORDER BY name
 
 def keyed_store_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed store after all writes, one document per name."""
-    return keyed.keyed_store_snapshot(table(spark, data_dir, "keyed_writes"))
+    return keyed.store_overview(_written_store(spark, data_dir))
 
 
 KEYED_STORE_SNAPSHOT_SQL = """

@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from netgauge.functions.timebins import floor_div
 from netgauge.operators import delay as delay_ops
@@ -35,12 +36,23 @@ JITTER_HISTORY = "id bigint, jitter bigint, handle_id bigint, create_at string"
 DELAY_KEY = ["ip_src", "ip_dst", "ip_id", "tcp_seq", "sent_ns"]
 
 
-def stored_result(like: DataFrame, store: Callable[[Target], None]) -> DataFrame:
-    """Run a storing job into a fresh table of the work folder and read back its rows, in the columns of ``like``."""
-    target = Target(os.path.join(new_work_dir(like.sparkSession, "results"), "rows"))
+# The columns of the stored metric tables.
+RESULTS = {
+    "delay": "ip_src string, ip_dst string, ip_id string, tcp_seq long, sent_ns long, received_ns long, delay_ns long",
+    "loss": "ip_src string, ip_dst string, start_ns long, end_ns long, shift_ns long, sent long, received long, loss_rate double",
+    "port": "eth_src string, start_ns long, end_ns long, total_bytes long, bytes_per_s double, last_ns long",
+    "link": "eth_src string, eth_dst string, ip_src string, ip_dst string, start_ns long, end_ns long, total_bytes long, bytes_per_s double",
+    "hops": "ip_src string, ip_dst string, ip_id string, tcp_seq long, first_ns long, hops long",
+    "convergence": "start_ns long, end_ns long, convergence_ns long",
+}
+
+
+def stored_result(spark: SparkSession, schema: str | StructType, store: Callable[[Target], None]) -> DataFrame:
+    """Run a storing job into a fresh table of the work folder and read back its rows, in the columns of ``schema``."""
+    target = Target(os.path.join(new_work_dir(spark, "results"), "rows"))
     store(target)
-    stored = read_target(like.sparkSession, target)
-    return like.limit(0) if stored is None else stored.select(like.columns)
+    stored, none = read_target(spark, target), spark.createDataFrame([], schema)
+    return none if stored is None else stored.select(none.columns)
 
 
 def stored_copy(table: DataFrame, name: str) -> Target:
@@ -142,10 +154,12 @@ def store_port_throughput(captures: DataFrame, target: Target) -> None:
     insert_by_day(throughput.port_throughput_windows(captures), target, ["eth_src", "start_ns"], "start_ns", unique=True)
 
 
-def store_link_throughput(captures: DataFrame, target: Target, clock: dt.datetime) -> None:
-    """Append link throughput in the stored layout (type 'link', epoch text times), each window once."""
-    rendered = render_link_results(throughput.link_throughput_windows(captures), clock)
-    insert_if_absent(rendered, target, ["eth_src", "eth_dst", "ip_src", "ip_dst", "start_time"])
+def store_link_throughput(captures: DataFrame, target: Target, clock: dt.datetime) -> DataFrame:
+    """Append link throughput in the stored layout (type 'link', epoch text times), each window once; returns the windows."""
+    windows = materialize(throughput.link_throughput_windows(captures))
+    rendered = render_link_results(windows, clock)
+    insert_if_absent(rendered, target, ["eth_src", "eth_dst", "ip_src", "ip_dst", "start_time"], unique=True)
+    return windows
 
 
 def store_hop_counts(captures: DataFrame, target: Target) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from netgauge.operators import throughput as tp
 from netgauge.operators.selection import filter_open_span
 from netgauge.plans.common import TYPED_CAPTURES_SQL, captures
-from netgauge.plans.storing import store_port_throughput, stored_result
+from netgauge.plans.storing import RESULTS, store_link_throughput, store_port_throughput, stored_result
+from netgauge.session import new_work_dir
+from netgauge.sinks.tables import Target
 
 # The open span the span reports cover: ten minutes from 2026-03-02T01:00:00Z.
 SPAN_START_NS = 1772413200000000000
@@ -19,7 +22,7 @@ SPAN_END_NS = 1772413800000000000
 def port_throughput_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and bytes per second sent by each MAC in every 500 ms window."""
     c = captures(spark, data_dir)
-    return stored_result(tp.port_throughput_windows(c), lambda target: store_port_throughput(c, target))
+    return stored_result(spark, RESULTS["port"], lambda target: store_port_throughput(c, target))
 
 
 PORT_THROUGHPUT_WINDOWS_SQL = TYPED_CAPTURES_SQL + """
@@ -32,7 +35,8 @@ FROM captures GROUP BY 1, 2
 
 def link_throughput_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and bytes per second on each link in every 500 ms window."""
-    return tp.link_throughput_windows(captures(spark, data_dir))
+    stored = Target(os.path.join(new_work_dir(spark, "link-throughput"), "rows"))
+    return store_link_throughput(captures(spark, data_dir), stored, dt.datetime.now(dt.timezone.utc))
 
 
 LINK_THROUGHPUT_WINDOWS_SQL = TYPED_CAPTURES_SQL + """

@@ -7,25 +7,16 @@ overwritten and a failed write leaves the previous snapshot intact.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netgauge.operators.keyed import STORE_COLUMNS, apply_writes
-
-
-def _all_snapshots(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(root)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in (err.getCondition() or "") or "Path does not exist" in str(err):
-            return None
-        raise
+from netgauge.sinks.tables import Target, read_target
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> tuple[int, DataFrame | None]:
     """The newest snapshot number (0 when none) and its documents."""
-    snaps = _all_snapshots(spark, root)
+    snaps = read_target(spark, Target(root))
     if snaps is None:
         return 0, None
     number = snaps.agg(F.max("snapshot")).first()[0] or 0
