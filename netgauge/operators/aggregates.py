@@ -1,4 +1,4 @@
-"""Grouped capture aggregates used by every metric: counts, byte totals, first and last sighting.
+"""Grouped capture aggregates: counts, byte totals, first and last sighting.
 
 Each is one ``groupBy().agg()`` with a map-side pre-aggregation; an empty group
 gives no row, which doubles as the "no data" guard of a metric.
