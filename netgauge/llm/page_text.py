@@ -5,13 +5,14 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from netgauge.llm.tables import ship_package
+from netgauge.llm.words import text_groups
 
 # Elements whose content is never shown as text. Annotations repeat a formula in another notation.
 _HIDDEN = "script style title noscript template svg textarea select iframe object canvas annotation annotation-xml"
@@ -21,6 +22,7 @@ _TOKEN = re.compile(
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?a-z][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
+_END_OF_HIDDEN = re.compile(r"(?:-->|</[a-z][a-z0-9:-]*\s*>)\Z", re.IGNORECASE)
 # A slash at the end of an unquoted value, as in <a href=/>, does not close the element.
 _SLASH_IN_VALUE = re.compile(r"=\s*[^\s\"']*/\Z")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -44,6 +46,7 @@ _BOILERPLATE_NAMES = re.compile(
     r"repl(?:y|ies)|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+_HEADER_NAME = re.compile(r"(?<![^\s_-])header(?![^\s_-])", re.IGNORECASE)
 _CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:$|[\s_-])", re.IGNORECASE)
 
 # Log-odds of content: for every block, per ln(1 + words), for a text all of links, inside content, inside boilerplate.
@@ -69,16 +72,48 @@ class Block:
         self.linked, self.heading, self.item = linked, heading, item
 
 
+def _tokens(page: str) -> Iterator[tuple[str, re.Match | None]]:
+    """The page's tags, comments and hidden elements in order, each with the text before it; the text behind the last is alone.
+
+    Only what is left open reaches beyond the last ``>``, so tags are searched up to there: a page that opens
+    many and closes none would be read to its end for each.
+    """
+    last, at, token = page.rfind(">") + 1, 0, None
+    for token in _TOKEN.finditer(page, 0, last):
+        yield page[at : token.start()], token
+        at = token.end()
+    if token and at == last and (token[1] or token[0].startswith("<!--")) and not _END_OF_HIDDEN.search(token[0][-100:]):
+        return
+    yield page[at:].split("<!--", 1)[0], None
+
+
+class _Element:
+    """An open element: what it is within, and the parents of the blocks directly in it."""
+
+    __slots__ = ("name", "content", "boilerplate", "wrappers", "article", "holder", "parent", "section")
+
+    def __init__(self, name: str, number: int, outer: _Element | None):
+        self.name = name
+        self.content, self.boilerplate, self.wrappers, self.article = (
+            (outer.content, outer.boilerplate, outer.wrappers, outer.article) if outer else (False, False, 0, False)
+        )
+        # Inline elements and paragraphs hold no blocks of their own; headings and lists belong to the section around them.
+        own = outer is None or (name not in _INLINE and name != "p")
+        self.holder, self.parent = (name, number) if own else (outer.holder, outer.parent)
+        self.section = number if outer is None or name not in _WITHIN else outer.section
+
+
 def page_blocks(page: str) -> list[Block]:
     """The blocks of a page in page order, character references decoded and white space collapsed.
 
     An article or main element ends the boilerplate marks around it, and a form
-    is no mark by itself: both may wrap the whole page. Blocks under more such
-    wrappers than the page's text are boilerplate, as teasers in a sidebar are.
+    is no mark by itself: both may wrap the whole page. Nor is a header within an
+    article, which holds its headline. Blocks under more such wrappers than the
+    page's text are boilerplate, as teasers in a sidebar are.
     """
     blocks, parts, linked = [], [], 0
-    # Open elements: name, number, inside content, inside boilerplate, wrappers around it.
-    stack, number, at, links = [("", 0, False, False, 0)], 0, 0, 0
+    stack, number, links = [_Element("", 0, None)], 0, 0
+    opened: Counter[str] = Counter()
     wrapped: list[tuple[Block, int]] = []
     words_within: dict[int, int] = {0: 0}
 
@@ -86,30 +121,26 @@ def page_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            _, _, content, boilerplate, wrappers = stack[-1]
-            holder, parent = next(((name, n) for name, n, *_ in reversed(stack) if name not in _INLINE and name != "p"), ("", 0))
-            is_linked, heading, item = 2 * linked > len(text), holder in _HEADINGS, holder in _LISTS
-            if (heading or item) and not is_linked:
-                # Siblings of the paragraphs around the heading or list.
-                parent = next((n for name, n, *_ in reversed(stack) if name not in _WITHIN), 0)
+            within = stack[-1]
+            is_linked, heading, item = 2 * linked > len(text), within.holder in _HEADINGS, within.holder in _LISTS
+            # Headings and items of text are siblings of the paragraphs around the heading or list.
+            parent = within.section if (heading or item) and not is_linked else within.parent
             words = text.count(" ") + 1
             odds = _BASE + _WORDS * math.log(1 + words) + _LINKS * min(1.0, linked / len(text))
-            odds += _INSIDE_CONTENT * content + _INSIDE_BOILERPLATE * boilerplate
+            odds += _INSIDE_CONTENT * within.content + _INSIDE_BOILERPLATE * within.boilerplate
             blocks.append(Block(text, odds, parent, is_linked, heading, item))
-            if not boilerplate:
-                wrapped.append((blocks[-1], wrappers))
+            if not within.boilerplate:
+                wrapped.append((blocks[-1], within.wrappers))
                 if odds > 0:
-                    words_within[wrappers] = words_within.get(wrappers, 0) + words
+                    words_within[within.wrappers] = words_within.get(within.wrappers, 0) + words
         parts.clear()
         linked = 0
 
-    for token in _TOKEN.finditer(page):
-        text = page[at : token.start()]
+    for text, token in _tokens(page):
         if text:
             parts.append(text)
-            linked += len(text) if links else 0
-        at = token.end()
-        if not token[3]:
+            linked += len(text) if links and token else 0
+        if not token or not token[3]:
             continue
         name = token[3].lower()
         if name not in _INLINE:
@@ -117,27 +148,33 @@ def page_blocks(page: str) -> list[Block]:
         elif name in _SPACED:
             parts.append(" ")
         if token[2]:
-            if any(name == open_[0] for open_ in stack):
-                while stack.pop()[0] != name:
-                    pass
-                links = sum(open_[0] == "a" for open_ in stack)
+            while opened[name]:
+                closed = stack.pop().name
+                opened[closed] -= 1
+                links -= closed == "a"
+                if closed == name:
+                    break
         elif name not in _VOID and not (token[4].endswith("/") and not _SLASH_IN_VALUE.search(token[4])):
             number += 1
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(token[4])) if "=" in token[4] else ""
-            _, _, content, boilerplate, wrappers = stack[-1]
+            element = _Element(name, number, stack[-1])
             if name not in _WHOLE_PAGE:
                 named_content = bool(names and _CONTENT_NAMES.search(names))
-                marked = name in _BOILERPLATE_TAGS or bool(names and _BOILERPLATE_NAMES.search(names))
+                if name == "header" and element.article:
+                    marked = bool(_BOILERPLATE_NAMES.search(_HEADER_NAME.sub(" ", names)))
+                else:
+                    marked = name in _BOILERPLATE_TAGS or bool(names and _BOILERPLATE_NAMES.search(names))
                 if name in _CONTENT_TAGS:
-                    wrappers, boilerplate = wrappers + boilerplate, False
+                    element.wrappers, element.boilerplate = element.wrappers + element.boilerplate, False
+                    element.article = name == "article"
                     marked = marked and name == "article" and not named_content
-                elif name == "form" and not boilerplate:
-                    wrappers, marked = wrappers + 1, False
-                content = content or name in _CONTENT_TAGS or named_content
-                boilerplate = boilerplate or marked
-            stack.append((name, number, content, boilerplate, wrappers))
+                elif name == "form" and not element.boilerplate:
+                    element.wrappers, marked = element.wrappers + 1, False
+                element.content = element.content or name in _CONTENT_TAGS or named_content
+                element.boilerplate = element.boilerplate or marked
+            stack.append(element)
+            opened[name] += 1
             links += name == "a"
-    parts.append(page[at:])
     close_block()
     # The fewest wrappers that hold a fair part of the text.
     usual = min(n for n, words in words_within.items() if words >= _FAIR_PART * max(words_within.values()))
@@ -157,43 +194,98 @@ def page_blocks(page: str) -> list[Block]:
     return blocks
 
 
+# Capacities below this are rounding errors.
+_NOTHING = 1e-12
+
+
+def _source_side(nodes: list[int], odds: list[float], room: list[dict[int, float]]) -> set[int]:
+    """Those of the connected ``nodes`` that the source still reaches under a maximum flow.
+
+    Each pass measures every node's distance from the nodes with supply left and
+    fills all paths that lead away from them, so the shortest open path grows
+    from pass to pass.
+    """
+    supply = {i: odds[i] for i in nodes if odds[i] > _NOTHING}
+    demand = {i: -odds[i] for i in nodes if odds[i] < -_NOTHING}
+    while True:
+        distance = {i: 0 for i, s in supply.items() if s > _NOTHING}
+        queue, open_path = deque(distance), False
+        while queue:
+            a = queue.popleft()
+            open_path = open_path or demand.get(a, 0.0) > _NOTHING
+            for b, capacity in room[a].items():
+                if capacity > _NOTHING and b not in distance:
+                    distance[b] = distance[a] + 1
+                    queue.append(b)
+        if not open_path:
+            return set(distance)
+        onward: dict[int, list[int]] = {}
+        for source in [i for i, d in distance.items() if d == 0]:
+            path = [source]
+            while path and supply[source] > _NOTHING:
+                a = path[-1]
+                if demand.get(a, 0.0) > _NOTHING:
+                    steps = list(zip(path, path[1:]))
+                    flow = min(supply[source], demand[a], *(room[x][y] for x, y in steps))
+                    supply[source] -= flow
+                    demand[a] -= flow
+                    for x, y in steps:
+                        room[x][y] -= flow
+                        room[y][x] += flow
+                    # Go on from the first step that is full now.
+                    full = next((k for k, (x, y) in enumerate(steps) if room[x][y] <= _NOTHING), len(steps))
+                    del path[full + 1 :]
+                    continue
+                if a not in onward:
+                    onward[a] = [b for b in room[a] if distance.get(b, 0) == distance[a] + 1]
+                while onward[a] and room[a][onward[a][-1]] <= _NOTHING:
+                    onward[a].pop()
+                if onward[a]:
+                    path.append(onward[a][-1])
+                else:
+                    path.pop()
+                    if path:
+                        onward[path[-1]].pop()
+
+
 def content_side(odds: list[float], edges: dict[tuple[int, int], float]) -> list[bool]:
     """Which nodes lie on the content side of the minimum cut.
 
     Positive odds are a node's capacity from the source, negative ones its
     capacity to the sink, and ``edges`` connect nodes in both directions.
-    Augmenting along shortest paths finds the maximum flow; what the source
-    still reaches then is content.
+    A node whose own capacity outweighs all its edges is on that side in any
+    minimum cut; its edges then count for its neighbours' own capacities, which
+    may settle them too. What is left falls into short pieces, and a maximum flow
+    through each finds its cut: what the source still reaches is content.
     """
+    odds = list(odds)
     room: list[dict[int, float]] = [{} for _ in odds]
     for (a, b), capacity in edges.items():
         room[a][b] = room[a].get(b, 0.0) + capacity
         room[b][a] = room[b].get(a, 0.0) + capacity
-    supply = [max(o, 0.0) for o in odds]
-    demand = [max(-o, 0.0) for o in odds]
-    while True:
-        before = {i: -1 for i, s in enumerate(supply) if s > 1e-12}
-        queue, sink = deque(before), -1
-        while queue and sink < 0:
-            a = queue.popleft()
-            for b, capacity in room[a].items():
-                if capacity > 1e-12 and b not in before:
-                    before[b] = a
-                    if demand[b] > 1e-12:
-                        sink = b
-                        break
-                    queue.append(b)
-        if sink < 0:
-            return [i in before for i in range(len(odds))]
-        path = [sink]
-        while before[path[-1]] >= 0:
-            path.append(before[path[-1]])
-        flow = min(supply[path[-1]], demand[sink], *(room[a][b] for b, a in zip(path, path[1:])))
-        supply[path[-1]] -= flow
-        demand[sink] -= flow
-        for b, a in zip(path, path[1:]):
-            room[a][b] -= flow
-            room[b][a] += flow
+    side: list[bool | None] = [None] * len(odds)
+    waiting = deque(range(len(odds)))
+    while waiting:
+        i = waiting.popleft()
+        held = sum(room[i].values())
+        if side[i] is None and (odds[i] > held + _NOTHING or -odds[i] >= held - _NOTHING):
+            side[i] = odds[i] > held + _NOTHING
+            for j, capacity in room[i].items():
+                odds[j] += capacity if side[i] else -capacity
+                del room[j][i]
+                waiting.append(j)
+            room[i].clear()
+    for i in range(len(odds)):
+        if side[i] is None:
+            piece, side[i] = [i], False
+            for a in piece:
+                for b in room[a]:
+                    if side[b] is None:
+                        side[b] = False
+                        piece.append(b)
+            for a in _source_side(piece, odds, room):
+                side[a] = True
+    return side
 
 
 def main_text(page: str | None) -> str:
@@ -226,9 +318,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                rows = batch.slice(i, 500)
-                texts = pa.array([main_text(page) for page in rows["html"].to_pylist()], pa.string())
+            for rows, sources in text_groups(batch, "html"):
+                texts = pa.array([main_text(page) for page in sources], pa.string())
                 yield pa.RecordBatch.from_arrays([*rows.select(kept).columns, texts], [*kept, "text"])
 
     return pages.select(*kept, "html").mapInArrow(extracted, pages.select(*kept).schema.add("text", "string"))
