@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from netgauge.llm.tables import ship_package, stored
 from netgauge.llm.tokens import text_encoder
 from netgauge.llm.words import text_groups
+from netgauge.operators.joins import broadcast_if_small
 
+# Partitions whose pieces are numbered together.
+_RANGE = 1000
 _ARROW_SCHEMA = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
     ("doc_tokens", pa.int64()), ("part", pa.int32()), ("place", pa.int64()),
@@ -77,11 +80,19 @@ def pack_documents(
                 )
 
     cut = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pieces, _SCHEMA), "pieces")
-    # One row per written partition and length: small enough for one task and for a broadcast.
-    earlier = Window.orderBy(F.desc("length"), "part").rowsBetween(Window.unboundedPreceding, -1)
-    counts = cut.groupBy("part", "length").count()
-    firsts = counts.select("part", "length", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("first"))
-    return cut.join(F.broadcast(firsts), ["part", "length"]).select(
+    # Pieces of equal length are numbered across partitions: first across ranges of partitions, then within each range.
+    counts = stored(
+        cut.groupBy("part", "length").count().withColumn("range", F.floor(F.col("part") / _RANGE)), "piece-counts"
+    )
+    before = Window.orderBy(F.desc("length"), "range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counts.groupBy("length", "range").agg(F.sum("count").alias("count")).select(
+        "length", "range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("range_first")
+    )
+    within = Window.partitionBy("length", "range").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = counts.withColumn("earlier", F.coalesce(F.sum("count").over(within), F.lit(0))).join(ranges, ["length", "range"]).select(
+        "part", "length", (F.col("range_first") + F.col("earlier")).alias("first")
+    )
+    return cut.join(broadcast_if_small(stored(firsts, "piece-firsts")), ["part", "length"]).select(
         "doc_id", "start", "length", "ids", "doc_tokens",
         (F.col("first") + F.col("place")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"),
     )
