@@ -6,9 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netgauge.llm.set_pairs import pairs_across, rare_elements
 from netgauge.llm.tables import ship_package, stored, text_key
 from netgauge.llm.words import mixed, text_groups, word_hashes
 from netgauge.operators.components import connected_components
@@ -151,51 +152,6 @@ def _compared(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[
         yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
 
-def _listed_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per text and shingle, with the shingle's weight and the text's total."""
-    for batch in batches:
-        for row, root, shingles, weights in zip(*(batch[c].to_pylist() for c in ("row", "root", "shingles", "weights"))):
-            shingle = np.frombuffer(shingles, "<u4").astype(np.int64)
-            n = len(shingle)
-            weight = np.ones(n, np.float32) if weights is None else np.frombuffer(weights, "<f4")
-            columns = [np.full(n, row), np.full(n, root), shingle, weight.astype(float), np.full(n, weight.sum(dtype=float))]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "root", "shingle", "weight", "total"])
-
-
-def _pairs_across(texts: DataFrame, similarity: float) -> DataFrame:
-    """All pairs (a, b) of ``texts`` (row, root, shingles, weights) with different roots that can reach ``similarity``.
-
-    Two such texts share one of their rarest shingles: those that together
-    weigh just over ``1 - similarity`` of the text. A shingle's texts of its most
-    frequent root are not paired with each other, so a large settled group costs
-    only its comparison with the few texts outside it.
-    """
-    listed = stored(
-        texts.mapInArrow(_listed_shingles, "row long, root long, shingle long, weight double, total double"), "listed-shingles"
-    )
-    rarest_first = Window.partitionBy("row").orderBy("count", "shingle").rowsBetween(Window.unboundedPreceding, -1)
-    rare = stored(
-        listed.join(listed.groupBy("shingle").count(), "shingle")
-        .withColumn("before", F.coalesce(F.sum("weight").over(rarest_first), F.lit(0.0)))
-        .filter((F.col("count") > 1) & (F.col("before") <= (1 - similarity + 1e-6) * F.col("total")))
-        .select("shingle", "row", "root", "total", (F.col("total") - F.col("before")).alias("rest")),
-        "rare-shingles",
-    )
-    homes = rare.groupBy("shingle", "root").count().groupBy("shingle").agg(
-        F.max(F.struct("count", "root"))["root"].alias("home"), F.count("*").alias("roots")
-    )
-    met = stored(rare.join(homes.filter("roots > 1"), "shingle"), "mixed-shingles")
-    a, b = met.filter("root != home").alias("a"), met.alias("b")
-    # From the first shingle that two texts share, neither can share more than the rest of its weight.
-    needed = (similarity / (1 + similarity) - 1e-6) * (F.col("a.total") + F.col("b.total"))
-    in_reach = F.least("a.rest", "b.rest") >= needed
-    return (
-        a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.root") != F.col("b.root")) & in_reach)
-        .select(F.least("a.row", "b.row").alias("a"), F.greatest("a.row", "b.row").alias("b"))
-        .distinct()
-    )
-
-
 def _candidate_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs (a, b) of rows that share a band, from ``members`` (row, key), and the members of large buckets.
 
@@ -282,7 +238,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, bands: int = 32, rows:
     unsettled = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
     apart = stored(rooted.join(unsettled, "key").select("row", "root").distinct(), "unsettled")
     if not apart.isEmpty():
-        across = linked(_pairs_across(apart.join(sets, "row"), similarity))
+        across = linked(pairs_across(rare_elements(apart.join(sets, "row"), similarity), similarity))
         root_of = [apart.select(F.col("row").alias(s), F.col("root").alias(f"{s}_root")) for s in "ab"]
         joined = across.join(root_of[0], "a").join(root_of[1], "b").select("a_root", "b_root").distinct()
         merged = stored(connected_components(joined, "a_root", "b_root").toDF("root", "merged"), "merged-roots")

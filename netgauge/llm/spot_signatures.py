@@ -7,9 +7,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from netgauge.llm.tables import ship_package
+from netgauge.llm.set_pairs import length_class, pairs_across, rare_elements
+from netgauge.llm.tables import ship_package, stored
 from netgauge.llm.words import mixed, text_groups, word_hashes
+from netgauge.operators.components import connected_components
 
 # Common words of English, German, French and Spanish prose. They anchor signatures and never belong to a chain.
 ANCHORS = (
@@ -116,3 +119,65 @@ def compare_versions(docs: DataFrame, text: str, others: list[str]) -> DataFrame
                 )
 
     return docs.mapInArrow(compared, schema)
+
+
+def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, texts in text_groups(batch, "text"):
+            sets = pa.array([s.tobytes() for s in signature_sets(texts)], pa.binary())
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], sets], ["doc_id", "shingles"])
+
+
+def _alike(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sides = zip(batch["a_set"].to_pylist(), batch["b_set"].to_pylist())
+        alike = [likeness(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4"), similarity) > 0 for x, y in sides]
+        yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+
+
+def similar_documents(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """One row per document with the group of documents whose fingerprints are ``similarity`` alike, also through others.
+
+    Equal fingerprints count as one. Fingerprints meet on their rarest signatures
+    within neighbouring length partitions: first with one fingerprint of each
+    signature and partition, which settles large groups of copies without
+    pairing their members, then with all that can still join another group.
+
+    ``docs`` has doc_id and text; other columns are ignored. Returns doc_id,
+    group_id, the smallest doc_id of the group, and group_size. Texts without
+    words, null ones among them, have equal fingerprints. Repeated rows each count.
+    """
+    ship_package(docs.sparkSession)
+    signed = stored(
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+        .mapInArrow(_signed, "doc_id long, shingles binary")
+        .select("*", F.monotonically_increasing_id().alias("number"), F.sha2("shingles", 256).alias("content")),
+        "spot-signatures",
+    )
+    distinct = stored(
+        signed.groupBy("content").agg(F.min("number").alias("row"), F.min("shingles").alias("shingles")), "distinct-signatures"
+    )
+    sets = [distinct.select(F.col("row").alias(s), F.col("shingles").alias(f"{s}_set")) for s in "ab"]
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(sets[0], "a").join(sets[1], "b")
+        return stored(both.mapInArrow(lambda batches: _alike(batches, similarity), "a long, b long"), "alike")
+
+    rare = rare_elements(
+        distinct.select("row", F.col("row").alias("root"), "shingles", F.lit(None).cast("binary").alias("weights")), similarity
+    )
+    placed = rare.withColumn("class", length_class(F.col("total"), similarity))
+    first = stored(placed.groupBy("shingle", "class").agg(F.min("row").alias("a")), "first-fingerprints")
+    met = placed.join(first, ["shingle", "class"]).filter("a != row").select("a", F.col("row").alias("b")).distinct()
+    links = linked(met)
+    roots = stored(connected_components(links, "a", "b").toDF("row", "found"), "first-groups")
+    rooted = rare.join(roots, "row", "left").withColumn("root", F.coalesce("found", "root")).drop("found")
+    links = links.unionByName(linked(pairs_across(rooted, similarity)))
+    roots = stored(connected_components(links, "a", "b").toDF("row", "root"), "groups")
+
+    classes = stored(
+        distinct.join(roots, "row", "left").select("content", F.coalesce("root", "row").alias("class")), "fingerprint-classes"
+    )
+    members = stored(signed.join(classes, "content").select("doc_id", "class"), "grouped")
+    groups = stored(members.groupBy("class").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("group_size")), "group-sizes")
+    return members.join(groups, "class").select("doc_id", "group_id", "group_size")

@@ -14,9 +14,10 @@ from netgauge.llm import queries
 from netgauge.llm.chat import format_conversations, parse_conversations, unescaped
 from netgauge.llm.copies import exact_copies
 from netgauge.llm.mixing import flight, mix_sources, source_targets
-from netgauge.llm.near_copies import _pairs_across, _shingle_sets, _signed, dart_signatures, near_copies, weighted_jaccard, weighted_shingles
+from netgauge.llm.near_copies import _shingle_sets, _signed, dart_signatures, near_copies, weighted_jaccard, weighted_shingles
 from netgauge.llm.packing import pack_documents, piece_lengths
 from netgauge.llm.page_text import content_side, extract_main_text, main_text
+from netgauge.llm.set_pairs import pairs_across, rare_elements
 from netgauge.llm.sharding import assign_shards
 from netgauge.llm.spot_signatures import compare_versions, likeness, signature_sets
 from netgauge.llm.tables import text_key
@@ -231,7 +232,7 @@ def test_no_similar_pair_across_groups_is_missed(spark):
     }
     rows = [(r["row"], root[r["row"]], r["shingles"], r["weights"]) for r in sets]
     grouped = spark.createDataFrame(rows, "row long, root long, shingles binary, weights binary")
-    found = {tuple(r) for r in _pairs_across(grouped, 0.8).collect()}
+    found = {tuple(r) for r in pairs_across(rare_elements(grouped, 0.8), 0.8).collect()}
     assert near and near <= found and all(root[a] != root[b] for a, b in found)
 
 
