@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from netgauge.llm.tables import ship_package, shuffle_partitions
 from netgauge.llm.tokens import text_encoder
+from netgauge.llm.words import text_groups
 
 BLOCK_SCHEMA = (
     "part int, first_id long, n_ids long, bits int, doc_ids array<long>, lengths array<long>, packed binary"
@@ -44,10 +45,14 @@ def unpack_ids(packed: bytes, bits: int, start: int, count: int) -> np.ndarray:
     """``count`` ids from position ``start`` of a packed block."""
     if bits in (8, 16, 32):
         return np.frombuffer(packed, f"<u{bits // 8}", count, start * bits // 8).astype("<u4")
-    first, shift = divmod(start * bits, 8)
-    data = np.frombuffer(packed, np.uint8, (shift + count * bits + 7) // 8, first)
-    spread = np.unpackbits(data, bitorder="little")[shift : shift + count * bits].reshape(count, bits)
-    return (spread.astype(np.uint32) << np.arange(bits, dtype=np.uint32)).sum(axis=1, dtype=np.uint32)
+    out = np.zeros(count, "<u4")
+    for i in range(0, count, 1 << 16):
+        n = min(count - i, 1 << 16)
+        first, shift = divmod((start + i) * bits, 8)
+        data = np.frombuffer(packed, np.uint8, (shift + n * bits + 7) // 8, first)
+        spread = np.unpackbits(data, bitorder="little")[shift : shift + n * bits].reshape(n, bits)
+        out[i : i + n] = (spread.astype(np.uint32) << np.arange(bits, dtype=np.uint32)).sum(axis=1, dtype=np.uint32)
+    return out
 
 
 def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, block_ids: int = 1 << 18) -> None:
@@ -72,9 +77,8 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, _ARROW_SCHEMA)], schema=_ARROW_SCHEMA)
 
         for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                rows = batch.slice(i, 500)
-                for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoder.encode(rows["text"].to_pylist())):
+            for rows, texts in text_groups(batch, "text"):
+                for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoder.encode(texts)):
                     doc_ids.append(doc_id)
                     held.append(ids + end)
                     waiting += len(ids) // 4 + 1
@@ -133,16 +137,22 @@ def map_stored_documents(
 
 def read_token_span(spark: SparkSession, path: str, start: int, count: int) -> np.ndarray:
     """``count`` ids from global position ``start``, reading only the blocks that hold them."""
-    starts = part_starts(spark, path)
+    held = [(part, before) for part, before in part_starts(spark, path).items() if before < start + count]
+    # The part that holds ``start`` is the last one to begin at or before it.
+    held = held[max((i for i, (_, before) in enumerate(held) if before <= start), default=0) :]
+    if not held or count < 1:
+        return np.zeros(0, "<u4")
+    parts = spark.createDataFrame(held, "part int, before long")
+    first = F.col("before") + F.col("first_id")
+    blocks = (
+        spark.read.schema(BLOCK_SCHEMA).parquet(path)
+        .filter(F.col("part").between(held[0][0], held[-1][0]))
+        .join(F.broadcast(parts), "part")
+        .filter((first < start + count) & (first + F.col("n_ids") > start))
+        .select(first.alias("first"), "n_ids", "bits", "packed")
+    )
     found = []
-    blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
-    for part, before in starts.items():
-        low, high = start - before, start + count - before
-        hit = blocks.filter(
-            (F.col("part") == part) & (F.col("first_id") < high) & (F.col("first_id") + F.col("n_ids") > low)
-        )
-        if high > 0:
-            for b in hit.orderBy("first_id").collect():
-                a, z = max(low, b.first_id), min(high, b.first_id + b.n_ids)
-                found.append(unpack_ids(bytes(b.packed), b.bits, a - b.first_id, z - a))
+    for b in blocks.orderBy("first").collect():
+        a, z = max(start, b["first"]), min(start + count, b["first"] + b.n_ids)
+        found.append(unpack_ids(bytes(b.packed), b.bits, a - b["first"], z - a))
     return np.concatenate(found) if found else np.zeros(0, "<u4")
