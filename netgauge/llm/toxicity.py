@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -138,14 +139,15 @@ def _score_at(edge: float) -> float:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 4_800, max_bytes: int = 100_000
+    docs: DataFrame, labels: DataFrame, max_rows: int = 4_800, max_bytes: int = 100_000,
+    max_total_bytes: int = 64_000_000,
 ) -> tuple[ConvolutionalClassifier, dict[str | None, float]]:
     """A classifier and, by language, the score from which on a text counts as toxic.
 
     ``docs`` has doc_id, text and lang, ``labels`` doc_id and toxic (0 or 1). The
     classifier learns from at most ``max_rows`` labelled texts of at most
-    ``max_bytes`` each, out of four fifths of the labels. All other labelled
-    texts are scored to place the thresholds. Languages with few toxic texts
+    ``max_bytes`` each and ``max_total_bytes`` together, out of four fifths of the
+    labels. All other labelled texts are scored to place the thresholds. Languages with few toxic texts
     there take the threshold of all languages, kept under None. Rows without a
     label or text are left out; without any labelled rows of both classes nothing
     is learnt and every score stays low.
@@ -154,10 +156,14 @@ def train_toxicity(
     picked = known.filter(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) != 4)
     picked = stored(picked.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_rows), "learnt-labels")
     texts, short = docs.select("doc_id", "text", "lang").filter("text is not null"), F.octet_length("text") <= max_bytes
+    found = stored(texts.filter(short).join(F.broadcast(picked), "doc_id").select("doc_id", "text", "toxic"), "learnt-texts")
+    # One row per picked document, in the order of picking.
+    place = F.xxhash64("doc_id")
+    sizes = found.groupBy(place.alias("place")).agg(F.sum(F.octet_length("text")).alias("size")).orderBy("place").collect()
+    fits = [r.place for r, total in zip(sizes, accumulate(r["size"] for r in sizes)) if total <= max_total_bytes]
+    last = fits[-1] if fits else -(1 << 63)
     rows = (
-        texts.filter(short)
-        .join(F.broadcast(picked), "doc_id")
-        .select("doc_id", "text", "toxic")
+        found.filter(place <= last)
         .toArrow()
         .sort_by([("doc_id", "ascending"), ("text", "ascending")])
     )
@@ -168,7 +174,7 @@ def train_toxicity(
     read = [word_hashes(rows["text"].slice(i, 500).to_pylist()) for i in range(0, len(rows), 500)]
     model.fit(*(np.concatenate(part) for part in zip(*read)), truth)
 
-    learnt = F.broadcast(picked.select("doc_id").distinct().withColumn("learnt", F.lit(True)))
+    learnt = F.broadcast(picked.filter(place <= last).select("doc_id").distinct().withColumn("learnt", F.lit(True)))
     others = texts.join(broadcast_if_small(known), "doc_id").join(learnt, "doc_id", "left").filter(F.col("learnt").isNull() | ~short)
     score = F.least(F.greatest("score", F.lit(1e-12)), F.lit(1 - 1e-12))
     counts = (
