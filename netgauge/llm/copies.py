@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netgauge.llm.tables import stored, text_key
+from netgauge.operators.joins import broadcast_if_small
 
-# A key with more than this share of all rows gets its name from a small broadcast table.
-_FREQUENT_SHARE = 0.001
+# A key of more rows than this is named by aggregation, so that no task sorts all of its rows.
+_FREQUENT = 5_000
+# Frequent blocks sent to every task at most, of 4 KB each.
+_BROADCAST_KEYS = 5_000
 # Stands for the right half of a last, unpaired name.
 _MISSING = -(1 << 62)
 
@@ -18,19 +21,18 @@ _MISSING = -(1 << 62)
 def _named(rows: DataFrame, keys: list[str]) -> DataFrame:
     """``rows`` with an integer ``name`` in place of ``keys``; two names are equal exactly when the keys are.
 
-    Rows are sorted by key, and the smallest ``item``, a number that no two rows
-    share, names them all. The few keys too frequent for one task (at most a
-    thousand) are aggregated first, numbered below zero and joined by broadcast.
+    The smallest ``item`` of a key, a number that no two rows share, names all its
+    rows. Rows are sorted by key for that; only the rows of frequent keys are
+    aggregated before any shuffle and then joined with their names.
     """
     key_hash = F.xxhash64(*keys)
-    counts = stored(rows.groupBy(key_hash.alias("key_hash")).count(), "key-counts")
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    frequent = [r.key_hash for r in counts.filter(F.col("count") > max(1000, total * _FREQUENT_SHARE)).collect()]
-    if not frequent:
+    counts = rows.groupBy(key_hash.alias("key_hash")).count().filter(F.col("count") > _FREQUENT)
+    frequent = stored(counts.select("key_hash"), "frequent-keys")
+    if frequent.isEmpty():
         return rows.withColumn("name", F.min("item").over(Window.partitionBy(*keys))).drop(*keys)
-    distinct = rows.filter(key_hash.isin(frequent)).select(*keys).distinct()
-    numbered = distinct.withColumn("frequent", -F.row_number().over(Window.orderBy(*keys)))
-    joined = rows.join(F.broadcast(numbered), keys, "left")
+    hot = rows.join(broadcast_if_small(frequent), key_hash == F.col("key_hash"), "left_semi")
+    names = stored(hot.groupBy(*keys).agg(F.min("item").alias("frequent")), "frequent-names")
+    joined = rows.join(broadcast_if_small(names, _BROADCAST_KEYS), keys, "left")
     # Rows that have their name already are groups of one here, without their key.
     alone = F.when(F.col("frequent").isNotNull(), F.col("item"))
     rest = [F.when(F.col("frequent").isNull(), F.col(k)).alias(k) for k in keys]
