@@ -8,7 +8,7 @@ received has a NULL delay, and negative values (clock skew) are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netgauge.operators.joins import attach_flows
@@ -16,6 +16,8 @@ from netgauge.operators.packets import label_packets, packet_rollup, probe_captu
 from netgauge.schema import DEFAULT_PACKET_GAP_NS, PACKET_KEY
 
 DELAY_COLUMNS = ("ip_src", "ip_dst", "ip_id", "tcp_seq", "sent_ns", "received_ns", "delay_ns")
+# Received captures of one packet that are paired in one task.
+SLICE_CAPTURES = 1000
 
 
 def flow_probe_packets(captures: DataFrame, flows: DataFrame, gap_ns: int = DEFAULT_PACKET_GAP_NS) -> DataFrame:
@@ -73,19 +75,25 @@ def send_receive_pairs(captures: DataFrame, flows: DataFrame, gap_ns: int = DEFA
     """Each sent probe capture paired with every received capture of the same packet.
 
     An equi-join on the packet identity; a sent capture with no received
-    capture keeps one row with NULL received fields.
+    capture keeps one row with NULL received fields. A packet received more than
+    ``SLICE_CAPTURES`` times is cut into slices of its received captures, each
+    joined on its own, so that its pairs spread over several tasks.
     """
-    labelled = flow_probe_packets(captures, flows, gap_ns).withColumn(
-        "_pk", F.struct(*PACKET_KEY, "first_ns")
-    )
+    labelled = flow_probe_packets(captures, flows, gap_ns).withColumn("_pk", F.struct(*PACKET_KEY, "first_ns"))
+    times = F.count(F.when(F.col("is_received"), 1)).over(Window.partitionBy("_pk"))
+    labelled = labelled.withColumn("_slices", (1 + F.floor(times / SLICE_CAPTURES)).cast("int"))
     sent = labelled.where(F.col("is_sent")).select(
-        "_pk", "ip_src", "ip_dst", "ip_id", "tcp_seq",
+        "_pk", "ip_src", "ip_dst", "ip_id", "tcp_seq", "_slices",
         F.col("doc_id").alias("sent_doc_id"), F.col("ts_ns").alias("sent_ns"),
+        F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"),
     )
     received = labelled.where(F.col("is_received")).select(
-        "_pk", F.col("doc_id").alias("received_doc_id"), F.col("ts_ns").alias("received_ns")
+        "_pk", F.pmod(F.xxhash64("doc_id"), F.col("_slices")).cast("int").alias("_slice"),
+        F.col("doc_id").alias("received_doc_id"), F.col("ts_ns").alias("received_ns"), F.lit(True).alias("_met"),
     )
-    return sent.join(received, "_pk", "left").select(
+    # A slice may be empty, but a packet of several slices was received.
+    pairs = sent.join(received, ["_pk", "_slice"], "left").where(F.col("_met") | (F.col("_slices") == 1))
+    return pairs.select(
         "ip_src", "ip_dst", "ip_id", "tcp_seq", "sent_doc_id", "sent_ns", "received_doc_id", "received_ns"
     )
 

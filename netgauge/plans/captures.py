@@ -44,8 +44,12 @@ CAPTURE_INGEST_SQL = TYPED_CAPTURES_SQL + "SELECT * FROM captures"
 def flow_probe_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captures matching every field of the watched flow's sent probes."""
     watched = selection.filter_all_of(flow_endpoints(flows(spark, data_dir)), ip_src=WATCHED_SOURCE, ip_dst=WATCHED_DESTINATION)
-    c = selection.filter_all_of(all_captures(spark, data_dir, (PROBE_STACK,)), protocols=PROBE_STACK)
-    matched = c.join(broadcast_if_small(watched), ["ip_src", "ip_dst"]).where(F.col("eth_src") == F.col("src_mac"))
+    senders = broadcast_if_small(watched.select("ip_src", "ip_dst", F.col("src_mac").alias("eth_src")))
+    fields = dict(ip_src=WATCHED_SOURCE, ip_dst=WATCHED_DESTINATION, protocols=PROBE_STACK)
+    matched = all_captures(
+        spark, data_dir, (PROBE_STACK,),
+        select=lambda c: selection.filter_all_of(c, **fields).join(senders, ["ip_src", "ip_dst", "eth_src"], "left_semi"),
+    )
     return matched.select("doc_id", "ts_ns", "ip_id", "tcp_seq", "eth_dst", "length")
 
 
