@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from netgauge.operators import delay, jitter, loss, packets, throughput
 from netgauge.operators.ingest import canonical_captures
+from netgauge.plans import streams
 from netgauge.plans.streams import new_jitter_rows
 from netgauge.sinks.tables import Target, append
 from netgauge.sources.captures import read_raw_captures
@@ -144,6 +145,26 @@ def test_ingest_stream_across_restarts_keeps_each_document_once(spark, small, sc
     assert spark.read.parquet(quarantine.path).count() == raw.dropDuplicates(["doc_id"]).count() - stored.count()
 
 
+@pytest.mark.parametrize("start, whole, closes", [
+    (jobs.start_link_throughput, streams.stream_link_throughput, True),
+    (jobs.start_capture_rate, streams.stream_capture_rate, True),
+    (jobs.start_route_convergence, streams.stream_route_convergence, False),
+    (jobs.start_top_talkers, streams.stream_top_talkers, False),
+])
+def test_restarts_do_not_change_a_stream(spark, data_root, scratch, start, whole, closes):
+    # The smallest folder has no finished convergence.
+    small = os.path.join(data_root, "sf0.001" if closes else "sf0.01")
+    out, ck = Target(os.path.join(scratch, "out")), os.path.join(scratch, "ck")
+    _feed(os.path.join(scratch, "fed"), small, lambda trigger, src, control: start(
+        spark, src, out, ck, trigger=trigger, **({"control_dir": control} if closes else {})
+    ))
+    expected, stored = whole(spark, small), spark.read.parquet(out.path)
+    if not closes:
+        # Every trigger stores its running result; the last one has seen all captures.
+        stored = stored.where(F.col("batch_id") == stored.agg(F.max("batch_id")).first()[0])
+    assert _rows(stored.select(expected.columns)) == _rows(expected) != []
+
+
 def test_bounded_micro_batches_drain_to_the_batch_result(spark, small, scratch):
     src = os.path.join(scratch, "src")
     _split(os.path.join(small, "capture_log.parquet"), src, 3)
