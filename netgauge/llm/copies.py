@@ -11,7 +11,7 @@ from netgauge.llm.tables import stored, text_key
 from netgauge.operators.joins import broadcast_if_small
 
 # A key of more rows than this is named by aggregation, so that no task sorts all of its rows.
-_FREQUENT = 5_000
+_FREQUENT = 1_000
 # Frequent blocks sent to every task at most, of 4 KB each.
 _BROADCAST_KEYS = 5_000
 # Stands for the right half of a last, unpaired name.
