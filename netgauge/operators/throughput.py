@@ -88,6 +88,12 @@ def link_throughput_windows(captures: DataFrame, width_ns: int = THROUGHPUT_WIND
     )
 
 
+def capture_rate_windows(captures: DataFrame, width_ns: int = MINUTE_NS) -> DataFrame:
+    """Captures and bytes per minute of capture time and protocol stack."""
+    w = _timed(captures).withColumn("minute_start_ns", window_start("ts_ns", width_ns))
+    return w.groupBy("minute_start_ns", "protocols").agg(F.count(F.lit(1)).alias("captures"), _bytes().alias("total_bytes"))
+
+
 def link_throughput_span(captures: DataFrame, start_ns: int, end_ns: int) -> DataFrame:
     """Bytes and bytes per second on each link over one open interval."""
     agg = _ip_captures(in_open_span(captures, start_ns, end_ns)).groupBy(*LINK_KEY).agg(_bytes().alias("total_bytes"))

@@ -25,7 +25,7 @@ from netgauge.plans.loss import HOTSPOT_MIN_RATE, HOTSPOT_MIN_SENT, PACKET_LOSS_
 from netgauge.plans.packets import PROBE_HOP_COUNT_SQL
 from netgauge.plans.reports import FLOW_HEALTH_SUMMARY_SQL
 from netgauge.plans.routing import ROUTE_CONVERGENCE_SQL
-from netgauge.plans.storing import stored_copy
+from netgauge.plans.storing import RESULTS, stored_copy
 from netgauge.plans.throughput import (
     LINK_THROUGHPUT_WINDOWS_SQL,
     PORT_THROUGHPUT_WINDOWS_SQL,
@@ -43,6 +43,12 @@ def _paths(spark: SparkSession, name: str) -> tuple[str, str, str]:
     return work, os.path.join(work, "checkpoint"), os.path.join(work, "control")
 
 
+def _stored(spark: SparkSession, target: Target, schema: str) -> DataFrame:
+    """The rows that a stream stored, in the columns of ``schema``; none if it had nothing to store."""
+    stored, none = read_target(spark, target), spark.createDataFrame([], schema)
+    return none if stored is None else stored.select(none.columns)
+
+
 def stream_capture_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canonical capture table as kept current by the ingest stream."""
     work, ck, _ = _paths(spark, "stream-capture-ingest")
@@ -77,7 +83,7 @@ def stream_port_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     out = Target(os.path.join(work, "ports"))
     source = table_path(data_dir, "capture_log")
     jobs.run_to_end(lambda trig, c: jobs.start_port_throughput(spark, source, out, ck, trig, c), ctl)
-    return spark.read.parquet(out.path).drop("day")
+    return _stored(spark, out, RESULTS["port"])
 
 
 def stream_link_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +92,7 @@ def stream_link_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     out = Target(os.path.join(work, "links"))
     source = table_path(data_dir, "capture_log")
     jobs.run_to_end(lambda trig, c: jobs.start_link_throughput(spark, source, out, ck, trig, c), ctl)
-    return spark.read.parquet(out.path).drop("day")
+    return _stored(spark, out, RESULTS["link"])
 
 
 def stream_capture_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +101,7 @@ def stream_capture_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     out = Target(os.path.join(work, "rates"))
     source = table_path(data_dir, "capture_log")
     jobs.run_to_end(lambda trig, c: jobs.start_capture_rate(spark, source, out, ck, trig, c), ctl)
-    return spark.read.parquet(out.path).drop("day")
+    return _stored(spark, out, "minute_start_ns long, protocols string, captures long, total_bytes long")
 
 
 def _latest_batch(df: DataFrame) -> DataFrame:
@@ -156,12 +162,7 @@ def stream_loss_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = Target(os.path.join(work, "alerts"))
     source, fl = table_path(data_dir, "capture_log"), flows(spark, data_dir)
     jobs.run_to_end(lambda trig, c: jobs.start_packet_loss(spark, source, fl, work, out, ck, trig, c, _alerts), ctl)
-    stored = read_target(spark, out)
-    if stored is None:
-        return spark.createDataFrame(
-            [], "ip_src string, ip_dst string, start_ns bigint, end_ns bigint, shift_ns bigint, sent bigint, received bigint, loss_rate double"
-        )
-    return stored.drop("day")
+    return _stored(spark, out, RESULTS["loss"])
 
 
 def new_jitter_rows(delays: DataFrame, jitter: DataFrame, cursors: DataFrame) -> DataFrame:

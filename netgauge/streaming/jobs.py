@@ -23,6 +23,12 @@ from netgauge.functions.timebins import window_start
 from netgauge.operators.ingest import quarantined_captures, type_captures, typed_captures, with_capture_date
 from netgauge.operators.jitter import jitter_cursors
 from netgauge.operators.selection import first_n
+from netgauge.operators.throughput import (
+    MINUTE_NS,
+    capture_rate_windows,
+    port_throughput_windows,
+)
+from netgauge.schema import THROUGHPUT_WINDOW_NS
 from netgauge.sinks.tables import DAY_NS, Target, append, insert_by_day, insert_if_absent, read_target
 from netgauge.sources.captures import stream_source_path
 from netgauge.streaming import metrics
@@ -36,6 +42,7 @@ from netgauge.streaming.source import (
     signal_end_of_input,
     timed_captures,
 )
+from netgauge.streaming.windows import window_batch_writer
 
 Trigger = dict
 
@@ -62,8 +69,27 @@ def _run(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, trigger
 def _start(
     df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, trigger: Trigger, mode: str = "append"
 ) -> StreamingQuery:
-    """Start a query that hands each micro-batch to ``write``."""
-    return _run(df.writeStream.outputMode(mode).foreachBatch(write), df.sparkSession, checkpoint, trigger)
+    """Start a query that hands each micro-batch to ``write``.
+
+    Spark gives a stream few shuffle partitions, fixed for its state, and no
+    adaptive execution. ``write`` runs batch jobs of any size, so it gets the
+    session's own settings.
+    """
+    names = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")
+    wanted = {name: df.sparkSession.conf.get(name) for name in names}
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        conf = batch.sparkSession.conf
+        before = {name: conf.get(name) for name in names}
+        try:
+            for name, value in wanted.items():
+                conf.set(name, value)
+            write(batch, batch_id)
+        finally:
+            for name, value in before.items():
+                conf.set(name, value)
+
+    return _run(df.writeStream.outputMode(mode).foreachBatch(run), df.sparkSession, checkpoint, trigger)
 
 
 def _start_keyed(df: DataFrame, target: Target, keys: list[str], time_col: str, checkpoint: str, trigger: Trigger) -> StreamingQuery:
@@ -147,9 +173,12 @@ def start_port_throughput(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """500 ms port throughput, each window once (every 3 s)."""
-    timed = timed_captures(raw_capture_stream(spark, source, control_dir, max_files_per_trigger), watermark_ns)
-    out = metrics.port_throughput_stream(timed)
-    return _start_keyed(out, output, ["eth_src", "start_ns"], "start_ns", checkpoint, trigger or {"processingTime": "3 seconds"})
+    raw = raw_capture_stream(spark, source, control_dir, max_files_per_trigger)
+    write = window_batch_writer(
+        port_throughput_windows, ["eth_src", "length"], ["eth_src", "start_ns"], THROUGHPUT_WINDOW_NS,
+        checkpoint.rstrip("/") + "-windows", output, watermark_ns,
+    )
+    return _start(raw, write, checkpoint, trigger or {"processingTime": "3 seconds"})
 
 
 def start_link_throughput(
@@ -170,12 +199,12 @@ def start_capture_rate(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Captures and bytes per minute and protocol stack, each minute once it is final."""
-    timed = timed_captures(raw_capture_stream(spark, source, control_dir, max_files_per_trigger), watermark_ns)
-    out = metrics.capture_rate_stream(timed)
-    return _start_keyed(
-        out, output, ["minute_start_ns", "protocols"], "minute_start_ns", checkpoint,
-        trigger or {"processingTime": "10 seconds"},
+    raw = raw_capture_stream(spark, source, control_dir, max_files_per_trigger)
+    write = window_batch_writer(
+        capture_rate_windows, ["protocols", "length"], ["protocols", "minute_start_ns"], MINUTE_NS,
+        checkpoint.rstrip("/") + "-windows", output, watermark_ns,
     )
+    return _start(raw, write, checkpoint, trigger or {"processingTime": "10 seconds"})
 
 
 def start_route_convergence(

@@ -17,7 +17,7 @@ from netgauge.sources.captures import read_raw_captures
 from netgauge.schema import DATA_STACK, PROBE_STACK, RAW_CAPTURE_SCHEMA
 from netgauge.streaming import jobs
 from netgauge.streaming.loss import loss_batch_writer
-from netgauge.streaming.source import signal_end_of_input
+from netgauge.streaming.source import raw_capture_stream, signal_end_of_input
 from tests.helpers import raw_frame
 
 
@@ -208,3 +208,22 @@ def test_loss_waits_for_long_probe_packets(spark, scratch):
     expected = _rows(loss.packet_loss_windows(captures, flows, delay.probe_delays(captures, flows)))
     assert _rows(spark.read.parquet(lost.path).select(*loss.LOSS_COLUMNS)) == expected
     assert [(r[5], r[6]) for r in expected] == [(4, 3), (1, 0)]
+
+
+@pytest.mark.parametrize("start", [jobs.start_port_throughput])
+def test_throughput_streams_hold_no_captures_in_memory(spark, small, scratch, start):
+    source, out, ck = os.path.join(small, "capture_log.parquet"), Target(os.path.join(scratch, "out")), os.path.join(scratch, "ck")
+    query = start(spark, source, out, ck, {"availableNow": True})
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] > 0 and query.lastProgress["stateOperators"] == []
+
+
+def test_micro_batches_are_written_with_the_settings_of_the_session(spark, small, scratch):
+    names, seen = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled"), []
+    raw = raw_capture_stream(spark, os.path.join(small, "capture_log.parquet"))
+
+    def write(batch, batch_id):
+        seen.append([batch.sparkSession.conf.get(n) for n in names])
+
+    jobs._start(raw, write, os.path.join(scratch, "ck"), {"availableNow": True}).awaitTermination()
+    assert seen == [[spark.conf.get(n) for n in names]]
