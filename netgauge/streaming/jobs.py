@@ -24,8 +24,10 @@ from netgauge.operators.ingest import quarantined_captures, type_captures, typed
 from netgauge.operators.jitter import jitter_cursors
 from netgauge.operators.selection import first_n
 from netgauge.operators.throughput import (
+    LINK_KEY,
     MINUTE_NS,
     capture_rate_windows,
+    link_throughput_windows,
     port_throughput_windows,
 )
 from netgauge.schema import THROUGHPUT_WINDOW_NS
@@ -187,10 +189,12 @@ def start_link_throughput(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """500 ms link throughput, each window once (every 3 s)."""
-    timed = timed_captures(raw_capture_stream(spark, source, control_dir, max_files_per_trigger), watermark_ns)
-    out = metrics.link_throughput_stream(timed)
-    keys = ["eth_src", "eth_dst", "ip_src", "ip_dst", "start_ns"]
-    return _start_keyed(out, output, keys, "start_ns", checkpoint, trigger or {"processingTime": "3 seconds"})
+    raw = raw_capture_stream(spark, source, control_dir, max_files_per_trigger)
+    write = window_batch_writer(
+        link_throughput_windows, [*LINK_KEY, "length"], [*LINK_KEY, "start_ns"], THROUGHPUT_WINDOW_NS,
+        checkpoint.rstrip("/") + "-windows", output, watermark_ns,
+    )
+    return _start(raw, write, checkpoint, trigger or {"processingTime": "3 seconds"})
 
 
 def start_capture_rate(

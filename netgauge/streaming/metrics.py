@@ -1,9 +1,9 @@
 """Streaming metric queries: each returns the streaming DataFrame its sink writes.
 
 All of them start from ``timed_captures`` (typed, de-duplicated, watermarked)
-and use Spark's own stateful operators: ``session_window`` for packets,
-tumbling ``window`` for throughput and rates, and running aggregates in
-complete mode for whole-input figures.
+and use Spark's own stateful operators: ``session_window`` for packets and
+running aggregates in complete mode for whole-input figures. Throughput and
+rates per fixed window are in ``windows``.
 """
 
 from __future__ import annotations
@@ -19,23 +19,14 @@ from netgauge.schema import (
     OSPF_STACK,
     PACKET_KEY,
     PROBE_STACK,
-    THROUGHPUT_WINDOW_NS,
 )
 from netgauge.streaming.source import END_MARKER_NS, keep, scaled_interval
 
-LINK_KEY = ("eth_src", "eth_dst", "ip_src", "ip_dst")
-
-
 def _session(gap_ns: int):
     # A session joins captures at most gap_ns apart; one scaled microsecond more makes the bound inclusive.
     return F.session_window("event_time", scaled_interval(gap_ns + 1)).alias("session")
 
 
-def _real(col: str) -> F.Column:
-    """Window bound on the scaled axis back to nanoseconds."""
-    return F.unix_micros(F.col(col))
-
-
 def probe_delay_stream(timed: DataFrame, flows: DataFrame, gap_ns: int = DEFAULT_PACKET_GAP_NS) -> DataFrame:
     """Per probe packet of a catalogued flow: sent, received and delay, emitted once its gap closes."""
     probes = keep(timed, F.col("protocols") == PROBE_STACK)
@@ -64,46 +55,6 @@ def hop_count_stream(timed: DataFrame, gap_ns: int = DEFAULT_PACKET_GAP_NS) -> D
     )
 
 
-def port_throughput_stream(timed: DataFrame, width_ns: int = THROUGHPUT_WINDOW_NS) -> DataFrame:
-    """Per sending MAC and tumbling window: bytes, bytes per second and last capture."""
-    agg = timed.groupBy(F.window("event_time", scaled_interval(width_ns)).alias("w"), "eth_src").agg(
-        F.coalesce(F.sum("length"), F.lit(0)).cast("bigint").alias("total_bytes"), F.max("ts_ns").alias("last_ns")
-    )
-    return agg.select(
-        "eth_src",
-        _real("w.start").alias("start_ns"),
-        _real("w.end").alias("end_ns"),
-        "total_bytes",
-        (F.col("total_bytes") / F.lit(width_ns / 1e9)).cast("double").alias("bytes_per_s"),
-        "last_ns",
-    ).where(F.col("start_ns") < F.lit(END_MARKER_NS) - F.lit(width_ns))
-
-
-def link_throughput_stream(timed: DataFrame, width_ns: int = THROUGHPUT_WINDOW_NS) -> DataFrame:
-    """Per link and tumbling window: bytes and bytes per second."""
-    links = keep(timed, F.col("ip_src").isNotNull() & F.col("ip_dst").isNotNull())
-    agg = links.groupBy(F.window("event_time", scaled_interval(width_ns)).alias("w"), *LINK_KEY).agg(
-        F.coalesce(F.sum("length"), F.lit(0)).cast("bigint").alias("total_bytes")
-    )
-    return agg.select(
-        *LINK_KEY,
-        _real("w.start").alias("start_ns"),
-        _real("w.end").alias("end_ns"),
-        "total_bytes",
-        (F.col("total_bytes") / F.lit(width_ns / 1e9)).cast("double").alias("bytes_per_s"),
-    ).where(F.col("start_ns") < F.lit(END_MARKER_NS) - F.lit(width_ns))
-
-
-def capture_rate_stream(timed: DataFrame, width_ns: int = 60 * 1_000_000_000) -> DataFrame:
-    """Captures and bytes per minute of capture time and protocol stack."""
-    agg = timed.groupBy(F.window("event_time", scaled_interval(width_ns)).alias("w"), "protocols").agg(
-        F.count(F.lit(1)).alias("captures"), F.coalesce(F.sum("length"), F.lit(0)).cast("bigint").alias("total_bytes")
-    )
-    return agg.select(_real("w.start").alias("minute_start_ns"), "protocols", "captures", "total_bytes").where(
-        F.col("minute_start_ns") < F.lit(END_MARKER_NS) - F.lit(width_ns)
-    )
-
-
 def convergence_stream(typed: DataFrame) -> DataFrame:
     """Running first database description and last acknowledgment over all OSPF captures so far.
 

@@ -210,7 +210,7 @@ def test_loss_waits_for_long_probe_packets(spark, scratch):
     assert [(r[5], r[6]) for r in expected] == [(4, 3), (1, 0)]
 
 
-@pytest.mark.parametrize("start", [jobs.start_port_throughput])
+@pytest.mark.parametrize("start", [jobs.start_port_throughput, jobs.start_link_throughput])
 def test_throughput_streams_hold_no_captures_in_memory(spark, small, scratch, start):
     source, out, ck = os.path.join(small, "capture_log.parquet"), Target(os.path.join(scratch, "out")), os.path.join(scratch, "ck")
     query = start(spark, source, out, ck, {"availableNow": True})
