@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from netgauge.functions.timebins import window_start
-from netgauge.operators.ingest import quarantined_captures, type_captures, typed_captures, with_capture_date
+from netgauge.operators.ingest import quarantined_captures, storable_captures, type_captures
 from netgauge.operators.jitter import jitter_cursors
 from netgauge.operators.selection import first_n
 from netgauge.operators.throughput import (
@@ -134,13 +134,9 @@ def start_capture_ingest(
     raw = raw_capture_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.where(~is_end_marker()).persist()
-        try:
-            usable = with_capture_date(typed_captures(batch).where(F.col("ts_ns").isNotNull()))
-            insert_if_absent(usable, canonical, ["capture_date", "doc_id"])
-            insert_if_absent(quarantined_captures(batch), quarantine, ["doc_id"])
-        finally:
-            batch.unpersist()
+        batch = batch.where(~is_end_marker())
+        insert_if_absent(storable_captures(batch), canonical, ["capture_date", "doc_id"])
+        insert_if_absent(quarantined_captures(batch), quarantine, ["doc_id"], unique=True)
 
     return _start(raw, write, checkpoint, trigger or {"processingTime": "1 second"})
 
