@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from netgauge.functions.timebins import window_start
 from netgauge.operators.delay import flow_packet_spans
 from netgauge.operators.ingest import type_captures
+from netgauge.operators.joins import broadcast_if_small
 from netgauge.operators.loss import packet_loss_windows
 from netgauge.schema import DATA_STACK, DEFAULT_PACKET_GAP_NS, LOSS_WINDOW_NS, PROBE_STACK
 from netgauge.session import materialize
@@ -30,6 +31,7 @@ from netgauge.streaming.source import DEFAULT_WATERMARK_NS, is_end_marker
 
 HOUR_NS = 3600 * 1_000_000_000
 LOSS_KEY = ("ip_src", "ip_dst", "start_ns")
+STAGED = ("doc_id", "ts_ns", "protocols", "eth_src", "eth_dst", "ip_src", "ip_dst", "ip_id", "tcp_seq")
 PROGRESS = "max_ns long, done_ns long, low_ns long"
 
 
@@ -44,6 +46,8 @@ def loss_batch_writer(
 ):
     """A ``foreachBatch`` function that stages captures and writes every newly settled loss window."""
 
+    watched = broadcast_if_small(flows.select("ip_src", "ip_dst"))
+
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # A trigger reads the one record of the trigger before it, however many there are.
@@ -51,17 +55,15 @@ def loss_batch_writer(
         before = read_target(spark, earlier)
         if read_target(spark, own) is not None:
             return
-        typed = type_captures(batch).where(F.col("ts_ns").isNotNull())
-        ended = typed.where(is_end_marker()).limit(1).count() > 0
-        staged = (
-            typed.where(~is_end_marker() & F.col("protocols").isin(PROBE_STACK, DATA_STACK))
-            .dropDuplicates(["doc_id"])
-            .withColumn("hour_ns", window_start("ts_ns", HOUR_NS))
-        ).persist()
+        used = F.col("protocols").isin(PROBE_STACK, DATA_STACK) | is_end_marker()
+        typed = type_captures(batch).where(F.col("ts_ns").isNotNull() & used)
         # Staging a replayed batch again is harmless: the slice below holds every document once.
-        append(staged, staging)
-        batch_max = staged.agg(F.max("ts_ns")).first()[0]
-        staged.unpersist()
+        part = Target(os.path.join(staging.path, f"batch={batch_id}"), staging.fmt, staging.options, staging.partition_by)
+        append(typed.select(*STAGED, window_start("ts_ns", HOUR_NS).alias("hour_ns")), part)
+        new, batch_max, ended = read_target(spark, part), None, False
+        if new is not None:
+            last = F.max(F.when(~is_end_marker(), F.col("ts_ns")))
+            batch_max, ended = new.agg(last, F.count_if(is_end_marker()) > 0).first()
         prev_max = prev_done = low_ns = None
         if before is not None:
             prev_max, prev_done, low_ns = before.first()
@@ -70,10 +72,11 @@ def loss_batch_writer(
             append(spark.createDataFrame([(None, None, None)], PROGRESS), own)
             return
         max_ns = max(known)
-        slice_ = read_target(spark, staging)
+        slice_ = read_target(spark, staging).where(~is_end_marker())
         if low_ns is not None:
             slice_ = slice_.where((F.col("ts_ns") >= low_ns) & (F.col("hour_ns") >= low_ns - low_ns % HOUR_NS))
-        slice_ = slice_.dropDuplicates(["doc_id"]).persist()
+        # Only captures of catalogued flows count, and copies share theirs.
+        slice_ = slice_.join(watched, ["ip_src", "ip_dst"], "left_semi").dropDuplicates(["doc_id"]).drop("doc_id").persist()
         packets = materialize(flow_packet_spans(slice_, flows))
         delays = packets.where("sent_ns is not null").withColumn("delay_ns", F.col("received_ns") - F.col("sent_ns"))
         windows = materialize(packet_loss_windows(slice_, flows, delays, width_ns))
@@ -99,7 +102,7 @@ def loss_batch_writer(
             settled = settled.where(F.col("start_ns") >= prev_done)
         if alert_filter is not None:
             settled = alert_filter(settled)
-        insert_by_day(settled, losses, list(LOSS_KEY), "start_ns")
+        insert_by_day(settled, losses, list(LOSS_KEY), "start_ns", unique=True)
         # Packets that reach into unsettled windows are read again from their first capture on.
         first = packets.where(F.greatest("last_ns", "sent_ns") >= done_ns).agg(F.min("first_ns")).first()[0]
         low_ns = min(v for v in (first, done_ns) if v is not None) - 2 * width_ns

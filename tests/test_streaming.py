@@ -227,3 +227,13 @@ def test_micro_batches_are_written_with_the_settings_of_the_session(spark, small
 
     jobs._start(raw, write, os.path.join(scratch, "ck"), {"availableNow": True}).awaitTermination()
     assert seen == [[spark.conf.get(n) for n in names]]
+
+
+def test_loss_stages_only_what_it_reads(spark, scratch):
+    flows = spark.createDataFrame([(1, "1", "2", "s", "d")], "flow_id long, ip_src string, ip_dst string, src_mac string, dst_mac string")
+    staging = Target(os.path.join(scratch, "staging"), partition_by=("hour_ns",))
+    write = loss_batch_writer(flows, staging, Target(os.path.join(scratch, "progress")), Target(os.path.join(scratch, "lost")))
+    data = dict(protocols=DATA_STACK, ip_src="1", ip_dst="2", eth_src="s", eth_dst="n", time_epoch="1772409600.5", length="60")
+    write(raw_frame(spark, [data | {"doc_id": "a"}, data | {"doc_id": "b", "protocols": "arp"}]), 0)
+    stored = spark.read.parquet(staging.path)
+    assert "length" not in stored.columns and [r.doc_id for r in stored.collect()] == ["a"]
