@@ -90,7 +90,11 @@ def packet_loss_windows(
     captures: DataFrame, flows: DataFrame, delays: DataFrame, width_ns: int = LOSS_WINDOW_NS
 ) -> DataFrame:
     """Loss per flow and window, each window shifted by its own first measured probe delay (else 0)."""
-    data = flow_data_captures(captures, flows)
+    return data_loss_windows(flow_data_captures(captures, flows), delays, width_ns)
+
+
+def data_loss_windows(data: DataFrame, delays: DataFrame, width_ns: int = LOSS_WINDOW_NS) -> DataFrame:
+    """``packet_loss_windows`` from the flows' data captures; they are read twice, so a large input is best stored first."""
     windows = sent_windows(data, width_ns).join(window_shifts(delays, width_ns), [*FLOW, "start_ns"], "left")
     windows = windows.withColumn("shift_ns", F.coalesce(F.col("shift_ns"), F.lit(0)))
     return shifted_loss(data, windows, width_ns)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from netgauge.functions.timebins import window_start
 from netgauge.operators.delay import flow_packet_spans
-from netgauge.operators.loss import FLOW, LOSS_COLUMNS, flow_data_captures, packet_loss_windows, sent_windows, shifted_loss, window_shifts
+from netgauge.operators.loss import FLOW, LOSS_COLUMNS, data_loss_windows, flow_data_captures, sent_windows, shifted_loss, window_shifts
 from netgauge.operators.ordering import null_safe_key
 from netgauge.operators.revision import KEY, SPAN, differing_rows, merged_packets, outdated_loss_windows, touched_packets
 from netgauge.operators.throughput import LINK_KEY, link_throughput_windows, port_throughput_windows
@@ -55,7 +55,7 @@ def store_windows(captures: DataFrame, flows: DataFrame, tables: HourlyTables) -
     packets = materialize(flow_packet_spans(captures, flows).select(*KEY, *SPAN))
     rows = {
         "packets": packets,
-        "loss": packet_loss_windows(captures, flows, _delays(packets)),
+        "loss": data_loss_windows(materialize(flow_data_captures(captures, flows)), _delays(packets)),
         "port": port_throughput_windows(captures),
         "link": link_throughput_windows(captures),
     }

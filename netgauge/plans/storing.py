@@ -21,7 +21,7 @@ from netgauge.operators import delay as delay_ops
 from netgauge.operators import jitter as jitter_ops
 from netgauge.operators import loss as loss_ops
 from netgauge.operators import packets, routing, throughput
-from netgauge.operators.ingest import capture_columns, quarantined_captures, typed_captures, with_capture_date
+from netgauge.operators.ingest import quarantined_captures, storable_captures
 from netgauge.operators.ordering import running_number
 from netgauge.session import materialize, new_work_dir
 from netgauge.sinks.render import created_at, render_link_results
@@ -73,9 +73,7 @@ def ingest_captures(
     """
     raw = read_raw_captures(spark, source, fmt, **options)
     canonical = Target(canonical.path, canonical.fmt, canonical.options, canonical.partition_by or ("capture_date",))
-    usable = with_capture_date(capture_columns(typed_captures(raw).where(F.col("ts_ns").isNotNull())))
-    # Both inputs hold every document once.
-    insert_if_absent(usable, canonical, ["capture_date", "doc_id"], unique=True)
+    insert_if_absent(storable_captures(raw), canonical, ["capture_date", "doc_id"])
     insert_if_absent(quarantined_captures(raw), quarantine, ["doc_id"], unique=True)
 
 

@@ -3,6 +3,9 @@
 import datetime as dt
 import os
 
+from netgauge.operators.ingest import storable_captures
+from netgauge.sinks.tables import absent_rows
+from tests.helpers import raw_frame
 from netgauge.operators import delay, loss, packets, routing, throughput
 from netgauge.operators.ingest import canonical_captures
 from netgauge.plans import storing
@@ -46,3 +49,12 @@ def test_metric_stores_are_replay_safe(spark, data_root, scratch):
     assert {r[0] for r in links.select("create_at").distinct().collect()} == {"2026-03-02 12:00:00"}
     conv = spark.read.parquet(t["conv"].path)
     assert _rows(conv.select("start_ns", "end_ns", "convergence_ns")) == _rows(routing.route_convergence(captures))
+
+
+def test_captures_are_shuffled_before_they_are_sorted(spark):
+    """Ingest sorts captures once, in the partitions they are stored from."""
+    rows = [dict(doc_id=d, time_epoch=t) for d, t in (("a", "1772409600.5"), ("a", "1772409600.5"), ("b", "1772409601.5"), ("c", "x"))]
+    once = absent_rows(storable_captures(raw_frame(spark, rows)), None, ["capture_date", "doc_id"])
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("Sort") < plan.index("Exchange")
+    assert sorted(r.doc_id for r in once.collect()) == ["a", "b"]
