@@ -75,6 +75,21 @@ def test_encoder_forgets_words_without_changing_ids():
     assert len(encoder.known) < len(plain.known)
 
 
+def test_encoder_looks_up_a_repeated_word_once():
+    class Lookups(dict):
+        made = 0
+
+        def get(self, word):
+            self.made += 1
+            return super().get(word)
+
+    encoder = TextEncoder(tokenizer_json())
+    encoder.known = Lookups()
+    texts = ["River, stone river, stone"] * 50
+    assert encoder.encode(texts) == [ids_of(t) for t in texts]
+    assert encoder.known.made == 3
+
+
 def test_pieces_rebuild_every_document(docs, texts, nothing):
     packed = pack_documents(docs, tokenizer_json(), longest=256).toPandas()
     assert sorted(packed["sequence_id"]) == list(range(len(packed)))
