@@ -90,6 +90,14 @@ def test_encoder_looks_up_a_repeated_word_once():
     assert encoder.known.made == 3
 
 
+def test_encoder_takes_a_column_of_odd_texts():
+    # Made-up texts: control characters, other scripts, combining marks, and punctuation that closes words.
+    texts = ["left out", None, "", "a\x01b \x01\x1cÉcole?! ǅa.", "it's\u00a0İ e\u0301a\u2003ſ$$$", " 中文🙂 ab.cd,; \v\n", "Éa.%%% Éa <|endoftext|>"]
+    encoder = TextEncoder(tokenizer_json())
+    for _ in range(2):
+        assert encoder.encode(pa.array(texts).slice(1)) == [ids_of(t) for t in texts[1:]]
+
+
 def test_pieces_rebuild_every_document(docs, texts, nothing):
     packed = pack_documents(docs, tokenizer_json(), longest=256).toPandas()
     assert sorted(packed["sequence_id"]) == list(range(len(packed)))
